@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import analytics, flatten, volumes, warehouse
+from hourcast.operators import analytics, flatten, monitoring, volumes, warehouse
 from hourcast.sources.tables import describe_raw, read_table
 
 
@@ -581,3 +581,122 @@ SELECT id, CASE WHEN processed = FALSE THEN TRUE ELSE processed END AS processed
 def mark_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed flag of every staging row after a promotion."""
     return warehouse.mark_processed(read_table(spark, tables_dir, "staging_hourly"))
+
+
+# ------------------------------------------------------------ monitoring
+
+LATEST_VALUE_SQL = """
+WITH r AS (
+  SELECT m.* FROM metric_samples m, (SELECT max(sample_time) AS end_t FROM metric_samples) e
+  WHERE m.value IS NOT NULL AND m.sample_time BETWEEN e.end_t - INTERVAL 1 HOUR AND e.end_t)
+SELECT metric, label, sample_time, max(value) AS value
+FROM (SELECT *, max(sample_time) OVER (PARTITION BY metric, label) AS lt FROM r)
+WHERE sample_time = lt GROUP BY metric, label, sample_time
+"""
+
+
+def latest_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last non-missing value of every series in the trailing hour."""
+    return monitoring.latest_value(read_table(spark, tables_dir, "metric_samples"))
+
+
+VOLUME_OVER_TIME_SQL = """
+WITH r AS (
+  SELECT m.*, make_timestamp(epoch_us(m.sample_time) - epoch_us(m.sample_time) % 15000000) AS window_start
+  FROM metric_samples m, (SELECT max(sample_time) AS end_t FROM metric_samples) e
+  WHERE m.value IS NOT NULL AND m.sample_time > e.end_t - INTERVAL 1 HOUR AND m.sample_time <= e.end_t
+    AND m.metric IN ('forecast_raw_documents_total', 'forecast_processed_rows_total',
+                     'forecast_raw_documents_by_city', 'forecast_processed_rows_by_city'))
+SELECT window_start, metric, label, max(value) AS value
+FROM (SELECT *, max(sample_time) OVER (PARTITION BY window_start, metric, label) AS lt FROM r)
+WHERE sample_time = lt GROUP BY window_start, metric, label
+"""
+
+
+def volume_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and processed volumes over the trailing hour in 15-second steps."""
+    return monitoring.volume_over_time(read_table(spark, tables_dir, "metric_samples"))
+
+
+COLLECTION_ERRORS_SQL = """
+WITH c AS (SELECT source, cycle_time, bool_or(NOT ok) AS failed FROM collector_runs GROUP BY source, cycle_time),
+t AS (SELECT cycle_time, source,
+             sum(CASE WHEN failed THEN 1 ELSE 0 END) OVER (
+               PARTITION BY source ORDER BY cycle_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+      FROM c)
+SELECT cycle_time, source, CAST(total AS BIGINT) AS total FROM t WHERE total >= 1
+"""
+
+
+def collection_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of failed collections per source."""
+    return monitoring.collection_errors(read_table(spark, tables_dir, "collector_runs"))
+
+
+COLLECTOR_OUTAGE_STREAKS_SQL = """
+WITH c AS (SELECT source, cycle_time, bool_and(NOT ok) AS failed FROM collector_runs GROUP BY source, cycle_time),
+i AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY cycle_time) AS idx FROM c),
+f AS (SELECT *, idx - row_number() OVER (PARTITION BY source ORDER BY cycle_time) AS island FROM i WHERE failed)
+SELECT source, min(cycle_time) AS started, max(cycle_time) AS ended, count(*) AS cycles
+FROM f GROUP BY source, island
+"""
+
+
+def collector_outage_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive failed collection cycles per source."""
+    return monitoring.collector_outage_streaks(read_table(spark, tables_dir, "collector_runs"))
+
+
+LAST_COLLECTION_SQL = """
+SELECT max(cycle_time) FILTER (WHERE ok) AS last_success,
+       epoch_us(max(cycle_time) FILTER (WHERE ok)) // 1000 AS epoch_ms
+FROM collector_runs
+"""
+
+
+def last_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest cycle in which a source succeeded."""
+    return monitoring.last_collection(read_table(spark, tables_dir, "collector_runs"))
+
+
+HOLD_LAST_VALUE_SQL = """
+WITH p AS (SELECT sample_time, metric, label, max(value) AS value FROM metric_samples GROUP BY ALL),
+s AS (SELECT metric, label, min(sample_time) AS first_time FROM p WHERE value IS NOT NULL GROUP BY ALL),
+g AS (SELECT t.sample_time, s.metric, s.label
+      FROM s JOIN (SELECT DISTINCT sample_time FROM metric_samples) t ON t.sample_time >= s.first_time)
+SELECT g.sample_time, g.metric, g.label,
+       last_value(p.value IGNORE NULLS) OVER (
+         PARTITION BY g.metric, g.label ORDER BY g.sample_time
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+FROM g LEFT JOIN p ON p.metric = g.metric AND p.label IS NOT DISTINCT FROM g.label AND p.sample_time = g.sample_time
+"""
+
+
+def hold_last_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series at every sample time, holding its last known value."""
+    return monitoring.hold_last_value(read_table(spark, tables_dir, "metric_samples"))
+
+
+THRESHOLD_BAND_SQL = """
+WITH p AS (SELECT sample_time, metric, label, max(value) AS value FROM metric_samples
+           WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT sample_time,
+             max(value) FILTER (WHERE metric = 'forecast_processed_rows_total') AS processed,
+             max(value) FILTER (WHERE metric = 'forecast_raw_documents_total') AS raw
+      FROM p WHERE label IS NULL GROUP BY sample_time),
+v AS (SELECT sample_time, CASE WHEN raw = 0 THEN NULL ELSE processed * 100.0 / (raw * 168.0) END AS value
+      FROM r WHERE processed IS NOT NULL AND raw IS NOT NULL)
+SELECT sample_time, 'processing_ratio' AS panel, CAST(NULL AS VARCHAR) AS label, value,
+       CASE WHEN value IS NULL THEN NULL WHEN value >= 80 THEN 'green' WHEN value >= 50 THEN 'yellow'
+            ELSE 'red' END AS band
+FROM v
+UNION ALL
+SELECT sample_time, 'collection_errors', label, value,
+       CASE WHEN value >= 5 THEN 'red' WHEN value >= 1 THEN 'yellow' ELSE 'green' END
+FROM p WHERE metric = 'forecast_collection_errors_total'
+"""
+
+
+def threshold_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratio and collection-error samples with their dashboard colours."""
+    return monitoring.banded_panels(read_table(spark, tables_dir, "metric_samples"))

@@ -46,6 +46,13 @@ CASES = [
     (q.insert_if_absent, q.INSERT_IF_ABSENT_SQL, False),
     (q.promotion_breakdown, q.PROMOTION_BREAKDOWN_SQL, False),
     (q.mark_processed, q.MARK_PROCESSED_SQL, False),
+    (q.latest_value, q.LATEST_VALUE_SQL, False),
+    (q.volume_over_time, q.VOLUME_OVER_TIME_SQL, False),
+    (q.collection_errors, q.COLLECTION_ERRORS_SQL, False),
+    (q.collector_outage_streaks, q.COLLECTOR_OUTAGE_STREAKS_SQL, False),
+    (q.last_collection, q.LAST_COLLECTION_SQL, False),
+    (q.hold_last_value, q.HOLD_LAST_VALUE_SQL, False),
+    (q.threshold_band, q.THRESHOLD_BAND_SQL, False),
 ]
 
 
