@@ -11,9 +11,11 @@ used by the tests as an independent statement of the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourcast.operators import analytics, flatten, monitoring, volumes, warehouse
-from hourcast.sources.tables import describe_raw, read_table
+from hourcast.operators import analytics, flatten, ingest, monitoring, volumes, warehouse
+from hourcast.sources import tables as sources
+from hourcast.sources.tables import describe_raw, read_table, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -700,3 +702,138 @@ FROM p WHERE metric = 'forecast_collection_errors_total'
 def threshold_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ratio and collection-error samples with their dashboard colours."""
     return monitoring.banded_panels(read_table(spark, tables_dir, "metric_samples"))
+
+
+# ------------------------------------------------------ fetch attempts
+
+READ_LOCATIONS_SQL = """
+SELECT city, latitude, longitude FROM locations
+WHERE city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+
+def read_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured places to fetch, incomplete entries rejected."""
+    locations, _rejected = sources.read_locations(spark, table_path(tables_dir, "locations"), fmt="parquet")
+    return locations
+
+
+BUILD_REQUESTS_SQL = """
+SELECT city, 'https://api.open-meteo.com/v1/forecast?latitude=' || CAST(latitude AS VARCHAR)
+       || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&hourly=temperature_2m%2Cprecipitation%2Cwind_speed_10m%2Cwind_direction_10m%2C'
+       || 'relative_humidity_2m%2Cpressure_msl%2Csoil_temperature_0_to_7cm%2Csoil_moisture_0_to_7cm%2C'
+       || 'cloud_cover&timezone=Europe%2FParis' AS url
+FROM locations
+"""
+
+
+def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast request of every listed place."""
+    return ingest.build_requests(read_table(spark, tables_dir, "locations"))
+
+
+# An attempt succeeds when its status is below 400 and its body is JSON.
+_ATTEMPTS_SQL = """
+SELECT *, CASE WHEN http_status IS NULL THEN 'network' WHEN http_status >= 400 THEN 'http'
+               WHEN NOT coalesce(json_valid(body), FALSE) THEN 'decode' END AS failure
+FROM fetch_log
+"""
+
+FETCH_OUTCOMES_SQL = f"""
+SELECT attempt_id, city, failure IS NULL AS ok, failure,
+       CASE WHEN failure IS NULL AND json_type(body, '$.hourly.time') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.hourly.time') AS INTEGER) END AS n_hours
+FROM ({_ATTEMPTS_SQL})
+"""
+
+
+def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success or failure kind of every recorded request."""
+    return ingest.fetch_outcomes(read_table(spark, tables_dir, "fetch_log"))
+
+
+FETCH_ERRORS_BY_CITY_SQL = f"""
+SELECT city, count(*) AS attempts, count(failure) AS failures,
+       count(*) FILTER (WHERE failure = 'network') AS network,
+       count(*) FILTER (WHERE failure = 'http') AS http,
+       count(*) FILTER (WHERE failure = 'decode') AS decode,
+       count(failure) / count(*) AS failure_rate
+FROM ({_ATTEMPTS_SQL}) GROUP BY city
+"""
+
+
+def fetch_errors_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request failures per place and kind."""
+    return ingest.fetch_errors_by_city(read_table(spark, tables_dir, "fetch_log"))
+
+
+PROFILE_PAYLOADS_SQL = """
+SELECT attempt_id,
+       CASE WHEN json_type(body, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.latitude') AS DOUBLE) END AS latitude,
+       CASE WHEN json_type(body, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.longitude') AS DOUBLE) END AS longitude,
+       CASE WHEN json_type(body, '$.timezone') = 'VARCHAR' THEN json_extract_string(body, '$.timezone') END AS timezone,
+       CASE WHEN json_type(body, '$.elevation') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.elevation') AS DOUBLE) END AS elevation,
+       CASE WHEN json_type(body, '$.hourly') = 'OBJECT' THEN list_sort(json_keys(body, '$.hourly')) END AS variables,
+       CASE WHEN json_type(body, '$.hourly') = 'OBJECT' THEN CAST(len(json_keys(body, '$.hourly')) AS INTEGER) END
+         AS n_variables,
+       CASE WHEN json_type(body, '$.hourly') = 'OBJECT' AND json_type(body, '$.hourly.time') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.hourly.time') AS INTEGER) END AS n_timestamps
+FROM fetch_log
+WHERE http_status = 200 AND coalesce(json_valid(body), FALSE) AND json_type(body) = 'OBJECT'
+"""
+
+
+def profile_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every successful response payload holds."""
+    return ingest.profile_payloads(read_table(spark, tables_dir, "fetch_log"))
+
+
+FIRST_HOURS_SQL = """
+SELECT attempt_id, CAST(p AS INTEGER) AS position,
+       json_extract_string(body, '$.hourly.time[' || p || ']') AS time,
+       TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || p || ']') AS DOUBLE) AS temperature_2m,
+       TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || p || ']') AS DOUBLE) AS precipitation,
+       TRY_CAST(json_extract_string(body, '$.hourly.wind_speed_10m[' || p || ']') AS DOUBLE) AS wind_speed_10m
+FROM (SELECT attempt_id, body, json_array_length(body, '$.hourly.time') AS l
+      FROM fetch_log WHERE coalesce(json_valid(body), FALSE) AND json_type(body, '$.hourly.time') = 'ARRAY'),
+     range(3) t(p)
+WHERE p < l
+"""
+
+
+def first_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three forecast hours of every response payload."""
+    return ingest.first_hours(read_table(spark, tables_dir, "fetch_log"))
+
+
+WRAP_DOCUMENTS_SQL = f"""
+SELECT attempt_id,
+       lpad(lower(hex(epoch_us(requested_at) // 1000000)), 8, '0') || lpad(lower(hex(attempt_id)), 16, '0') AS _id,
+       city, latitude, longitude,
+       max(requested_at) OVER (PARTITION BY dag_run_id) AS ingestion_timestamp,
+       execution_date, dag_run_id,
+       CASE WHEN json_type(body, '$.hourly.time') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.hourly.time') AS INTEGER) END AS n_hours
+FROM ({_ATTEMPTS_SQL}) WHERE failure IS NULL
+"""
+
+
+def wrap_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-document envelopes of the successful responses."""
+    docs = ingest.wrap_documents(read_table(spark, tables_dir, "fetch_log"))
+    return docs.select(
+        "attempt_id", "_id", "city", "latitude", "longitude", "ingestion_timestamp", "execution_date", "dag_run_id",
+        F.array_size("data.hourly.time").cast("int").alias("n_hours"),
+    )
+
+
+RUN_OUTCOMES_SQL = f"""
+SELECT dag_run_id, count(*) FILTER (WHERE failure IS NULL) AS success_count,
+       count(failure) AS error_count, count(*) AS total_cities,
+       count(*) FILTER (WHERE failure IS NULL) = 0 AS failed
+FROM ({_ATTEMPTS_SQL}) GROUP BY dag_run_id
+"""

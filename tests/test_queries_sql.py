@@ -53,6 +53,13 @@ CASES = [
     (q.last_collection, q.LAST_COLLECTION_SQL, False),
     (q.hold_last_value, q.HOLD_LAST_VALUE_SQL, False),
     (q.threshold_band, q.THRESHOLD_BAND_SQL, False),
+    (q.read_locations, q.READ_LOCATIONS_SQL, False),
+    (q.build_requests, q.BUILD_REQUESTS_SQL, False),
+    (q.fetch_outcomes, q.FETCH_OUTCOMES_SQL, False),
+    (q.fetch_errors_by_city, q.FETCH_ERRORS_BY_CITY_SQL, False),
+    (q.profile_payloads, q.PROFILE_PAYLOADS_SQL, False),
+    (q.first_hours, q.FIRST_HOURS_SQL, False),
+    (q.wrap_documents, q.WRAP_DOCUMENTS_SQL, False),
 ]
 
 
