@@ -837,3 +837,13 @@ SELECT dag_run_id, count(*) FILTER (WHERE failure IS NULL) AS success_count,
        count(*) FILTER (WHERE failure IS NULL) = 0 AS failed
 FROM ({_ATTEMPTS_SQL}) GROUP BY dag_run_id
 """
+
+# Documents stored per run date.
+APPEND_RAW_SQL = "SELECT execution_date, count(*) AS n FROM raw_forecasts GROUP BY execution_date"
+
+# Latest non-NULL value of every series over the whole history.
+STREAM_LATEST_METRICS_SQL = """
+SELECT metric, label, sample_time, max(value) AS value
+FROM (SELECT *, max(sample_time) OVER (PARTITION BY metric, label) AS lt FROM metric_samples WHERE value IS NOT NULL)
+WHERE sample_time = lt GROUP BY metric, label, sample_time
+"""
