@@ -847,3 +847,16 @@ SELECT metric, label, sample_time, max(value) AS value
 FROM (SELECT *, max(sample_time) OVER (PARTITION BY metric, label) AS lt FROM metric_samples WHERE value IS NOT NULL)
 WHERE sample_time = lt GROUP BY metric, label, sample_time
 """
+
+
+def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows without overflow, with their generated staging columns."""
+    conformed = warehouse.conform_types(flatten.transform_documents(_raw(spark, tables_dir)))
+    rows = conformed.filter(~F.col("overflow")).drop("overflow")
+    return warehouse.apply_defaults(rows, sequence=1, now=_run_clock())
+
+
+def _run_clock():
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
