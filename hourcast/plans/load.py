@@ -118,29 +118,22 @@ def _staging_sequence(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def stage_documents(spark: SparkSession, wh: Warehouse, docs: DataFrame, now: dt.datetime) -> tuple[str, int, int]:
-    """Append the documents' valid rows to staging as one load batch.
+    """Append the documents' rows to staging as one load batch, in one pass.
 
-    Rejected rows (NULL or over-long city, overflowing value) go to the
-    quarantine with their reason; they are found again only when the
-    staging pass saw any. Returns (load batch, rows staged, rows rejected).
+    Rows with a NULL or over-long city or an overflowing value are stored
+    beside the batch as rejected, with their reason, in the same write.
+    Returns (load batch, rows staged, rows rejected).
     """
     load_batch = _run_id("load", now)
     sequence = _staging_sequence(spark, wh)
-    rows = staged_rows(docs)
     counts = Observation("staged")
-    accepted = (
-        rows.observe(
-            counts,
-            F.count_if(F.col("reason").isNull()).alias("staged"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        )
-        .filter(F.col("reason").isNull())
-        .drop("reason", "overflow")
+    rows = staged_rows(docs).observe(
+        counts,
+        F.count_if(F.col("reason").isNull()).alias("staged"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    wt.append_staging(ops.apply_defaults(accepted, sequence, now), wh, load_batch)
+    wt.append_staging(ops.apply_defaults(rows.drop("overflow"), sequence, now), wh, load_batch)
     staged, rejected = int(counts.get["staged"]), int(counts.get["rejected"])
-    if rejected:
-        wt.append_quarantine(staged_rows(docs).filter(F.col("reason").isNotNull()), wh, load_batch)
     wt.record_load_run(spark, wh, load_batch, sequence, now, staged, rejected)
     return load_batch, staged, rejected
 
