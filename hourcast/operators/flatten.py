@@ -135,3 +135,16 @@ def parse_time_strings(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.explode(F.col(f"{_HOURLY}.time")).alias("time_text"))
     distinct = texts.filter(F.col("time_text").isNotNull()).distinct()
     return distinct.select("time_text", parse_forecast_hour(F.col("time_text")).alias("parsed"))
+
+
+def transform_with_count(docs: DataFrame, measures: tuple[str, ...] = LOADED_MEASURES):
+    """:func:`transform_documents` plus an ``Observation`` of the rows it produces.
+
+    The count is filled in by the first action over the returned frame; the
+    transform is narrow, so it is counted in that action's own stage.
+    """
+    from pyspark.sql import Observation
+
+    produced = Observation("transformed_rows")
+    rows = transform_documents(docs, measures).observe(produced, F.count(F.lit(1)).alias("rows"))
+    return rows, produced

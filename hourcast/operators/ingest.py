@@ -170,3 +170,22 @@ def run_outcomes(attempts: DataFrame) -> DataFrame:
 def build_requests(locations: DataFrame, base: str = FORECAST_ENDPOINT) -> DataFrame:
     """The forecast request URL of every listed entry, repeats kept."""
     return locations.select("city", request_url(base, F.col("latitude"), F.col("longitude")).alias("url"))
+
+
+def fetch_latency(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Request latency per place and outcome: attempts, median and 95th percentile.
+
+    Latencies are continuous, so quantiles come from a bounded sketch whose
+    rank error is at most ``1 / accuracy`` of the group size.
+    """
+    c = classify_attempts(attempts).filter(F.col("elapsed_ms").isNotNull())
+    return c.groupBy("city", "ok").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.percentile_approx("elapsed_ms", [0.5, 0.95], accuracy).alias("q"),
+        F.max("elapsed_ms").alias("max_ms"),
+    ).select(
+        "city", "ok", "attempts",
+        F.col("q")[0].alias("median_ms"),
+        F.col("q")[1].alias("p95_ms"),
+        "max_ms",
+    )

@@ -225,3 +225,18 @@ def forecast_revisions(fact: DataFrame) -> DataFrame:
             (F.col("last_t") - F.col("first_t")).cast("decimal(6,2)").alias("last_minus_first"),
         )
     )
+
+
+def document_horizons(docs: DataFrame) -> DataFrame:
+    """Documents by forecast horizon: how many hours their time arrays hold.
+
+    The processing ratio assumes a fixed number of hours per document; this
+    shows how far the stored documents depart from it. ``hours`` is NULL for
+    documents without a time array.
+    """
+    hours = F.array_size("data.hourly.time").cast("int")
+    counts = docs.groupBy(hours.alias("hours")).agg(F.count(F.lit(1)).alias("documents"))
+    total = counts.agg(F.sum("documents").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "hours", "documents", (F.col("documents") / F.col("total")).alias("share")
+    )

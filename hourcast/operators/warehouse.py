@@ -155,13 +155,16 @@ def pending_rows(staging: DataFrame) -> DataFrame:
     return staging.filter(F.col("processed") == F.lit(False))
 
 
-def resolve_city(staging: DataFrame, dim: DataFrame) -> DataFrame:
+def resolve_city(staging: DataFrame, dim: DataFrame, repair_names: bool = False) -> DataFrame:
     """Staging rows with the dimension's ``city_id``, matched on the exact name.
 
-    Rows whose name matches no city drop out; :func:`unmatched_rows` shows them.
+    Rows whose name matches no city drop out; :func:`unmatched_rows` shows
+    them. With ``repair_names`` a name stored as UTF-8 bytes misread as
+    Latin-1 is repaired before matching (the stored name is kept).
     """
-    ids = broadcast_if_small(dim.select("city_id", "city_name"))
-    return staging.join(ids, "city_name")
+    ids = broadcast_if_small(dim.select("city_id", F.col("city_name").alias("_match")))
+    key = repair_mojibake(F.col("city_name")) if repair_names else F.col("city_name")
+    return staging.join(ids, key == F.col("_match")).drop("_match")
 
 
 def unmatched_rows(staging: DataFrame, dim: DataFrame) -> DataFrame:
@@ -209,13 +212,15 @@ def fact_keys_near(fact: DataFrame, lo: dt.datetime | None, hi: dt.datetime | No
     return fact.filter(in_range).select(*FACT_KEY)
 
 
-def insert_if_absent(resolved: DataFrame, fact: DataFrame) -> DataFrame:
+def insert_if_absent(resolved: DataFrame, fact: DataFrame,
+                     bounds: tuple[dt.datetime | None, dt.datetime | None] | None = None) -> DataFrame:
     """Resolved batch rows the fact table accepts: new keys only, one row per key.
 
     A key already stored is skipped and the stored row wins; among batch
     rows sharing a new key the winner is chosen by :func:`one_row_per_key`.
+    ``bounds`` is the batch's ingestion-time range when the caller knows it.
     """
-    lo, hi = ingestion_bounds(resolved)
+    lo, hi = bounds if bounds is not None else ingestion_bounds(resolved)
     existing = fact_keys_near(fact, lo, hi)
     candidates = one_row_per_key(resolved)
     return candidates.join(existing, list(FACT_KEY), "left_anti")
@@ -311,3 +316,12 @@ def city_name_variants(raw: DataFrame) -> DataFrame:
     normalized = cities.select("city", normalize_city(F.col("city")).alias("normalized"))
     counts = normalized.groupBy("normalized").agg(F.count(F.lit(1)).alias("variants"))
     return normalized.join(counts, "normalized").select("city", "normalized", "variants")
+
+
+def rejected_by_reason(conformed: DataFrame) -> DataFrame:
+    """Rows a load would reject, counted by reason, with the documents they come from."""
+    reasons = conformed.withColumn("reason", reject_reason(conformed)).filter(F.col("reason").isNotNull())
+    return reasons.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_doc_id").alias("documents"),
+    )

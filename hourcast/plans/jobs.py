@@ -31,17 +31,32 @@ def append_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.groupBy("execution_date").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the recorded fetch attempts as the ingest job.
+class IngestFailed(RuntimeError):
+    """Raised when a fetch run stored no document at all."""
+
 
-    Each success becomes one raw document, appended by run date without
-    deduplication; the result is every run's outcome, a run without any
-    success being failed.
+def run_ingest(attempts: DataFrame, store: str, fail_on_empty_run: bool = False) -> DataFrame:
+    """Store every successful attempt as a raw document and report each run.
+
+    ``attempts`` must be stored (a fetch log), not a live fetch: it is read
+    twice, once for the documents and once for the outcomes. Successes are
+    appended by run date without deduplication; a failed attempt writes
+    nothing and never stops the others. With ``fail_on_empty_run`` a run
+    without any success raises after the successes of other runs are stored.
     """
-    store = new_workspace(spark, "ingest") + "/raw"
-    attempts = read_table(spark, tables_dir, "fetch_log")
     src.append_raw(ingest.wrap_documents(attempts).drop("attempt_id"), store)
-    return ingest.run_outcomes(attempts)
+    outcomes = ingest.run_outcomes(attempts)
+    if fail_on_empty_run:
+        failed = [r[0] for r in outcomes.filter(F.col("failed")).select("dag_run_id").limit(20).collect()]
+        if failed:
+            raise IngestFailed(f"runs without any successful fetch: {failed}")
+    return outcomes
+
+
+def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the recorded fetch attempts as the ingest job, reporting every run."""
+    store = new_workspace(spark, "ingest") + "/raw"
+    return run_ingest(read_table(spark, tables_dir, "fetch_log"), store)
 
 
 def collect_metric_snapshot(spark: SparkSession, tables_dir: str, sample_time: dt.datetime | None = None) -> DataFrame:

@@ -60,10 +60,14 @@ def fact_sequence(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, sequence: int,
-                    now: dt.datetime) -> int:
-    """Append the resolved rows whose fact key is new, one per key; returns their count."""
+                    now: dt.datetime, bounds=None) -> int:
+    """Append the resolved rows whose fact key is new, one per key; returns their count.
+
+    The count is observed in the final stage of the write, so a retried
+    task or stage does not count twice.
+    """
     fact = wt.read_fact(spark, wh)
-    new_rows = ops.insert_if_absent(resolved, fact)
+    new_rows = ops.insert_if_absent(resolved, fact, bounds)
     counted = Observation("inserted")
     rows = _fact_rows(new_rows, sequence, now).observe(counted, F.count(F.lit(1)).alias("n"))
     wt.append_fact(rows, wh)
@@ -96,18 +100,20 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
         return Promotion(promotion_id, (), 0, 0, 0)
     pending = pending.filter(F.col("load_batch").isin(*batches))
     ids = broadcast_if_small(wt.read_dimension(spark, wh.dim).select("city_id", "city_name"))
-    seen = Observation("pending")
-    tagged = pending.join(ids, "city_name", "left").observe(
-        seen,
+    tagged = pending.join(ids, "city_name", "left")
+    matched = F.col("city_id").isNotNull()
+    # One exact aggregate gives the report's counts and the range that prunes the fact scan.
+    stats = tagged.agg(
         F.count(F.lit(1)).alias("pending"),
-        F.count_if(F.col("city_id").isNull()).alias("unmatched"),
-    )
-    resolved = tagged.filter(F.col("city_id").isNotNull())
+        F.count_if(~matched).alias("unmatched"),
+        F.min(F.when(matched, F.col("ingestion_time"))).alias("lo"),
+        F.max(F.when(matched, F.col("ingestion_time"))).alias("hi"),
+    ).first()
+    resolved = tagged.filter(matched)
     sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now)
-    counts = seen.get
+    inserted = insert_new_rows(spark, wh, resolved, sequence, now, (stats["lo"], stats["hi"]))
     wt.record_promotion(spark, wh, promotion_id, list(batches), now, sequence, inserted)
-    return Promotion(promotion_id, batches, int(counts["pending"]), int(counts["unmatched"]), inserted)
+    return Promotion(promotion_id, batches, int(stats["pending"]), int(stats["unmatched"]), inserted)
 
 
 def _staging_sequence(spark: SparkSession, wh: Warehouse) -> int:
@@ -194,14 +200,13 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
     docs = read_raw(spark, raw_path)
     if previous is not None:
         docs = docs.filter(F.col("ingestion_timestamp") >= F.lit(previous).cast("timestamp_ntz"))
-    seen = Observation("selected")
-    docs = docs.observe(seen, F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("latest"))
+    # Selected documents and the next mark: a scan of one pushed-down column.
+    selected = docs.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("latest")).first()
+    n, latest = int(selected["n"]), selected["latest"]
     rows = staged_rows(docs).filter(F.col("reason").isNull()).drop("reason", "overflow")
     resolved = ops.resolve_city(rows, wt.read_dimension(spark, wh.dim))
     sequence = fact_sequence(spark, wh)
     inserted = insert_new_rows(spark, wh, resolved, sequence, now)
-    selected = seen.get
-    n, latest = int(selected.get("n", 0) or 0), selected.get("latest")
     new_mark = latest if latest is not None else previous
     wt.record_promotion(spark, wh, _run_id("incremental", now), [], now, sequence, inserted)
     wt.append_mark(spark, wh, job_name, new_mark, now)

@@ -860,3 +860,46 @@ def _run_clock():
     import datetime as dt
 
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+# ------------------------------------------------------- added reports
+
+DOCUMENT_HORIZONS_SQL = """
+SELECT CAST(len(data.hourly.time) AS INTEGER) AS hours, count(*) AS documents,
+       count(*) / sum(count(*)) OVER () AS share
+FROM raw_forecasts GROUP BY 1
+"""
+
+
+def document_horizons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw documents by number of forecast hours."""
+    return volumes.document_horizons(_raw(spark, tables_dir))
+
+
+_OVERFLOWS = (
+    "(temperature_2m IS NOT NULL AND TRY_CAST(CAST(temperature_2m AS VARCHAR) AS DECIMAL(5,2)) IS NULL) OR "
+    "(precipitation IS NOT NULL AND TRY_CAST(CAST(precipitation AS VARCHAR) AS DECIMAL(6,2)) IS NULL) OR "
+    "(wind_speed_10m IS NOT NULL AND TRY_CAST(CAST(wind_speed_10m AS VARCHAR) AS DECIMAL(5,2)) IS NULL) OR "
+    "(pressure_msl IS NOT NULL AND TRY_CAST(CAST(pressure_msl AS VARCHAR) AS DECIMAL(7,2)) IS NULL)"
+)
+
+REJECTED_ROWS_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS rows, count(DISTINCT source_doc_id) AS documents
+FROM (
+  SELECT source_doc_id,
+         CASE WHEN city_name IS NULL THEN 'city_null'
+              WHEN length(city_name) > 100 THEN 'city_length'
+              WHEN {_OVERFLOWS} THEN 'overflow' END AS reason
+  FROM ({TRANSFORM_DOCUMENTS_SQL})
+) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+
+def rejected_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transformed rows a load would reject, by reason."""
+    return warehouse.rejected_by_reason(warehouse.conform_types(flatten.transform_documents(_raw(spark, tables_dir))))
+
+
+def fetch_latency_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request latency per place and outcome."""
+    return ingest.fetch_latency(read_table(spark, tables_dir, "fetch_log"))

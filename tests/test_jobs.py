@@ -155,3 +155,46 @@ def test_snapshot_sample_schema(spark):
     snap = jobs.collect_metric_snapshot(spark, data_dir("sf0.001"))
     assert snap.schema == METRIC_SAMPLES_SCHEMA
     assert table_path("/a/b/", "x") == "/a/b/x.parquet"
+
+
+def test_fetch_latency_quantiles_within_rank_error(spark):
+    import numpy as np
+
+    attempts = read_table(spark, data_dir("sf0.01"), "fetch_log")
+    got = {(r.city, r.ok): r for r in ingest.fetch_latency(attempts).collect()}
+    rows = ingest.classify_attempts(attempts).select("city", "ok", "elapsed_ms").collect()
+    for (city, ok), r in got.items():
+        vals = np.sort([x.elapsed_ms for x in rows if x.city == city and x.ok == ok and x.elapsed_ms is not None])
+        assert r.attempts == len(vals) and r.max_ms == vals[-1]
+        for p, q in ((0.5, r.median_ms), (0.95, r.p95_ms)):
+            rank = int(np.searchsorted(vals, q, side="right"))
+            assert abs(rank - p * len(vals)) <= 0.0001 * len(vals) + 1
+
+
+def test_run_without_success_raises_when_asked(spark):
+    import pytest
+
+    attempts = read_table(spark, data_dir("sf0.01"), "fetch_log")
+    broken = attempts.withColumn("http_status", F.lit(503))
+    with pytest.raises(jobs.IngestFailed):
+        jobs.run_ingest(broken, new_workspace(spark, "ingest") + "/raw", fail_on_empty_run=True)
+    outcomes = jobs.run_ingest(attempts, new_workspace(spark, "ingest") + "/raw")
+    assert outcomes.filter(F.col("failed")).count() == 0
+
+
+def test_name_repair_option_resolves_misencoded_names(spark):
+    dim = spark.createDataFrame([(5, "Nîmes")], "city_id bigint, city_name string")
+    # Made-up staging rows; the second name is UTF-8 'Nîmes' misread as Latin-1.
+    staging = spark.createDataFrame([(1, "Nîmes"), (2, "NÃ®mes"), (3, "Nowhere")], "id bigint, city_name string")
+    assert sorted(r.id for r in ops.resolve_city(staging, dim).collect()) == [1]
+    repaired = ops.resolve_city(staging, dim, repair_names=True).collect()
+    assert sorted((r.id, r.city_name, r.city_id) for r in repaired) == [(1, "Nîmes", 5), (2, "NÃ®mes", 5)]
+
+
+def test_transform_reports_rows_produced(spark):
+    from hourcast.operators.flatten import transform_with_count
+
+    raw = read_table(spark, data_dir("sf0.001"), "raw_forecasts")
+    rows, produced = transform_with_count(raw)
+    n = rows.count()
+    assert produced.get["rows"] == n > 0

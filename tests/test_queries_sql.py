@@ -60,6 +60,8 @@ CASES = [
     (q.profile_payloads, q.PROFILE_PAYLOADS_SQL, False),
     (q.first_hours, q.FIRST_HOURS_SQL, False),
     (q.wrap_documents, q.WRAP_DOCUMENTS_SQL, False),
+    (q.document_horizons, q.DOCUMENT_HORIZONS_SQL, False),
+    (q.rejected_rows_by_reason, q.REJECTED_ROWS_BY_REASON_SQL, False),
 ]
 
 
