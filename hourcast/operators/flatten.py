@@ -94,14 +94,17 @@ def dropped_documents(docs: DataFrame, measures: tuple[str, ...] = LOADED_MEASUR
         .when(longest == 0, F.lit("empty"))
         .when(~any_valid_time, F.lit("untimed"))
     )
-    out = docs.select(
+    out = docs.select("_id", "city", reason.alias("reason"), missing.alias("all_missing")).filter(
+        F.col("reason").isNotNull()
+    )
+    out = out.select(
         "_id",
         "city",
-        reason.alias("reason"),
-        F.when(F.size(missing) > 0, F.array_sort(missing)).otherwise(
-            F.array().cast("array<string>")
-        ).alias("missing"),
-    ).filter(F.col("reason").isNotNull())
+        "reason",
+        F.when(F.col("reason") == "missing_array", F.array_sort("all_missing"))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("missing"),
+    )
     # Copies of one _id are identical, so keep one row per id.
     return out.dropDuplicates(["_id"])
 

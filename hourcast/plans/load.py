@@ -94,11 +94,11 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
     """
     now = now or clock()
     promotion_id = _run_id("promotion", now)
-    pending = ops.pending_rows(wt.read_staging(spark, wh))
-    batches = tuple(sorted(r[0] for r in pending.select("load_batch").distinct().collect()))
+    batches = tuple(wt.pending_batches(spark, wh))
     if not batches:
         return Promotion(promotion_id, (), 0, 0, 0)
-    pending = pending.filter(F.col("load_batch").isin(*batches))
+    # Only the unpromoted batches' partitions are scanned.
+    pending = ops.pending_rows(wt.read_staging(spark, wh).filter(F.col("load_batch").isin(*batches)))
     ids = broadcast_if_small(wt.read_dimension(spark, wh.dim).select("city_id", "city_name"))
     tagged = pending.join(ids, "city_name", "left")
     matched = F.col("city_id").isNotNull()
@@ -151,8 +151,11 @@ LOAD_REPORT_COLUMNS = (
 
 def _table_sizes(spark: SparkSession, wh: Warehouse) -> tuple[int, int]:
     total_fact = wt.read_fact(spark, wh).count()
-    remaining = ops.pending_rows(wt.read_staging(spark, wh)).count()
-    return total_fact, remaining
+    batches = wt.pending_batches(spark, wh)
+    if not batches:
+        return total_fact, 0
+    staged = wt.read_staging(spark, wh).filter(F.col("load_batch").isin(*batches))
+    return total_fact, ops.pending_rows(staged).count()
 
 
 def transform_and_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.datetime | None = None) -> DataFrame:
@@ -201,12 +204,16 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
     if previous is not None:
         docs = docs.filter(F.col("ingestion_timestamp") >= F.lit(previous).cast("timestamp_ntz"))
     # Selected documents and the next mark: a scan of one pushed-down column.
-    selected = docs.agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_timestamp").alias("latest")).first()
+    selected = docs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("ingestion_timestamp").alias("earliest"),
+        F.max("ingestion_timestamp").alias("latest"),
+    ).first()
     n, latest = int(selected["n"]), selected["latest"]
     rows = staged_rows(docs).filter(F.col("reason").isNull()).drop("reason", "overflow")
     resolved = ops.resolve_city(rows, wt.read_dimension(spark, wh.dim))
     sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now)
+    inserted = insert_new_rows(spark, wh, resolved, sequence, now, (selected["earliest"], latest))
     new_mark = latest if latest is not None else previous
     wt.record_promotion(spark, wh, _run_id("incremental", now), [], now, sequence, inserted)
     wt.append_mark(spark, wh, job_name, new_mark, now)
