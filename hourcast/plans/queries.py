@@ -903,3 +903,56 @@ def rejected_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_latency_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request latency per place and outcome."""
     return ingest.fetch_latency(read_table(spark, tables_dir, "fetch_log"))
+
+
+# The fact table after loading every raw document: stored rows plus, per new key, the
+# accepted transform row with the lowest doc id, then lowest measures, NULLs last.
+LOADED_FACT_SQL = f"""
+WITH t AS (
+  SELECT d.city_id, x.observation_time, x.ingestion_time,
+         TRY_CAST(CAST(x.temperature_2m AS VARCHAR) AS DECIMAL(5,2)) AS temperature_2m,
+         TRY_CAST(CAST(x.precipitation AS VARCHAR) AS DECIMAL(6,2)) AS precipitation,
+         TRY_CAST(CAST(x.wind_speed_10m AS VARCHAR) AS DECIMAL(5,2)) AS wind_speed_10m,
+         x.wind_direction_10m, x.relative_humidity_2m,
+         TRY_CAST(CAST(x.pressure_msl AS VARCHAR) AS DECIMAL(7,2)) AS pressure_msl,
+         x.cloud_cover, x.source_doc_id
+  FROM ({TRANSFORM_DOCUMENTS_SQL}) x JOIN city_dim d ON x.city_name = d.city_name
+  WHERE length(x.city_name) <= 100 AND NOT ({_OVERFLOWS})),
+w AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY city_id, observation_time, ingestion_time
+    ORDER BY source_doc_id NULLS LAST, temperature_2m NULLS LAST, precipitation NULLS LAST,
+             wind_speed_10m NULLS LAST, wind_direction_10m NULLS LAST, relative_humidity_2m NULLS LAST,
+             pressure_msl NULLS LAST, cloud_cover NULLS LAST) AS rn
+  FROM t
+  WHERE NOT EXISTS (SELECT 1 FROM fact_hourly f WHERE f.city_id = t.city_id
+                    AND f.observation_time = t.observation_time AND f.ingestion_time = t.ingestion_time))
+SELECT city_id, observation_time, ingestion_time, temperature_2m, precipitation, wind_speed_10m,
+       wind_direction_10m, relative_humidity_2m, pressure_msl, cloud_cover, source_doc_id FROM fact_hourly
+UNION ALL
+SELECT city_id, observation_time, ingestion_time, temperature_2m, precipitation, wind_speed_10m,
+       wind_direction_10m, relative_humidity_2m, pressure_msl, cloud_cover, source_doc_id FROM w WHERE rn = 1
+"""
+
+
+LOADED_ROWS_BY_CITY_SQL = f"""
+SELECT d.city_name, count(*) AS n FROM ({LOADED_FACT_SQL}) f JOIN city_dim d ON f.city_id = d.city_id
+GROUP BY d.city_name
+"""
+
+
+def loaded_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table as it would stand once every raw document is loaded (nothing is written)."""
+    from hourcast.plans.load import staged_rows
+
+    accepted = staged_rows(_raw(spark, tables_dir)).filter(F.col("reason").isNull())
+    resolved = warehouse.resolve_city(accepted, read_table(spark, tables_dir, "city_dim"))
+    fact = read_table(spark, tables_dir, "fact_hourly")
+    new_rows = warehouse.insert_if_absent(resolved, fact)
+    columns = [*warehouse.FACT_KEY, *warehouse.LOADED_MEASURES, "source_doc_id"]
+    return fact.select(*columns).unionByName(new_rows.select(*columns))
+
+
+def loaded_rows_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many forecast rows reach the warehouse per city once every raw document is loaded."""
+    return volumes.fact_count_by_city(loaded_fact(spark, tables_dir), read_table(spark, tables_dir, "city_dim"))

@@ -62,6 +62,8 @@ CASES = [
     (q.wrap_documents, q.WRAP_DOCUMENTS_SQL, False),
     (q.document_horizons, q.DOCUMENT_HORIZONS_SQL, False),
     (q.rejected_rows_by_reason, q.REJECTED_ROWS_BY_REASON_SQL, False),
+    (q.loaded_fact, q.LOADED_FACT_SQL, False),
+    (q.loaded_rows_by_city, q.LOADED_ROWS_BY_CITY_SQL, False),
 ]
 
 
