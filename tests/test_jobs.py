@@ -198,3 +198,18 @@ def test_transform_reports_rows_produced(spark):
     rows, produced = transform_with_count(raw)
     n = rows.count()
     assert produced.get["rows"] == n > 0
+
+
+def test_snapshot_stream_keeps_recent_epochs_of_its_own_run(spark):
+    from hourcast.session import partition_values
+
+    raw = read_table(spark, data_dir("odd"), "raw_forecasts")
+    folder = _split_into_files(spark, raw, 6)
+    ws = new_workspace(spark, "volume-retention")
+    q = flows.stream_city_volume(spark, folder, f"{ws}/out", f"{ws}/ck", trigger={"availableNow": True},
+                                 files_per_trigger=1)
+    flows.run_to_completion(q)
+    epochs = partition_values(spark, f"{ws}/out", "epoch")
+    assert 1 <= len(epochs) <= 3
+    got = flows.read_snapshot(spark, f"{ws}/out", flows.CITY_VOLUME_SCHEMA)
+    assert normalize_rows(got.collect()) == normalize_rows(volumes.raw_count_by_city(raw).collect())
