@@ -63,15 +63,11 @@ def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, seq
                     now: dt.datetime, bounds=None) -> int:
     """Append the resolved rows whose fact key is new, one per key; returns their count.
 
-    The count is observed in the final stage of the write, so a retried
-    task or stage does not count twice.
+    The count is observed in the write's own stage (see ``append_fact``).
     """
     fact = wt.read_fact(spark, wh)
     new_rows = ops.insert_if_absent(resolved, fact, bounds)
-    counted = Observation("inserted")
-    rows = _fact_rows(new_rows, sequence, now).observe(counted, F.count(F.lit(1)).alias("n"))
-    wt.append_fact(rows, wh)
-    return int(counted.get["n"])
+    return wt.append_fact(_fact_rows(new_rows, sequence, now), wh)
 
 
 @dataclass(frozen=True)

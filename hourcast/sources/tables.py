@@ -76,9 +76,10 @@ def append_raw(docs: DataFrame, target: str) -> None:
     """Append raw documents to the store, partitioned by run date.
 
     Nothing is merged or deduplicated: appending a batch twice stores it
-    twice. The nested payload is written unchanged.
+    twice. The nested payload is written unchanged. Rows are rebalanced by
+    run date first, so each date gets a few well-sized files.
     """
-    docs.write.mode("append").partitionBy("execution_date").parquet(target)
+    docs.hint("rebalance", "execution_date").write.mode("append").partitionBy("execution_date").parquet(target)
 
 
 def read_raw_store(spark: SparkSession, target: str) -> DataFrame:
