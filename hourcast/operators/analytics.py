@@ -2,9 +2,9 @@
 
 Every statistic is a distributed aggregate with map-side partial
 aggregation; only one-row or per-group results ever reach the driver.
-Exact quantiles use Spark's ``percentile``, whose buffer holds one count per
-distinct value of a group (not one entry per row): weather measures carry
-one or two decimals, so that stays small however many rows a hot place has.
+Exact quantiles use Spark's ``percentile`` over per-group counts of distinct
+values: weather measures carry one or two decimals, so a group's distinct
+values stay few however many rows a hot place has.
 ``approx_box_stats`` is the bounded-memory alternative for any data.
 """
 
@@ -115,42 +115,39 @@ def _long_measures(flat: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     return stacked.select("city", "mv.measure", "mv.value").filter(_present(F.col("value")))
 
 
-def box_stats(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> DataFrame:
-    """Box-plot statistics per city and measure.
+def value_counts(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> DataFrame:
+    """(city, measure, value, count): each group's distinct values and their counts.
 
-    Quartiles interpolate linearly at position ``(n - 1) * p``; whiskers
-    reach the furthest values within 1.5 IQR and never fall inside the box.
-    Two aggregations: exact quartiles per group, then the whisker extremes
-    over the values joined to their (small, broadcast) group fences.
+    Counting is combined map-side, so what crosses the shuffle is bounded by
+    the distinct values of a group, however many rows a hot place holds.
     """
     values = _long_measures(flat, measures)
-    quartiles = values.groupBy("city", "measure").agg(
-        F.count("value").alias("n"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+    return values.groupBy("city", "measure", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _box_from_counts(counts: DataFrame) -> DataFrame:
+    quartiles = counts.groupBy("city", "measure").agg(
+        F.sum("count").alias("n"),
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("count")).alias("q"),
     ).select(
         "city",
         "measure",
-        "n",
+        F.col("n").cast("bigint").alias("n"),
         F.col("q")[0].alias("q1"),
         F.col("q")[1].alias("median"),
         F.col("q")[2].alias("q3"),
     )
-    fences = quartiles.select(
-        "city",
-        "measure",
-        "q1",
-        "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
+    iqr = F.col("q3") - F.col("q1")
+    fenced = counts.join(
+        quartiles.select(
+            "city", "measure", (F.col("q1") - 1.5 * iqr).alias("lo_fence"), (F.col("q3") + 1.5 * iqr).alias("hi_fence")
+        ),
+        ["city", "measure"],
     )
     x = F.col("value")
-    reach = (
-        values.join(fences, ["city", "measure"])
-        .groupBy("city", "measure")
-        .agg(
-            F.min(F.when(x >= F.col("lo_fence"), x)).alias("lo_reach"),
-            F.max(F.when(x <= F.col("hi_fence"), x)).alias("hi_reach"),
-        )
+    reach = fenced.groupBy("city", "measure").agg(
+        F.min(F.when(x >= F.col("lo_fence"), x)).alias("lo_reach"),
+        F.max(F.when(x <= F.col("hi_fence"), x)).alias("hi_reach"),
     )
     return quartiles.join(reach, ["city", "measure"]).select(
         "city",
@@ -164,16 +161,25 @@ def box_stats(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> Data
     )
 
 
+def box_stats(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> DataFrame:
+    """Box-plot statistics per city and measure.
+
+    Quartiles interpolate linearly at position ``(n - 1) * p``; whiskers
+    reach the furthest values within 1.5 IQR and never fall inside the box.
+    Everything is computed from :func:`value_counts`: the exact quartiles
+    weight each distinct value by its count, and the whiskers scan the same
+    small table, whose shuffle Spark reuses instead of flattening twice.
+    """
+    return _box_from_counts(value_counts(flat, measures))
+
+
 def box_outliers(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> DataFrame:
     """Values beyond the whiskers, one row per value (repeats repeat)."""
-    stats = box_stats(flat, measures).select("city", "measure", "whisker_lo", "whisker_hi")
-    values = _long_measures(flat, measures)
+    counts = value_counts(flat, measures)
+    stats = _box_from_counts(counts).select("city", "measure", "whisker_lo", "whisker_hi")
     x = F.col("value")
-    return (
-        values.join(stats, ["city", "measure"])
-        .filter((x < F.col("whisker_lo")) | (x > F.col("whisker_hi")))
-        .select("city", "measure", "value")
-    )
+    beyond = counts.join(stats, ["city", "measure"]).filter((x < F.col("whisker_lo")) | (x > F.col("whisker_hi")))
+    return beyond.select("city", "measure", F.explode(F.array_repeat("value", F.col("count").cast("int"))).alias("value"))
 
 
 def approx_box_stats(

@@ -75,34 +75,35 @@ def reject_reason(conformed: DataFrame) -> Column:
 def check_constraints(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """Violations of the warehouse constraints among typed staging rows.
 
-    One row per rule, zeros included. Conditional counts run in one pass;
-    uniqueness needs one aggregation on the key; the known-city rule uses a
-    left join to the (size-checked) dimension names.
+    One row per rule, zeros included. Rows are first reduced to one row per
+    (city_name, observation_time, ingestion_time) key with their counts
+    (combined map-side); every rule is then a sum over that key table, which
+    is joined to the (size-checked) dimension names for the known-city rule.
     """
-    names = broadcast_if_small(dim.select(F.col("city_name").alias("dim_name")).distinct())
-    checked = rows.join(names, rows["city_name"] == names["dim_name"], "left")
     range_rules = {
         "temperature_range": "temperature_2m",
         "precipitation_range": "precipitation",
         "wind_speed_range": "wind_speed_10m",
         "pressure_range": "pressure_msl",
     }
-    city = F.col("city_name")
-    counts = checked.agg(
-        F.count_if(city.isNull()).alias("city_not_null"),
-        F.count_if(F.char_length(city) > CITY_NAME_MAX).alias("city_length"),
+    keys = rows.groupBy("city_name", "observation_time", "ingestion_time").agg(
+        F.count(F.lit(1)).alias("rows"),
         *[F.count_if(overflowed(F.col(m), MEASURE_TYPES[m])).alias(r) for r, m in range_rules.items()],
-        F.count_if(city.isNotNull() & F.col("dim_name").isNull()).alias("city_known"),
-        F.count_if(city.isNotNull()).alias("named_rows"),
-    )
-    distinct_keys = (
-        rows.filter(city.isNotNull())
-        .select("city_name", "observation_time", "ingestion_time")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("distinct_keys"))
     )
-    wide = counts.crossJoin(distinct_keys).withColumn(
-        "fact_key_unique", F.col("named_rows") - F.col("distinct_keys")
+    names = broadcast_if_small(dim.select(F.col("city_name").alias("dim_name")).distinct())
+    checked = keys.join(names, keys["city_name"] == names["dim_name"], "left")
+    city = F.col("city_name")
+    n = F.col("rows")
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    wide = checked.agg(
+        total(city.isNull()).alias("city_not_null"),
+        total(F.char_length(city) > CITY_NAME_MAX).alias("city_length"),
+        *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in range_rules],
+        total(city.isNotNull() & F.col("dim_name").isNull()).alias("city_known"),
+        (total(city.isNotNull()) - F.count_if(city.isNotNull())).alias("fact_key_unique"),
     )
     rules = ["city_not_null", "city_length", *range_rules, "city_known", "fact_key_unique"]
     return wide.select(
