@@ -25,6 +25,24 @@ from hourcast.schemas import ANALYSIS_MEASURES, INTEGER_MEASURES, LOADED_MEASURE
 _HOURLY = "data.hourly"
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores before they are flattened.
+
+    A Parquet scan yields one task per file split, so a few large files
+    (or one row group) would flatten - and multiply every document into
+    about 168 rows - in a handful of tasks. When the scan has fewer
+    partitions than the cluster has cores, documents are redistributed
+    round-robin first; a large table already has more splits than cores and
+    is left as it is.
+    """
+    if docs.isStreaming:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def flatten_hourly(docs: DataFrame, measures: tuple[str, ...] = LOADED_MEASURES) -> DataFrame:
     """Strict flatten: one row per array position, before any time parsing.
 
@@ -34,7 +52,7 @@ def flatten_hourly(docs: DataFrame, measures: tuple[str, ...] = LOADED_MEASURES)
     ``position`` (0-based), ``time`` text and the measures as doubles.
     """
     arrays = [F.col(f"{_HOURLY}.time")] + [F.col(f"{_HOURLY}.{m}") for m in measures]
-    zipped = docs.select(
+    zipped = spread(docs).select(
         F.col("_id").alias("source_doc_id"),
         "city",
         "ingestion_timestamp",
@@ -119,7 +137,7 @@ def flatten_lenient(docs: DataFrame) -> DataFrame:
     ``precipitation``, ``humidity`` and ``wind_speed``.
     """
     hourly = F.col(_HOURLY)
-    exploded = docs.select(
+    exploded = spread(docs).select(
         "city",
         F.col("timestamp").alias("doc_timestamp"),
         *[hourly[v].alias(v) for v in ANALYSIS_MEASURES.values()],

@@ -96,6 +96,13 @@ def test_repeated_documents_repeat_rows(spark):
     assert len(flatten.transform_documents(frame(spark, [d, d])).collect()) == 6
 
 
-def test_strict_flatten_plan_has_no_shuffle(spark):
+def test_strict_flatten_plan_has_no_keyed_shuffle(spark):
     plan = flatten.transform_documents(frame(spark, [doc()]))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_few_splits_are_spread_over_the_cores(spark):
+    docs = frame(spark, [doc(_id=f"d{i}") for i in range(20)]).coalesce(1)
+    assert flatten.spread(docs).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = docs.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert flatten.spread(many) is many

@@ -19,7 +19,8 @@ def _plan(df) -> str:
 def test_flatten_reads_only_the_arrays_it_uses(spark):
     plan = _plan(q.transform_documents(spark, data_dir("sf0.001")))
     assert "soil_moisture_0_to_7cm" not in plan and "hourly_units" not in plan
-    assert "Exchange" not in plan
+    # At most the round-robin spread of a scan with too few splits; never a keyed shuffle.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
 def test_dimension_is_broadcast(spark):
