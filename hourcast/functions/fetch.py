@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourcast.schemas import REQUESTED_VARIABLES
+from hourcast.schemas import PAYLOAD_SCHEMA, REQUESTED_VARIABLES
 
 # Time zone every forecast is requested in.
 FORECAST_TIMEZONE = "Europe/Paris"
@@ -18,6 +18,15 @@ def parsed_body(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def decode_payload(body: Column) -> Column:
+    """The body decoded against the declared payload schema.
+
+    Fields outside the schema are dropped and missing ones are NULL, so the
+    stored documents keep one shape whatever the API adds.
+    """
+    return F.from_json(body, PAYLOAD_SCHEMA)
+
+
 def fetch_failure(status: Column, parsed: Column) -> Column:
     """'network' (no status), 'http' (400 or more), 'decode' (no JSON body) or NULL."""
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.fetch import (
+    decode_payload,
     fetch_failure,
     parsed_body,
     request_url,
@@ -21,7 +22,6 @@ from hourcast.functions.fetch import (
     variant_number,
     variant_string,
 )
-from hourcast.schemas import PAYLOAD_SCHEMA
 
 # Public forecast endpoint the requests are built for.
 FORECAST_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
@@ -149,7 +149,7 @@ def wrap_documents(attempts: DataFrame) -> DataFrame:
         F.max("requested_at").over(per_run).alias("ingestion_timestamp"),
         "execution_date",
         "dag_run_id",
-        F.from_json(F.col("body"), PAYLOAD_SCHEMA).alias("data"),
+        decode_payload(F.col("body")).alias("data"),
     )
 
 
