@@ -82,8 +82,9 @@ class Promotion:
 def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None) -> Promotion:
     """Promote every pending staged row: resolve cities, insert absent keys, mark processed.
 
-    The promotion covers the load batches that have pending rows when it
-    starts; batches appended meanwhile stay pending for the next one. The
+    The promotion covers the load batches recorded as staged and not yet
+    promoted when it starts; batches appended meanwhile stay pending for
+    the next one. The
     fact append commits before the ledger entry that marks the batches
     processed, so a crash between them is repaired by the next promotion,
     which finds the keys present and inserts nothing twice.
@@ -94,7 +95,7 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
     if not batches:
         return Promotion(promotion_id, (), 0, 0, 0)
     # Only the unpromoted batches' partitions are scanned.
-    pending = ops.pending_rows(wt.read_staging(spark, wh).filter(F.col("load_batch").isin(*batches)))
+    pending = ops.pending_rows(wt.read_staging(spark, wh, batches))
     ids = broadcast_if_small(wt.read_dimension(spark, wh.dim).select("city_id", "city_name"))
     tagged = pending.join(ids, "city_name", "left")
     matched = F.col("city_id").isNotNull()
@@ -150,8 +151,7 @@ def _table_sizes(spark: SparkSession, wh: Warehouse) -> tuple[int, int]:
     batches = wt.pending_batches(spark, wh)
     if not batches:
         return total_fact, 0
-    staged = wt.read_staging(spark, wh).filter(F.col("load_batch").isin(*batches))
-    return total_fact, ops.pending_rows(staged).count()
+    return total_fact, ops.pending_rows(wt.read_staging(spark, wh, batches)).count()
 
 
 def transform_and_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.datetime | None = None) -> DataFrame:
