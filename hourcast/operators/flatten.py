@@ -15,7 +15,7 @@ only the arrays they use are read from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hourcast.functions.measures import truncate_to_int
@@ -164,8 +164,6 @@ def transform_with_count(docs: DataFrame, measures: tuple[str, ...] = LOADED_MEA
     The count is filled in by the first action over the returned frame; the
     transform is narrow, so it is counted in that action's own stage.
     """
-    from pyspark.sql import Observation
-
     produced = Observation("transformed_rows")
     rows = transform_documents(docs, measures).observe(produced, F.count(F.lit(1)).alias("rows"))
     return rows, produced

@@ -10,10 +10,13 @@ used by the tests as an independent statement of the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import analytics, flatten, ingest, monitoring, volumes, warehouse
+from hourcast.plans.load import staged_rows
 from hourcast.sources import tables as sources
 from hourcast.sources.tables import describe_raw, read_table, table_path
 
@@ -856,9 +859,7 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.apply_defaults(rows, sequence=1, now=_run_clock())
 
 
-def _run_clock():
-    import datetime as dt
-
+def _run_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
@@ -943,8 +944,6 @@ GROUP BY d.city_name
 
 def loaded_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table as it would stand once every raw document is loaded (nothing is written)."""
-    from hourcast.plans.load import staged_rows
-
     accepted = staged_rows(_raw(spark, tables_dir)).filter(F.col("reason").isNull())
     resolved = warehouse.resolve_city(accepted, read_table(spark, tables_dir, "city_dim"))
     fact = read_table(spark, tables_dir, "fact_hourly")

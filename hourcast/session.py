@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from urllib.parse import unquote
 
@@ -13,13 +14,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediates.
 
     It is the session's ``spark.checkpoint.dir`` (or the folder given to
-    ``SparkContext.setCheckpointDir``). Jobs never fall back to a
-    machine-local temporary folder, because executors on other hosts could
-    not see it.
+    ``SparkContext.setCheckpointDir``). On a cluster, jobs never fall back to
+    a machine-local temporary folder, because executors on other hosts could
+    not see it. Only a local-mode session, whose executors all share one
+    machine, gets a fresh temporary folder when none is set.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="hourcast-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
