@@ -312,3 +312,25 @@ def metric_snapshot(
         .unionByName(gauge(staged, STAGING_TOTAL))
         .unionByName(gauge(staged.select(F.col("pending").alias("n")), STAGING_UNPROCESSED))
     )
+
+
+def rollup(samples: DataFrame, step_seconds: int = 60, since: dt.datetime | None = None) -> DataFrame:
+    """Per-step summary of every series: samples, values, extremes and last value.
+
+    Windows are epoch-aligned; ``since`` keeps whole windows from the one
+    holding it onward, so a rerun from a mark recomputes partial windows
+    entirely instead of adding to them.
+    """
+    rows = samples
+    if since is not None:
+        start = (since - dt.datetime(1970, 1, 1)).total_seconds() // step_seconds * step_seconds
+        rows = rows.filter(F.col("sample_time") >= _ntz(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)))
+    return rows.groupBy(window_start(F.col("sample_time"), step_seconds).alias("window_start"), *SERIES).agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("value").alias("values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        _latest().alias("l"),
+    ).select(
+        "window_start", *SERIES, "samples", "values", "min_value", "max_value", F.col("l.v").alias("last_value")
+    )

@@ -112,3 +112,42 @@ def stream_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     flows.run_to_completion(query)
     return flows.read_run_outcomes(spark, f"{ws}/out")
+
+
+ROLLUP_JOB = "metrics_rollup"
+
+
+def rollup_path(wh: wt.Warehouse) -> str:
+    return f"{wh.root}/metric_rollup"
+
+
+def incremental_metrics_rollup(spark: SparkSession, wh: wt.Warehouse, samples_path: str,
+                               job_name: str = ROLLUP_JOB, step_seconds: int = 60,
+                               now: dt.datetime | None = None) -> DataFrame:
+    """Roll the metric history up by minute from the job's mark, then advance it.
+
+    Windows from the one holding the mark onward are recomputed whole and
+    appended with the run time; :func:`read_rollup` keeps the latest version
+    of each window. The mark moves to the greatest sample time rolled up,
+    after the rollup is written.
+    """
+    now = now or clock()
+    _known, mark = wt.current_mark(spark, wh, job_name)
+    samples = spark.read.schema(METRIC_SAMPLES_SCHEMA).parquet(samples_path)
+    rolled = monitoring.rollup(samples, step_seconds, mark).withColumn("rolled_at", F.lit(now).cast("timestamp_ntz"))
+    rolled.write.mode("append").parquet(rollup_path(wh))
+    latest = samples if mark is None else samples.filter(F.col("sample_time") >= F.lit(mark).cast("timestamp_ntz"))
+    new_mark = latest.agg(F.max("sample_time")).first()[0] or mark
+    wt.append_mark(spark, wh, job_name, new_mark, now)
+    return spark.createDataFrame([(job_name, mark, new_mark)],
+                                 "job_name string, previous_mark timestamp_ntz, new_mark timestamp_ntz")
+
+
+def read_rollup(spark: SparkSession, wh: wt.Warehouse) -> DataFrame:
+    """The latest rollup of every window and series."""
+    stored = spark.read.parquet(rollup_path(wh))
+    latest = stored.groupBy("window_start", "metric", "label").agg(
+        F.max(F.struct("rolled_at", "samples", "values", "min_value", "max_value", "last_value")).alias("r")
+    )
+    return latest.select("window_start", "metric", "label", "r.samples", "r.values", "r.min_value", "r.max_value",
+                         "r.last_value")

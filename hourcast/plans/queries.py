@@ -955,3 +955,23 @@ def loaded_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_rows_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many forecast rows reach the warehouse per city once every raw document is loaded."""
     return volumes.fact_count_by_city(loaded_fact(spark, tables_dir), read_table(spark, tables_dir, "city_dim"))
+
+
+METRIC_ROLLUP_BY_MINUTE_SQL = """
+WITH r AS (
+  SELECT *, make_timestamp(epoch_us(sample_time) - epoch_us(sample_time) % 60000000) AS window_start
+  FROM metric_samples),
+l AS (
+  SELECT window_start, metric, label, max(sample_time) AS lt FROM r WHERE value IS NOT NULL GROUP BY ALL)
+SELECT r.window_start, r.metric, r.label, count(*) AS samples, count(r.value) AS "values",
+       min(r.value) AS min_value, max(r.value) AS max_value,
+       max(r.value) FILTER (WHERE r.sample_time = l.lt) AS last_value
+FROM r LEFT JOIN l ON l.window_start = r.window_start AND l.metric = r.metric
+                   AND l.label IS NOT DISTINCT FROM r.label
+GROUP BY r.window_start, r.metric, r.label
+"""
+
+
+def metric_rollup_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute summary of every monitored series over the whole history."""
+    return monitoring.rollup(read_table(spark, tables_dir, "metric_samples"))

@@ -213,3 +213,20 @@ def test_snapshot_stream_keeps_recent_epochs_of_its_own_run(spark):
     assert 1 <= len(epochs) <= 3
     got = flows.read_snapshot(spark, f"{ws}/out", flows.CITY_VOLUME_SCHEMA)
     assert normalize_rows(got.collect()) == normalize_rows(volumes.raw_count_by_city(raw).collect())
+
+
+def test_incremental_rollup_equals_full_rollup(spark):
+    from .compare import normalize_rows
+
+    samples = read_table(spark, data_dir("sf0.01"), "metric_samples")
+    cut = samples.agg(F.percentile_approx("sample_time", 0.5)).first()[0]
+    folder = new_workspace(spark, "samples")
+    samples.filter(F.col("sample_time") < cut).coalesce(1).write.parquet(folder)
+    wh = wt.Warehouse(new_workspace(spark, "rollup"))
+    first = jobs.incremental_metrics_rollup(spark, wh, folder).first()
+    assert first.previous_mark is None and first.new_mark is not None
+    samples.filter(F.col("sample_time") >= cut).coalesce(1).write.mode("append").parquet(folder)
+    second = jobs.incremental_metrics_rollup(spark, wh, folder).first()
+    assert second.previous_mark == first.new_mark
+    got = normalize_rows(jobs.read_rollup(spark, wh).collect())
+    assert got == normalize_rows(monitoring.rollup(samples).collect())

@@ -64,6 +64,7 @@ CASES = [
     (q.rejected_rows_by_reason, q.REJECTED_ROWS_BY_REASON_SQL, False),
     (q.loaded_fact, q.LOADED_FACT_SQL, False),
     (q.loaded_rows_by_city, q.LOADED_ROWS_BY_CITY_SQL, False),
+    (q.metric_rollup_by_minute, q.METRIC_ROLLUP_BY_MINUTE_SQL, False),
 ]
 
 
