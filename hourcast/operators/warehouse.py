@@ -11,6 +11,7 @@ not the whole history.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,37 +193,67 @@ def one_row_per_key(resolved: DataFrame) -> DataFrame:
     return best.select(*FACT_KEY, *[F.col(f"w.{c}").alias(c) for c in (*LOADED_MEASURES, "source_doc_id")])
 
 
-def ingestion_bounds(rows: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Smallest and greatest ingestion_time of a batch (one tiny aggregate)."""
-    lo, hi = rows.agg(F.min("ingestion_time"), F.max("ingestion_time")).first()
-    return lo, hi
+@dataclass(frozen=True)
+class BatchSpan:
+    """Where a batch lies in ingestion time: its range and its distinct days."""
 
+    lo: dt.datetime | None
+    hi: dt.datetime | None
+    days: tuple[dt.date, ...] = ()
 
-def fact_keys_near(fact: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None) -> DataFrame:
-    """Key columns of fact rows whose ingestion_time lies in ``[lo, hi]``.
 
-    The range becomes a pushed-down Parquet filter and, on a warehouse
-    partitioned by ingestion date, a partition filter.
+# Beyond this many distinct days the fact scan is pruned by the range alone.
+MAX_LISTED_DAYS = 1000
+
+
+def span_aggregates(time_col: str, keep: Column | None = None) -> list[Column]:
+    """Aggregates giving a batch's :class:`BatchSpan` (min, max, sorted distinct days)."""
+    t = F.col(time_col) if keep is None else F.when(keep, F.col(time_col))
+    return [
+        F.min(t).alias("span_lo"),
+        F.max(t).alias("span_hi"),
+        F.array_sort(F.collect_set(F.to_date(t))).alias("span_days"),
+    ]
+
+
+def span_from(row) -> BatchSpan:
+    days = tuple(row["span_days"] or ())
+    return BatchSpan(row["span_lo"], row["span_hi"], days if len(days) <= MAX_LISTED_DAYS else ())
+
+
+def batch_span(rows: DataFrame, time_col: str = "ingestion_time") -> BatchSpan:
+    """The :class:`BatchSpan` of a batch (one small aggregate; days are few)."""
+    return span_from(rows.agg(*span_aggregates(time_col)).first())
+
+
+def fact_keys_near(fact: DataFrame, span: BatchSpan) -> DataFrame:
+    """Key columns of fact rows that a batch with this span could collide with.
+
+    The ingestion-time range becomes a pushed-down Parquet filter; on a
+    warehouse partitioned by ingestion date, the batch's own days become a
+    partition filter, so a batch holding a late backfill reads those days
+    and not every day in between.
     """
     keys = fact.select(*FACT_KEY)
-    if lo is None:
+    if span.lo is None:
         return keys.limit(0)
-    in_range = F.col("ingestion_time").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+    in_range = F.col("ingestion_time").between(F.lit(span.lo).cast("timestamp_ntz"), F.lit(span.hi).cast("timestamp_ntz"))
     if "ingestion_date" in fact.columns:
-        in_range = in_range & F.col("ingestion_date").between(F.lit(lo.date()), F.lit(hi.date()))
+        if span.days:
+            in_range = in_range & F.col("ingestion_date").isin(*span.days)
+        else:
+            in_range = in_range & F.col("ingestion_date").between(F.lit(span.lo.date()), F.lit(span.hi.date()))
     return fact.filter(in_range).select(*FACT_KEY)
 
 
-def insert_if_absent(resolved: DataFrame, fact: DataFrame,
-                     bounds: tuple[dt.datetime | None, dt.datetime | None] | None = None) -> DataFrame:
+def insert_if_absent(resolved: DataFrame, fact: DataFrame, span: BatchSpan | None = None) -> DataFrame:
     """Resolved batch rows the fact table accepts: new keys only, one row per key.
 
     A key already stored is skipped and the stored row wins; among batch
     rows sharing a new key the winner is chosen by :func:`one_row_per_key`.
-    ``bounds`` is the batch's ingestion-time range when the caller knows it.
+    ``span`` is the batch's :class:`BatchSpan` when the caller knows it.
     """
-    lo, hi = bounds if bounds is not None else ingestion_bounds(resolved)
-    existing = fact_keys_near(fact, lo, hi)
+    existing = fact_keys_near(fact, span if span is not None else batch_span(resolved))
     candidates = one_row_per_key(resolved)
     return candidates.join(existing, list(FACT_KEY), "left_anti")
 
@@ -236,8 +267,7 @@ def promotion_breakdown(staging: DataFrame, dim: DataFrame, fact: DataFrame) ->
     ids = broadcast_if_small(dim.select("city_id", "city_name"))
     tagged = batch.join(ids, "city_name", "left")
     matched = tagged.filter(F.col("city_id").isNotNull())
-    lo, hi = ingestion_bounds(matched)
-    existing = fact_keys_near(fact, lo, hi).distinct().withColumn("stored", F.lit(True))
+    existing = fact_keys_near(fact, batch_span(matched)).distinct().withColumn("stored", F.lit(True))
     per_key = (
         matched.groupBy(*FACT_KEY)
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -60,13 +60,13 @@ def fact_sequence(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, sequence: int,
-                    now: dt.datetime, bounds=None) -> int:
+                    now: dt.datetime, span: ops.BatchSpan | None = None) -> int:
     """Append the resolved rows whose fact key is new, one per key; returns their count.
 
     The count is observed in the write's own stage (see ``append_fact``).
     """
     fact = wt.read_fact(spark, wh)
-    new_rows = ops.insert_if_absent(resolved, fact, bounds)
+    new_rows = ops.insert_if_absent(resolved, fact, span)
     return wt.append_fact(_fact_rows(new_rows, sequence, now), wh)
 
 
@@ -103,12 +103,11 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
     stats = tagged.agg(
         F.count(F.lit(1)).alias("pending"),
         F.count_if(~matched).alias("unmatched"),
-        F.min(F.when(matched, F.col("ingestion_time"))).alias("lo"),
-        F.max(F.when(matched, F.col("ingestion_time"))).alias("hi"),
+        *ops.span_aggregates("ingestion_time", matched),
     ).first()
     resolved = tagged.filter(matched)
     sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now, (stats["lo"], stats["hi"]))
+    inserted = insert_new_rows(spark, wh, resolved, sequence, now, ops.span_from(stats))
     wt.record_promotion(spark, wh, promotion_id, list(batches), now, sequence, inserted)
     return Promotion(promotion_id, batches, int(stats["pending"]), int(stats["unmatched"]), inserted)
 
@@ -199,17 +198,13 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
     docs = read_raw(spark, raw_path)
     if previous is not None:
         docs = docs.filter(F.col("ingestion_timestamp") >= F.lit(previous).cast("timestamp_ntz"))
-    # Selected documents and the next mark: a scan of one pushed-down column.
-    selected = docs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ingestion_timestamp").alias("earliest"),
-        F.max("ingestion_timestamp").alias("latest"),
-    ).first()
-    n, latest = int(selected["n"]), selected["latest"]
+    # Selected documents, their span and the next mark: a scan of one pushed-down column.
+    selected = docs.agg(F.count(F.lit(1)).alias("n"), *ops.span_aggregates("ingestion_timestamp")).first()
+    n, latest = int(selected["n"]), selected["span_hi"]
     rows = staged_rows(docs).filter(F.col("reason").isNull()).drop("reason", "overflow")
     resolved = ops.resolve_city(rows, wt.read_dimension(spark, wh.dim))
     sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now, (selected["earliest"], latest))
+    inserted = insert_new_rows(spark, wh, resolved, sequence, now, ops.span_from(selected))
     new_mark = latest if latest is not None else previous
     wt.record_promotion(spark, wh, _run_id("incremental", now), [], now, sequence, inserted)
     wt.append_mark(spark, wh, job_name, new_mark, now)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hourcast.operators import warehouse as ops
 from hourcast.plans import queries as q
@@ -31,11 +32,26 @@ def test_dimension_is_broadcast(spark):
 def test_fact_scan_is_limited_to_the_batch_range(spark):
     fact = read_table(spark, data_dir("sf0.001"), "fact_hourly")
     lo, hi = dt.datetime(2026, 3, 10), dt.datetime(2026, 3, 11)
-    plan = _plan(ops.fact_keys_near(fact, lo, hi))
+    plan = _plan(ops.fact_keys_near(fact, ops.BatchSpan(lo, hi)))
     assert "GreaterThanOrEqual(ingestion_time" in plan and "LessThanOrEqual(ingestion_time" in plan
     assert "ReadSchema: struct<city_id:bigint,observation_time:timestamp_ntz,ingestion_time:timestamp_ntz>" in plan
 
 
+def test_fact_partitions_are_pruned_to_the_batch_days(spark):
+    from hourcast.session import new_workspace
+    from hourcast.sources import warehouse_tables as wt
+
+    wh = wt.Warehouse(new_workspace(spark, "pruning"))
+    wt.append_fact(read_table(spark, data_dir("sf0.001"), "fact_hourly"), wh)
+    fact = wt.read_fact(spark, wh)
+    span = ops.BatchSpan(dt.datetime(2026, 3, 2), dt.datetime(2026, 4, 20), (dt.date(2026, 3, 2), dt.date(2026, 4, 20)))
+    plan = _plan(ops.fact_keys_near(fact, span))
+    assert re.search(r"PartitionFilters: \[ingestion_date#\d+ IN \(2026-03-02,2026-04-20\)\]", plan)
+    days = fact.select("ingestion_date").distinct().count()
+    expected = fact.filter(fact.ingestion_date.isin(*span.days)).count()
+    assert ops.fact_keys_near(fact, span).count() == expected and days > 2
+
+
 def test_city_counts_aggregate_before_the_shuffle(spark):
     plan = _plan(q.raw_count_by_city(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
