@@ -944,10 +944,13 @@ GROUP BY d.city_name
 
 def loaded_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table as it would stand once every raw document is loaded (nothing is written)."""
-    accepted = staged_rows(_raw(spark, tables_dir)).filter(F.col("reason").isNull())
+    raw = _raw(spark, tables_dir)
+    accepted = staged_rows(raw).filter(F.col("reason").isNull())
     resolved = warehouse.resolve_city(accepted, read_table(spark, tables_dir, "city_dim"))
     fact = read_table(spark, tables_dir, "fact_hourly")
-    new_rows = warehouse.insert_if_absent(resolved, fact)
+    # Rows carry their document's ingestion time, so the documents' span bounds the fact scan.
+    span = warehouse.batch_span(raw, "ingestion_timestamp")
+    new_rows = warehouse.insert_if_absent(resolved, fact, span)
     columns = [*warehouse.FACT_KEY, *warehouse.LOADED_MEASURES, "source_doc_id"]
     return fact.select(*columns).unionByName(new_rows.select(*columns))
 
