@@ -55,3 +55,21 @@ def test_fact_partitions_are_pruned_to_the_batch_days(spark):
 def test_city_counts_aggregate_before_the_shuffle(spark):
     plan = _plan(q.raw_count_by_city(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2 and "partial_count" in plan
+
+
+def test_hot_place_is_counted_map_side(spark):
+    # Made-up analysis rows: one place holds a third of them.
+    rows = [("hot" if i % 3 == 0 else f"p{i % 50}", float(i % 40), None, float(i % 90), float(i % 30))
+            for i in range(30_000)]
+    flat = spark.createDataFrame(
+        rows, "city string, temperature double, precipitation double, humidity double, wind_speed double"
+    ).repartition(8)
+    from hourcast.operators import analytics
+
+    counts = analytics.value_counts(flat)
+    plan = _plan(counts)
+    assert "partial_count" in plan
+    hot = counts.filter("city = 'hot' AND measure = 'temperature'").agg({"count": "sum"}).first()[0]
+    assert hot == 10_000
+    # Rows crossing the shuffle for the hot place are its distinct values, not its rows.
+    assert counts.filter("city = 'hot' AND measure = 'temperature'").count() <= 40
