@@ -75,7 +75,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     Dimension-like inputs (cities, ledgers, per-group statistics) are small
-    by nature but not by contract, so their size is checked with one cheap
+    by nature but not guaranteed to stay so, so their size is checked with one cheap
     count before they are shipped to every executor. Beyond the bound the
     frame is returned unchanged and the planner uses a shuffle join.
     """
