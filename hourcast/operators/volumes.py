@@ -240,3 +240,25 @@ def document_horizons(docs: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select(
         "hours", "documents", (F.col("documents") / F.col("total")).alias("share")
     )
+
+
+def load_latency_by_day(fact: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
+    """Delay between fetching a forecast and loading it, per ingestion day.
+
+    ``lag`` is ``created_at - ingestion_time`` in seconds; rows without
+    ``created_at`` count in ``rows`` only. ``late_rows`` are those loaded more
+    than ``late_after_s`` seconds after their fetch.
+    """
+    lag = F.timestamp_diff("MICROSECOND", F.col("ingestion_time"), F.col("created_at")) / 1e6
+    return (
+        fact.select(F.to_date("ingestion_time").alias("day"), lag.alias("lag"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("lag").alias("loaded_rows"),
+            F.min("lag").alias("min_lag_s"),
+            F.avg("lag").alias("mean_lag_s"),
+            F.max("lag").alias("max_lag_s"),
+            F.count_if(F.col("lag") > late_after_s).alias("late_rows"),
+        )
+    )

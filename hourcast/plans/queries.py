@@ -978,3 +978,17 @@ GROUP BY r.window_start, r.metric, r.label
 def metric_rollup_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute summary of every monitored series over the whole history."""
     return monitoring.rollup(read_table(spark, tables_dir, "metric_samples"))
+
+
+LOAD_LATENCY_BY_DAY_SQL = """
+SELECT CAST(ingestion_time AS DATE) AS day, count(*) AS rows, count(lag) AS loaded_rows,
+       min(lag) AS min_lag_s, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s,
+       count(*) FILTER (WHERE lag > 3600) AS late_rows
+FROM (SELECT *, (epoch_us(created_at) - epoch_us(ingestion_time)) / 1e6 AS lag FROM fact_hourly)
+GROUP BY 1
+"""
+
+
+def load_latency_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between fetching and loading forecasts, per ingestion day."""
+    return volumes.load_latency_by_day(read_table(spark, tables_dir, "fact_hourly"))

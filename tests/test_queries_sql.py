@@ -65,6 +65,7 @@ CASES = [
     (q.loaded_fact, q.LOADED_FACT_SQL, False),
     (q.loaded_rows_by_city, q.LOADED_ROWS_BY_CITY_SQL, False),
     (q.metric_rollup_by_minute, q.METRIC_ROLLUP_BY_MINUTE_SQL, False),
+    (q.load_latency_by_day, q.LOAD_LATENCY_BY_DAY_SQL, False),
 ]
 
 
