@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from hourcast.operators import warehouse as ops
 from hourcast.plans import queries as q
 from hourcast.sources.tables import read_table
@@ -73,3 +75,18 @@ def test_hot_place_is_counted_map_side(spark):
     assert hot == 10_000
     # Rows crossing the shuffle for the hot place are its distinct values, not its rows.
     assert counts.filter("city = 'hot' AND measure = 'temperature'").count() <= 40
+
+
+def test_fact_files_are_sorted_by_city_and_hour(spark):
+    import pyarrow.parquet as pq
+
+    from hourcast.session import new_workspace
+    from hourcast.sources import warehouse_tables as wt
+
+    wh = wt.Warehouse(new_workspace(spark, "sorted-fact"))
+    wt.append_fact(read_table(spark, data_dir("sf0.01"), "fact_hourly"), wh)
+    files = [r[0] for r in wt.read_fact(spark, wh).select(F.input_file_name()).distinct().collect()]
+    for f in files:
+        t = pq.read_table(f.replace("file://", ""), columns=["city_id", "observation_time"]).to_pandas()
+        keys = list(zip(t.city_id, t.observation_time))
+        assert keys == sorted(keys)
