@@ -77,9 +77,12 @@ def append_raw(docs: DataFrame, target: str) -> None:
 
     Nothing is merged or deduplicated: appending a batch twice stores it
     twice. The nested payload is written unchanged. Rows are rebalanced by
-    run date first, so each date gets a few well-sized files.
+    run date first, so each date gets a few well-sized files, and sorted by
+    ingestion time within each file, so a high-water-mark filter on that
+    column skips whole row groups.
     """
-    docs.hint("rebalance", "execution_date").write.mode("append").partitionBy("execution_date").parquet(target)
+    balanced = docs.hint("rebalance", "execution_date").sortWithinPartitions("execution_date", "ingestion_timestamp")
+    balanced.write.mode("append").partitionBy("execution_date").parquet(target)
 
 
 def read_raw_store(spark: SparkSession, target: str) -> DataFrame:
