@@ -74,3 +74,18 @@ def test_volume_windows_align_to_epoch(spark):
     samples = spark.createDataFrame(rows, "sample_time timestamp_ntz, metric string, label string, value double")
     got = [(r.window_start, r.value) for r in monitoring.volume_over_time(samples).collect()]
     assert got == [(dt.datetime(2026, 3, 2, 0, 0, 0), 11.0)]
+
+
+def test_mixed_rows_count_as_error_but_not_as_outage(spark):
+    # Made-up cycle where one source reported both a failure and a success.
+    rows = [
+        (_cycle(0), "mongodb", True, None, 1.0),
+        (_cycle(1), "mongodb", False, "x", 1.0),
+        (_cycle(1), "mongodb", True, None, 1.0),
+        (_cycle(2), "mongodb", False, "x", 1.0),
+    ]
+    runs = _runs(spark, rows)
+    totals = {r.cycle_time: r.total for r in monitoring.collection_errors(runs).collect()}
+    assert totals == {_cycle(1): 1, _cycle(2): 2}
+    streaks = [(r.started, r.ended, r.cycles) for r in monitoring.collector_outage_streaks(runs).collect()]
+    assert streaks == [(_cycle(2), _cycle(2), 1)]
