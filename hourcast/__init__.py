@@ -17,6 +17,10 @@ Layout:
 * ``plans``       whole jobs (transform and load, incremental load, ingest,
                   reports) and the table-folder entry points.
 * ``streaming``   the recurring flows as Structured Streaming queries.
+
+``python -m hourcast`` runs the recurring jobs from the command line.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]
