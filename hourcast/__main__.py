@@ -66,9 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         query = flows.stream_load_fact(spark, Warehouse(args.warehouse), args.raw, args.checkpoint, trigger=trigger)
         flows.run_to_completion(query)
     elif args.job == "dashboard":
-        reports.dashboard_refresh(spark, args.tables).orderBy("panel", "metric", "label", "sample_time").show(
-            200, truncate=False
-        )
+        panels = reports.dashboard_refresh(spark, args.tables).orderBy("panel", "metric", "label", "sample_time")
+        panels.show(panels.count(), truncate=False)
     return 0
 
 

@@ -27,3 +27,13 @@ def test_load_job_runs(spark, capsys):
     assert main(["load", "--warehouse", wh.root, "--raw", raw]) == 0
     assert "rows_processed" in capsys.readouterr().out
     assert wt.read_fact(spark, wh).count() == 3
+
+
+def test_dashboard_job_prints_the_panels(spark, capsys):
+    from .conftest import data_dir
+
+    assert main(["dashboard", "--tables", data_dir("sf0.001")]) == 0
+    out = capsys.readouterr().out
+    for panel in ("raw_documents", "processing_ratio", "volume_over_time", "last_collection"):
+        assert panel in out
+    assert "only showing top" not in out
