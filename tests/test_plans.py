@@ -90,3 +90,10 @@ def test_fact_files_are_sorted_by_city_and_hour(spark):
         t = pq.read_table(f.replace("file://", ""), columns=["city_id", "observation_time"]).to_pandas()
         keys = list(zip(t.city_id, t.observation_time))
         assert keys == sorted(keys)
+
+
+def test_box_statistics_reuse_the_value_counts(spark):
+    df = q.box_stats(spark, data_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
