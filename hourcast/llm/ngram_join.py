@@ -7,8 +7,8 @@ hashes, which is one global order. Documents with equal sets are one node.
    at least one whole part. Nodes that share a part's content are candidates.
    How many parts there are depends on the set's size class; a node also shows
    the parts of the next class, so sets of unlike size meet as well.
-2. Each shared part links its nodes to the least of them only, so large groups
-   of near copies cost one candidate per member, not one per pair.
+2. Each part's holders are compared with one of them only, the most central, so
+   large groups of near copies cost one candidate per member, not one per pair.
 3. Candidates are verified with a prefix tree: the sets to compare with one
    node are merged into a tree in global order, each shared prefix is
    intersected once, and a subtree is left as soon as what remains of the sets
@@ -242,7 +242,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared = written(
         docs.select("text").mapInArrow(partial(_parts, words=words, percent=percent), "part long, set_key long")
         .withColumns({"least": F.min("set_key").over(of_part), "greatest": F.max("set_key").over(of_part)})
-        .where("least <> greatest").drop("greatest").distinct(),
+        .where("least <> greatest").select("part", "set_key").distinct(),
         "parts",
     )
     candidates = written(
@@ -252,8 +252,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         ).select("set_key", "text").dropDuplicates(["set_key"]),
         "candidates",
     )
-    near = shared.where("set_key <> least").select(F.col("least").alias("probe"), "set_key").distinct()
-    links = written(_verified(near, candidates, words, percent), "links")
+    links = written(_verified(_with_centres(shared), candidates, words, percent), "links")
     groups = connected_components(links)
     apart = _still_apart(shared, groups, candidates, words, percent)
     links = links.union(written(_verified(apart, candidates, words, percent), "links"))
@@ -271,6 +270,17 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
 
 
+def _with_centres(shared: DataFrame) -> DataFrame:
+    """Each set with the centre of every part it shares: the holder whose parts are the most widely held."""
+    holders = shared.groupBy("part").agg(F.count("*").alias("n"))
+    weight = shared.join(holders, "part").groupBy("set_key").agg(F.sum("n").alias("weight"))
+    centres = shared.join(weight, "set_key").groupBy("part").agg(F.max(F.struct("weight", "set_key")).alias("centre"))
+    return (
+        shared.join(centres, "part").select(F.col("centre.set_key").alias("probe"), "set_key")
+        .where("probe <> set_key").distinct()
+    )
+
+
 def _still_apart(shared: DataFrame, groups: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs of candidates in different groups that share an n-gram early enough to be similar."""
     grouped = shared.select("part", "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
