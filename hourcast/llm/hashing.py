@@ -39,9 +39,13 @@ def _byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of a fixed odd base, and of its inverse, modulo 2**64."""
+    return _powers(max(20, n.bit_length()))
+
+
 @lru_cache(maxsize=4)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
     out = []
     for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
         table = np.full(1 << bits, factor, np.uint64)
@@ -87,7 +91,7 @@ def hash_words(offsets: np.ndarray, data: np.ndarray, lower: bool = True) -> Wor
     before[offsets[offsets < len(data)]] = True
     after[offsets[offsets > 0] - 1] = True
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    power, inverse = _powers(max(20, int(len(data)).bit_length()))
+    power, inverse = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_codes(lower)[data] * power[:len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

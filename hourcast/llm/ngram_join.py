@@ -32,8 +32,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.components import connected_components, written
+from hourcast.llm.components import connected_components
 from hourcast.llm.hashing import distinct_sorted, hash_words, mix, shingles, text_runs
+from hourcast.llm.storage import written
 
 #: At most so many sets are compared with one node in one task.
 BLOCK = 256
