@@ -29,8 +29,8 @@ GROUP = 20_000
 def _cut(batches: Iterator[pa.RecordBatch], file: str, end: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         docs, rows = batch.column("doc_id"), []
-        for i, text in enumerate(batch.column("text").to_pylist()):
-            ids = encoder(file).encode(text) + end
+        for i, ids in enumerate(encoder(file).encode(batch.column("text").to_pylist())):
+            ids += end
             rows += [(i, at // (4 * capacity), at // 4, ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
         of, piece, start, ids = zip(*rows) if rows else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(

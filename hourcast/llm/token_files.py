@@ -85,8 +85,8 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], file: str, end: bytes) -> I
         })
 
     for batch in batches:
-        for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = encoder(file).encode(text) + end
+        for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(file).encode(batch.column("text").to_pylist())):
+            ids += end
             if docs and size + len(ids) // 4 > BLOCK_IDS:
                 yield block()
                 first, docs, texts, size = first + size, [], [], 0

@@ -1,14 +1,15 @@
 """Token ids of whole texts, with repeated words encoded only once per worker.
 
-Both kinds of tokenizer used here split a text before a single blank, so the
-ids of a text are the ids of its words in order. Most words repeat; their ids
-are kept as bytes, ready to be joined. Texts where that doesn't hold (several
-blanks in a row, the tokenizer's own markers) are encoded in one piece.
+Both kinds of tokenizer used here split a text at its blanks, so the ids of a
+text are the ids of its words in order. Most words repeat; their ids are kept as
+bytes, ready to be joined. New words are encoded together, as one text with a
+mark between them. Texts where that doesn't hold (several blanks in a row, the
+tokenizer's own markers) are encoded in one piece.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +17,15 @@ from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 #: Words kept per worker; beyond that it starts anew.
-MAX_WORDS = 400_000
-_SPECIAL = re.compile(r"\s\s|<\||[\x1c-\x1f\x85]")
+MAX_WORDS = 600_000
+#: Texts whose new words are encoded together.
+TOGETHER = 200
+_UNUSUAL = ("  ", " \n", "\n ", "\n\n", "<|", "\0")
+
+
+def _is_usual(text: str) -> bool:
+    """Whether single spaces and line breaks between words are all the white space there is."""
+    return not any(x in text for x in _UNUSUAL) and len(text.split()) == text.count(" ") + text.count("\n") + 1
 
 
 class TextEncoder:
@@ -26,25 +34,57 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.line_break = self._encode("\n").tobytes()
+        # a mark between words that is one id and changes nothing around it: a line break, or a sign if blanks have no ids
+        marks = ["\n"] if self.line_break else [f" {sign} " for sign in "¶§©®°±"]
+        self.mark = next(m for m in marks if len(self._encode(m)) == 1)
+        self.mark_id = self._encode(self.mark)[0]
+        self.stops = {stop: self._encode(stop).tobytes() for stop in ",."}
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if _SPECIAL.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        new = list(set(rest).difference(self.words))
-        if new:
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode words, some with a blank before them, and keep their ids."""
+        sign = self.mark.strip() or "\n"
+        plain, stopped = {}, []
+        for word in words:
+            if sign in word:
+                self.words[word] = self._encode(word).tobytes()
+            elif word[-1] in ",." and word[-2:-1].isalnum():  # always ids of their own
+                stopped.append(word)
+                if word[:-1] not in self.words:
+                    plain[word[:-1]] = None
+            else:
+                plain[word] = None
+        ids = self._encode(self.mark.join([*plain, ""]))
+        stops = np.flatnonzero(ids == self.mark_id)
+        data, start = ids.tobytes(), 0
+        for word, stop in zip(plain, stops.tolist(), strict=True):
+            self.words[word] = data[4 * start:4 * stop]
+            start = stop + 1
+        for word in stopped:
+            self.words[word] = self.words[word[:-1]] + self.stops[word[-1]]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text; a null has none."""
+        out: list[bytes] = []
+        for at in range(0, len(texts), TOGETHER):
+            some = texts[at:at + TOGETHER]
+            split = [None if not text or not _is_usual(text) else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for text in some]
+            held = [list(map(self.words.get, words)) if words else [] for words in split]
+            new = {words[k] for words, ids in zip(split, held) if None in ids for k, x in enumerate(ids) if x is None}
             if len(self.words) + len(new) > MAX_WORDS:
                 self.words = {}
-                new = list(set(rest))
-            self.words.update(zip(new, self._encode([" " + word for word in new])))
-        return b"".join([self._encode([first])[0], *map(self.words.__getitem__, rest)])
+                new = set().union(*filter(None, split))
+            self.words.update({"": b"", "\n": self.line_break})
+            self._learn(sorted(new - {"", "\n"}))
+            for text, words, ids in zip(some, split, held):
+                if words and None in ids:
+                    ids = [self.words[words[k]] if x is None else x for k, x in enumerate(ids)]
+                out.append(b"".join(ids) if words else self._encode(text).tobytes() if text else b"")
+        return out
 
 
 @lru_cache(maxsize=2)
