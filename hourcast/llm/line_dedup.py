@@ -11,6 +11,7 @@ since one edit always leaves half a line whole. The earliest line (by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from hourcast.llm.storage import written
 MIN_WORDS = 5
 #: From this many words on, lines that differ in one word are copies.
 MIN_NEAR = 10
+#: Bits (16 MB) that tell tasks which lines to look at again; with more lines than bits they only see more of them.
+FILTER_BITS = 1 << 27
 
 
 class _Sums:
@@ -43,17 +46,24 @@ def _named(value: np.ndarray, length: np.ndarray, kind: int) -> np.ndarray:
     return mix(value + (length * 4 + kind).astype(np.uint64)).view(np.int64)
 
 
+def _long_lines(offsets: np.ndarray, data: np.ndarray):
+    """Lines of ``MIN_WORDS`` words or more: word sums, first and last word, words, text, place, key and bounds in ``data``."""
+    breaks = np.flatnonzero(data == 10) + 1
+    bounds = np.sort(np.concatenate((offsets[:-1], breaks, offsets[-1:])))
+    words = hash_words(bounds, data)
+    first = np.searchsorted(breaks, offsets, "right") + np.arange(len(offsets))
+    first[-1] = len(words.first) - 1
+    kept = np.flatnonzero(np.diff(words.first) >= MIN_WORDS)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[kept]
+    start, stop, sums = words.first[kept], words.first[kept + 1], _Sums(words.hashes)
+    return sums, start, stop, stop - start, text, kept - first[text], _named(sums.run(start, stop), stop - start, 0), bounds[kept], bounds[kept + 1]
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every line of ``MIN_WORDS`` words or more, with its hash and those of its halves."""
     for batch in batches:
         for row, offsets, data in text_runs(batch.column("text")):
-            breaks = np.flatnonzero(data == 10) + 1
-            words = hash_words(np.sort(np.concatenate((offsets[:-1], breaks, offsets[-1:]))), data)
-            first = np.searchsorted(breaks, offsets, "right") + np.arange(len(offsets))
-            first[-1] = len(words.first) - 1
-            n = np.diff(words.first)
-            text, kept = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.flatnonzero(n >= MIN_WORDS)
-            start, stop, n, text, sums = words.first[kept], words.first[kept + 1], n[kept], text[kept], _Sums(words.hashes)
+            sums, start, stop, n, text, place, key, _, _ = _long_lines(offsets, data)
             half, even = n // 2, n % 2 == 0
             # the halves of a line, and those that a line of one word less would have
             halves = (
@@ -63,19 +73,34 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row + text)), batch.column("text_key").take(pa.array(row + text)),
-                 pa.array((kept - first[text]).astype(np.int32)), pa.array(n.astype(np.int32)),
-                 pa.array(_named(sums.run(start, stop), n, 0)), *map(pa.array, halves)],
+                 pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), *map(pa.array, halves)],
                 ["doc_id", "text_key", "line_no", "n_words", "line_key", "half_1", "half_2", "half_3"],
             )
 
 
-def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the bit of every ``line_key`` is set. Its size doesn't grow with the data."""
+    bit = F.pmod("line_key", F.lit(FILTER_BITS)) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for at, bits in rows.collect():
+        out[(at - 1) * len(bits):at * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _marked_lines(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``(line_key, line)`` of the lines whose bit is set, each once in a task."""
+    seen: set[int] = set()
     for batch in batches:
         keys, lines = [], []
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-            split = text.split("\n")
-            keys += [w["line_key"] for w in wanted]
-            lines += [split[w["line_no"]] for w in wanted]
+        for _, offsets, data in text_runs(batch.column("text")):
+            *_, key, start, stop = _long_lines(offsets, data)
+            bit = key % FILTER_BITS
+            for i in np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).tolist():
+                if (own := int(key[i])) not in seen:
+                    seen.add(own)
+                    keys.append(own)
+                    lines.append(data[start[i]:stop[i]].tobytes().decode().rstrip("\n"))
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.string())], ["line_key", "line"])
 
 
@@ -123,15 +148,9 @@ def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .withColumns({"least": F.min("line_key").over(of_half), "greatest": F.max("line_key").over(of_half)})
         .where("least <> greatest").select("line_key").distinct()
     )
-    wanted = long_lines.join(shared, "line_key").groupBy("first.doc_id", "first.text_key").agg(
-        F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "line_key")).alias("wanted")
-    )
-    one, other = docs.alias("one"), wanted.alias("other")
-    lines = written(
-        one.join(other, F.expr("one.doc_id <=> other.doc_id and one.text_key = other.text_key"))
-        .select("one.text", "other.wanted").mapInArrow(_wanted_lines, "line_key long, line string").dropDuplicates(["line_key"]),
-        "lines",
-    )
+    shared = written(shared, "shared_halves")
+    marked = docs.select("text").mapInArrow(partial(_marked_lines, bitmap=_bitmap(shared)), "line_key long, line string")
+    lines = written(marked.join(shared, "line_key", "left_semi").dropDuplicates(["line_key"]), "lines")
     forms = lines.mapInArrow(_forms, "form long, kind byte, line_key long").join(
         long_lines.select("line_key", "first", "n_words"), "line_key"
     ).where(f"kind <> 2 or n_words >= {MIN_NEAR}")
@@ -171,7 +190,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows repeated as a whole count as one document. A column of ``docs`` named
     ``n_removed`` is replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+    others = [c for c in docs.columns if c not in ("text", "n_removed")]
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = rows.select("doc_id", "text", "text_key")
     kind = texts.schema["doc_id"].dataType.simpleString()
     lines = written(texts.mapInArrow(
