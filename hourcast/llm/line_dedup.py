@@ -151,9 +151,14 @@ def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = written(shared, "shared_halves")
     marked = docs.select("text").mapInArrow(partial(_marked_lines, bitmap=_bitmap(shared)), "line_key long, line string")
     lines = written(marked.join(shared, "line_key", "left_semi").dropDuplicates(["line_key"]), "lines")
-    forms = lines.mapInArrow(_forms, "form long, kind byte, line_key long").join(
-        long_lines.select("line_key", "first", "n_words"), "line_key"
-    ).where(f"kind <> 2 or n_words >= {MIN_NEAR}")
+    of_form = Window.partitionBy("form")
+    forms = (
+        lines.mapInArrow(_forms, "form long, kind byte, line_key long")
+        .withColumns({"least": F.min("line_key").over(of_form), "greatest": F.max("line_key").over(of_form)})
+        .where("least <> greatest").drop("least", "greatest")
+        .join(long_lines.select("line_key", "first", "n_words"), "line_key")
+        .where(f"kind <> 2 or n_words >= {MIN_NEAR}")
+    )
     place = F.struct("first", "line_key")
     earliest = forms.groupBy("form").agg(*(F.min(F.when(F.col("kind") == k, place)).alias(f"kind_{k}") for k in range(3)), F.count("*").alias("n"))
     # a whole line meets lines that have a word more, and the other way round; a replaced word leaves the rest equal
