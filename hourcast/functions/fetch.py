@@ -13,9 +13,15 @@ FORECAST_TIMEZONE = "Europe/Paris"
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def is_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value. Repeated keys are allowed, text after the value isn't."""
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")
+    return F.coalesce(F.size(in_array) == 2, F.lit(False))
+
+
 def parsed_body(body: Column) -> Column:
-    """The body as a variant, or NULL when it is not JSON (truncated text included)."""
-    return F.try_parse_json(body)
+    """The body as a variant, or NULL when it is not JSON (truncated text included) or repeats a key."""
+    return F.when(is_json(body), F.try_parse_json(body))
 
 
 def decode_payload(body: Column) -> Column:
@@ -27,12 +33,12 @@ def decode_payload(body: Column) -> Column:
     return F.from_json(body, PAYLOAD_SCHEMA)
 
 
-def fetch_failure(status: Column, parsed: Column) -> Column:
+def fetch_failure(status: Column, decoded: Column) -> Column:
     """'network' (no status), 'http' (400 or more), 'decode' (no JSON body) or NULL."""
     return (
         F.when(status.isNull(), F.lit("network"))
         .when(status >= 400, F.lit("http"))
-        .when(parsed.isNull(), F.lit("decode"))
+        .when(~decoded, F.lit("decode"))
     )
 
 

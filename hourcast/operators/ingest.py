@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import epoch_seconds
 from hourcast.functions.fetch import (
     decode_payload,
     fetch_failure,
+    is_json,
     parsed_body,
     request_url,
     variant_array_length,
@@ -33,7 +35,7 @@ def classify_attempts(attempts: DataFrame) -> DataFrame:
     """Attempts with ``v`` (parsed body), ``ok`` and ``failure`` columns."""
     v = parsed_body(F.col("body"))
     with_v = attempts.withColumn("v", v)
-    failure = fetch_failure(F.col("http_status"), F.col("v"))
+    failure = fetch_failure(F.col("http_status"), is_json(F.col("body")))
     return with_v.withColumn("failure", failure).withColumn("ok", F.col("failure").isNull())
 
 
@@ -122,7 +124,7 @@ def document_id(attempt_id, requested_at):
 
     Distinct for distinct attempts, stable when a task is retried.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), requested_at)
+    seconds = epoch_seconds(requested_at).cast("long")
     return F.concat(
         F.lpad(F.lower(F.hex(seconds)), 8, "0"),
         F.lpad(F.lower(F.hex(attempt_id)), 16, "0"),

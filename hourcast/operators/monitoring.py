@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import epoch_seconds, zoneless
 from hourcast.schemas import HOURS_PER_DOCUMENT
 from hourcast.session import broadcast_if_small
 
@@ -34,24 +35,15 @@ LAST_COLLECTION = "forecast_last_collection_timestamp"
 
 VOLUME_METRICS = (RAW_TOTAL, PROCESSED_TOTAL, RAW_BY_CITY, PROCESSED_BY_CITY)
 
-def _epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-
-
-def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 to a zoneless time read as UTC, truncated."""
-    return F.timestamp_diff("MILLISECOND", _epoch(), ts)
+    return (epoch_seconds(ts) * 1000).cast("long")
 
 
 def window_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned window of ``seconds`` holding a zoneless time."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
-    width = seconds * 1_000_000
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(width)), _epoch())
+    return ts - F.make_dt_interval(secs=F.pmod(epoch_seconds(ts), F.lit(seconds)).cast("decimal(18,6)"))
 
 
 def latest_sample_time(samples: DataFrame) -> dt.datetime | None:
@@ -70,7 +62,7 @@ def latest_value(samples: DataFrame, end: dt.datetime | None = None, span: dt.ti
     if end is None:
         return samples.limit(0).select(*SERIES, "sample_time", "value")
     in_range = samples.filter(
-        F.col("sample_time").between(_ntz(end - span), _ntz(end)) & F.col("value").isNotNull()
+        F.col("sample_time").between(zoneless(end - span), zoneless(end)) & F.col("value").isNotNull()
     )
     last = in_range.groupBy(*SERIES).agg(_latest().alias("l"))
     return last.select(*SERIES, F.col("l.t").alias("sample_time"), F.col("l.v").alias("value"))
@@ -92,8 +84,8 @@ def volume_over_time(
     if end is None:
         return samples.limit(0).select(F.col("sample_time").alias("window_start"), *SERIES, "value")
     rows = samples.filter(
-        (F.col("sample_time") > _ntz(end - span))
-        & (F.col("sample_time") <= _ntz(end))
+        (F.col("sample_time") > zoneless(end - span))
+        & (F.col("sample_time") <= zoneless(end))
         & F.col("metric").isin(*metrics)
         & F.col("value").isNotNull()
     )
@@ -286,7 +278,7 @@ def metric_snapshot(
     raw: DataFrame, staging: DataFrame, fact: DataFrame, dim: DataFrame, sample_time: dt.datetime
 ) -> DataFrame:
     """One monitoring snapshot: the six volume gauges as labelled samples."""
-    t = _ntz(sample_time)
+    t = zoneless(sample_time)
 
     def gauge(df: DataFrame, metric: str, label: Column | None = None) -> DataFrame:
         lab = F.lit(None).cast("string") if label is None else label
@@ -324,7 +316,7 @@ def rollup(samples: DataFrame, step_seconds: int = 60, since: dt.datetime | None
     rows = samples
     if since is not None:
         start = (since - dt.datetime(1970, 1, 1)).total_seconds() // step_seconds * step_seconds
-        rows = rows.filter(F.col("sample_time") >= _ntz(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)))
+        rows = rows.filter(F.col("sample_time") >= zoneless(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start)))
     return rows.groupBy(window_start(F.col("sample_time"), step_seconds).alias("window_start"), *SERIES).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count("value").alias("values"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import seconds_between
 from hourcast.schemas import HOURS_PER_DOCUMENT, LOADED_MEASURES
 from hourcast.session import broadcast_if_small
 
@@ -249,7 +250,7 @@ def load_latency_by_day(fact: DataFrame, late_after_s: float = 3600.0) -> DataFr
     ``created_at`` count in ``rows`` only. ``late_rows`` are those loaded more
     than ``late_after_s`` seconds after their fetch.
     """
-    lag = F.timestamp_diff("MICROSECOND", F.col("ingestion_time"), F.col("created_at")) / 1e6
+    lag = seconds_between(F.col("ingestion_time"), F.col("created_at")).cast("double")
     return (
         fact.select(F.to_date("ingestion_time").alias("day"), lag.alias("lag"))
         .groupBy("day")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from hourcast.functions.measures import conform_decimal, overflowed
 from hourcast.functions.text import normalize_city, repair_mojibake
+from hourcast.functions.time import zoneless
 from hourcast.schemas import (
     CITY_NAME_MAX,
     DECIMAL_MEASURES,
@@ -147,7 +148,7 @@ def apply_defaults(rows: DataFrame, sequence: int, now: dt.datetime) -> DataFram
     return rows.select(
         *rows.columns,
         surrogate_id(sequence).alias("id"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        zoneless(now).alias("created_at"),
         F.lit(False).alias("processed"),
     )
 
@@ -237,7 +238,7 @@ def fact_keys_near(fact: DataFrame, span: BatchSpan) -> DataFrame:
     keys = fact.select(*FACT_KEY)
     if span.lo is None:
         return keys.limit(0)
-    in_range = F.col("ingestion_time").between(F.lit(span.lo).cast("timestamp_ntz"), F.lit(span.hi).cast("timestamp_ntz"))
+    in_range = F.col("ingestion_time").between(zoneless(span.lo), zoneless(span.hi))
     if "ingestion_date" in fact.columns:
         if span.days:
             in_range = in_range & F.col("ingestion_date").isin(*span.days)

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import zoneless
 from hourcast.operators import ingest, monitoring
 from hourcast.operators import warehouse as ops
 from hourcast.plans.load import clock
@@ -47,7 +48,7 @@ def run_ingest(attempts: DataFrame, store: str, fail_on_empty_run: bool = False)
     src.append_raw(ingest.wrap_documents(attempts).drop("attempt_id"), store)
     outcomes = ingest.run_outcomes(attempts)
     if fail_on_empty_run:
-        failed = [r[0] for r in outcomes.filter(F.col("failed")).select("dag_run_id").limit(20).collect()]
+        failed = [r[0] for r in outcomes.filter(F.col("failed")).select("dag_run_id").collect()]
         if failed:
             raise IngestFailed(f"runs without any successful fetch: {failed}")
     return outcomes
@@ -72,7 +73,7 @@ def collect_metric_snapshot(spark: SparkSession, tables_dir: str, sample_time: d
     )
     snapshot.coalesce(1).write.mode("append").parquet(samples)
     stored = spark.read.schema(METRIC_SAMPLES_SCHEMA).parquet(samples)
-    return stored.filter(F.col("sample_time") == F.lit(t).cast("timestamp_ntz"))
+    return stored.filter(F.col("sample_time") == zoneless(t))
 
 
 def seed_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,9 +135,9 @@ def incremental_metrics_rollup(spark: SparkSession, wh: wt.Warehouse, samples_pa
     now = now or clock()
     _known, mark = wt.current_mark(spark, wh, job_name)
     samples = spark.read.schema(METRIC_SAMPLES_SCHEMA).parquet(samples_path)
-    rolled = monitoring.rollup(samples, step_seconds, mark).withColumn("rolled_at", F.lit(now).cast("timestamp_ntz"))
+    rolled = monitoring.rollup(samples, step_seconds, mark).withColumn("rolled_at", zoneless(now))
     rolled.write.mode("append").parquet(rollup_path(wh))
-    latest = samples if mark is None else samples.filter(F.col("sample_time") >= F.lit(mark).cast("timestamp_ntz"))
+    latest = samples if mark is None else samples.filter(F.col("sample_time") >= zoneless(mark))
     new_mark = latest.agg(F.max("sample_time")).first()[0] or mark
     wt.append_mark(spark, wh, job_name, new_mark, now)
     return spark.createDataFrame([(job_name, mark, new_mark)],

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import zoneless
 from hourcast.operators import warehouse as ops
 from hourcast.operators.flatten import transform_documents
 from hourcast.schemas import FACT_KEY, LOADED_MEASURES
@@ -47,7 +48,7 @@ def _fact_rows(new_rows: DataFrame, sequence: int, now: dt.datetime) -> DataFram
         *FACT_KEY,
         *LOADED_MEASURES,
         "source_doc_id",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        zoneless(now).alias("created_at"),
     )
 
 
@@ -197,7 +198,7 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
     _known, previous = wt.current_mark(spark, wh, job_name)
     docs = read_raw(spark, raw_path)
     if previous is not None:
-        docs = docs.filter(F.col("ingestion_timestamp") >= F.lit(previous).cast("timestamp_ntz"))
+        docs = docs.filter(F.col("ingestion_timestamp") >= zoneless(previous))
     # Selected documents, their span and the next mark: a scan of one pushed-down column.
     selected = docs.agg(F.count(F.lit(1)).alias("n"), *ops.span_aggregates("ingestion_timestamp")).first()
     n, latest = int(selected["n"]), selected["span_hi"]

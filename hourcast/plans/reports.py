@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions.time import zoneless
 from hourcast.operators import analytics, monitoring as mon
 from hourcast.operators.flatten import flatten_lenient
 from hourcast.session import new_workspace
@@ -55,7 +56,7 @@ def dashboard_panels(samples: DataFrame, runs: DataFrame, end: dt.datetime | Non
     banded = mon.banded_panels(samples)
     if end is not None:
         banded = banded.filter(F.col("sample_time").between(
-            F.lit(end - span).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+            zoneless(end - span), zoneless(end)))
     last_banded = banded.groupBy("panel", "label").agg(F.max(F.struct("sample_time", "value", "band")).alias("l"))
     band_panels = last_banded.select(
         "panel",

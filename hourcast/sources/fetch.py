@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -53,9 +54,12 @@ def http_transport(url: str, timeout: float = REQUEST_TIMEOUT_S) -> tuple:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace"), None
     except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+        try:
+            body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+        except (http.client.HTTPException, OSError):  # cut off in transit
+            body = None
         return err.code, body, f"{err.code} {err.reason}"
-    except (urllib.error.URLError, TimeoutError, OSError) as err:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as err:
         return None, None, str(err)
 
 

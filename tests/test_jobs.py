@@ -123,15 +123,14 @@ def test_ingest_keeps_successes_only(spark):
 def test_fetch_survives_failed_places(spark):
     def transport(url):
         # Made-up responses: one place times out, one answers 502, the rest succeed.
-        if "latitude=43.6047" in url:
+        if "latitude=10.25&" in url:
             return None, None, "timed out"
-        if "latitude=42.6886" in url:
+        if "latitude=20.5&" in url:
             return 502, "<html>bad gateway</html>", "502 Server Error"
         return 200, '{"latitude": 1.0, "hourly": {"time": ["2026-03-01T00:00"]}}', None
 
     places = spark.createDataFrame(
-        [("Toulouse", 43.6047, 1.4442), ("Perpignan", 42.6886, 2.8948), ("Albi", 43.9298, 2.148),
-         ("Montpellier", 43.6108, 3.8767), ("Carcassonne", 43.2132, 2.3508), ("Nîmes", 43.8367, 4.3601)],
+        [(f"Place {i}", 10.25 * i, 1.5 * i) for i in range(1, 7)],  # made up for the test
         "city string, latitude double, longitude double",
     )
     attempts = fetch.fetch_forecasts(places, transport, partitions=3).withColumns(
