@@ -29,10 +29,8 @@ from hourcast.schemas import (
 )
 from hourcast.session import broadcast_if_small
 
-# Bits of a generated surrogate id: load sequence | partition | row in partition.
-_ROW_BITS = 26
-_PARTITION_BITS = 16
-_SEQUENCE_SHIFT = _ROW_BITS + _PARTITION_BITS
+# Rows of a partition that get consecutive ids.
+_RUN_BITS = 10
 # Layout of monotonically_increasing_id: partition index above 33 record bits.
 _MONOTONIC_SHIFT = 33
 
@@ -115,39 +113,39 @@ def check_constraints(rows: DataFrame, dim: DataFrame) -> DataFrame:
     ).select("r.rule", "r.violations")
 
 
-def surrogate_id(sequence: int) -> Column:
-    """A unique bigint id for every row written by load number ``sequence``.
+def numbered_from(first_id: int, partition: Column, row: Column) -> Column:
+    """A distinct id from ``first_id`` up for every (partition, row within it), however many of either.
 
-    Bits: load sequence above 16 bits of partition index above 26 bits of
-    row index within the partition. Ids are unique within and across loads
-    without a global sort or a single-task counter; a partition or row
-    count beyond its bits fails the job instead of repeating an id.
+    Each run of 1,024 rows gets consecutive ids; the runs are numbered by a
+    pairing function, which gives every pair of natural numbers a number of its
+    own: pairs whose greater part is m get those from m² up to (m + 1)² - 1.
     """
-    partition = F.spark_partition_id().cast("long")
-    row = F.monotonically_increasing_id() - F.shiftleft(partition, _MONOTONIC_SHIFT)
-    fits = (partition < (1 << _PARTITION_BITS)) & (row < (1 << _ROW_BITS))
-    packed = (
-        F.shiftleft(F.lit(sequence).cast("long"), _SEQUENCE_SHIFT)
-        + F.shiftleft(partition, _ROW_BITS)
-        + row
-    )
-    return F.when(fits, packed).otherwise(F.raise_error(F.lit("surrogate id space exhausted")).cast("long"))
+    run = F.shiftright(row, _RUN_BITS)
+    greater = F.greatest(partition, run)
+    pair = greater * greater + greater + partition - run
+    return F.lit(first_id).cast("long") + pair * F.lit(1 << _RUN_BITS) + row.bitwiseAND(F.lit((1 << _RUN_BITS) - 1))
+
 
+def with_surrogate_ids(rows: DataFrame, first_id: int) -> DataFrame:
+    """Rows with a unique bigint ``id``, ``first_id`` or above.
 
-def next_sequence(existing_ids: DataFrame) -> int:
-    """Load sequence above every id already in a table (one-column max)."""
-    top = existing_ids.agg(F.max("id")).first()[0]
-    return 1 if top is None else (int(top) >> _SEQUENCE_SHIFT) + 1
+    It takes neither a global sort nor a single-task counter. A load starts
+    above the greatest id of those before it, so ids are unique across loads.
+    """
+    # A column of its own: a counter used twice in one expression would count twice.
+    counted = rows.withColumn("_place", F.monotonically_increasing_id())
+    partition = F.shiftright("_place", _MONOTONIC_SHIFT)
+    row = F.col("_place").bitwiseAND(F.lit((1 << _MONOTONIC_SHIFT) - 1))
+    return counted.withColumn("id", numbered_from(first_id, partition, row)).drop("_place")
 
 
-def apply_defaults(rows: DataFrame, sequence: int, now: dt.datetime) -> DataFrame:
+def apply_defaults(rows: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:
     """Generated staging columns: surrogate ``id``, ``created_at`` and ``processed``.
 
     ``created_at`` is one clock reading of the run, the same on every row.
     """
-    return rows.select(
-        *rows.columns,
-        surrogate_id(sequence).alias("id"),
+    return with_surrogate_ids(rows, first_id).select(
+        "*",
         zoneless(now).alias("created_at"),
         F.lit(False).alias("processed"),
     )

@@ -2,9 +2,9 @@
 the fact table, and load incrementally from a high-water mark.
 
 Every load is insert-if-absent on the fact key and never updates a stored
-row, so a replayed or retried load adds nothing. Writes are ordered so that
-a crash at any point leaves a state the next run completes: data files
-first, then the ledger entry that records them.
+row, so a replayed or retried load adds nothing. Data files are written
+first, then the ledger entry that commits them: a crash in between leaves the
+tables as they were, and the next run does the whole load again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from hourcast.session import broadcast_if_small
 TRANSFORM_JOB = "forecast_transform"
 
 
-def _run_id(prefix: str, now: dt.datetime) -> str:
+def new_run_id(prefix: str, now: dt.datetime) -> str:
     return f"{prefix}-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
@@ -42,33 +42,15 @@ def staged_rows(docs: DataFrame) -> DataFrame:
     return conformed.withColumn("reason", ops.reject_reason(conformed))
 
 
-def _fact_rows(new_rows: DataFrame, sequence: int, now: dt.datetime) -> DataFrame:
-    return new_rows.select(
-        ops.surrogate_id(sequence).alias("id"),
-        *FACT_KEY,
-        *LOADED_MEASURES,
-        "source_doc_id",
-        zoneless(now).alias("created_at"),
-    )
-
-
-def fact_sequence(spark: SparkSession, wh: Warehouse) -> int:
-    """Next id sequence of fact appends, from the small ledger when it has one."""
-    top = wt.read_promotions(spark, wh).agg(F.max("sequence")).first()[0]
-    if top is not None:
-        return int(top) + 1
-    return ops.next_sequence(wt.read_fact(spark, wh).select("id"))
-
+def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, promotion_id: str,
+                    now: dt.datetime, span: ops.BatchSpan | None = None) -> tuple[int, int | None]:
+    """Append the resolved rows whose fact key is new, one per key; returns their count and greatest id.
 
-def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, sequence: int,
-                    now: dt.datetime, span: ops.BatchSpan | None = None) -> int:
-    """Append the resolved rows whose fact key is new, one per key; returns their count.
-
-    The count is observed in the write's own stage (see ``append_fact``).
+    They stay invisible until ``record_promotion`` commits ``promotion_id``.
     """
-    fact = wt.read_fact(spark, wh)
-    new_rows = ops.insert_if_absent(resolved, fact, span)
-    return wt.append_fact(_fact_rows(new_rows, sequence, now), wh)
+    new_rows = ops.insert_if_absent(resolved, wt.read_fact(spark, wh), span)
+    rows = new_rows.select(*FACT_KEY, *LOADED_MEASURES, "source_doc_id", zoneless(now).alias("created_at"))
+    return wt.append_fact(rows, wh, promotion_id, wt.next_id(wt.read_promotions(spark, wh)))
 
 
 @dataclass(frozen=True)
@@ -85,13 +67,11 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
 
     The promotion covers the load batches recorded as staged and not yet
     promoted when it starts; batches appended meanwhile stay pending for
-    the next one. The
-    fact append commits before the ledger entry that marks the batches
-    processed, so a crash between them is repaired by the next promotion,
-    which finds the keys present and inserts nothing twice.
+    the next one. One ledger entry makes the new fact rows visible and marks
+    the batches processed, so the promotion applies whole or not at all.
     """
     now = now or clock()
-    promotion_id = _run_id("promotion", now)
+    promotion_id = new_run_id("promotion", now)
     batches = tuple(wt.pending_batches(spark, wh))
     if not batches:
         return Promotion(promotion_id, (), 0, 0, 0)
@@ -107,37 +87,31 @@ def promote_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None
         *ops.span_aggregates("ingestion_time", matched),
     ).first()
     resolved = tagged.filter(matched)
-    sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now, ops.span_from(stats))
-    wt.record_promotion(spark, wh, promotion_id, list(batches), now, sequence, inserted)
+    inserted, last_id = insert_new_rows(spark, wh, resolved, promotion_id, now, ops.span_from(stats))
+    wt.record_promotion(spark, wh, promotion_id, list(batches), now, last_id, inserted)
     return Promotion(promotion_id, batches, int(stats["pending"]), int(stats["unmatched"]), inserted)
 
 
-def _staging_sequence(spark: SparkSession, wh: Warehouse) -> int:
-    top = wt.read_load_runs(spark, wh).agg(F.max("sequence")).first()[0]
-    if top is not None:
-        return int(top) + 1
-    return ops.next_sequence(wt.read_staging(spark, wh).select("id"))
-
-
 def stage_documents(spark: SparkSession, wh: Warehouse, docs: DataFrame, now: dt.datetime) -> tuple[str, int, int]:
     """Append the documents' rows to staging as one load batch, in one pass.
 
     Rows with a NULL or over-long city or an overflowing value are stored
-    beside the batch as rejected, with their reason, in the same write.
+    beside the batch as rejected, with their reason, in the same write, which
+    rebalances them first into a few well-sized files.
     Returns (load batch, rows staged, rows rejected).
     """
-    load_batch = _run_id("load", now)
-    sequence = _staging_sequence(spark, wh)
+    load_batch = new_run_id("load", now)
     counts = Observation("staged")
-    rows = staged_rows(docs).observe(
+    rows = staged_rows(docs).drop("overflow").hint("rebalance")
+    numbered = ops.apply_defaults(rows, wt.next_id(wt.read_load_runs(spark, wh)), now).observe(
         counts,
         F.count_if(F.col("reason").isNull()).alias("staged"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        F.max("id").alias("last_id"),
     )
-    wt.append_staging(ops.apply_defaults(rows.drop("overflow"), sequence, now), wh, load_batch)
+    wt.append_staging(numbered, wh, load_batch)
     staged, rejected = int(counts.get["staged"]), int(counts.get["rejected"])
-    wt.record_load_run(spark, wh, load_batch, sequence, now, staged, rejected)
+    wt.record_load_run(spark, wh, load_batch, counts.get["last_id"], now, staged, rejected)
     return load_batch, staged, rejected
 
 
@@ -204,10 +178,10 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
     n, latest = int(selected["n"]), selected["span_hi"]
     rows = staged_rows(docs).filter(F.col("reason").isNull()).drop("reason", "overflow")
     resolved = ops.resolve_city(rows, wt.read_dimension(spark, wh.dim))
-    sequence = fact_sequence(spark, wh)
-    inserted = insert_new_rows(spark, wh, resolved, sequence, now, ops.span_from(selected))
+    promotion_id = new_run_id("incremental", now)
+    inserted, last_id = insert_new_rows(spark, wh, resolved, promotion_id, now, ops.span_from(selected))
     new_mark = latest if latest is not None else previous
-    wt.record_promotion(spark, wh, _run_id("incremental", now), [], now, sequence, inserted)
+    wt.record_promotion(spark, wh, promotion_id, [], now, last_id, inserted)
     wt.append_mark(spark, wh, job_name, new_mark, now)
     return spark.createDataFrame(
         [(job_name, previous, new_mark, n, inserted)],

@@ -856,7 +856,7 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed rows without overflow, with their generated staging columns."""
     conformed = warehouse.conform_types(flatten.transform_documents(_raw(spark, tables_dir)))
     rows = conformed.filter(~F.col("overflow")).drop("overflow")
-    return warehouse.apply_defaults(rows, sequence=1, now=_run_clock())
+    return warehouse.apply_defaults(rows, first_id=1, now=_run_clock())
 
 
 def _run_clock() -> dt.datetime:

@@ -62,7 +62,16 @@ def test_request_url(spark):
 
 def test_surrogate_ids_are_distinct_across_partitions_and_repeats(spark):
     rows = spark.range(0, 50_000, numPartitions=7).select(F.lit("x").alias("city_name"))
-    ids = warehouse.apply_defaults(rows, sequence=3, now=dt.datetime(2026, 1, 1)).select("id", "processed")
+    ids = warehouse.apply_defaults(rows, first_id=300, now=dt.datetime(2026, 1, 1)).select("id", "processed")
     stats = ids.agg(F.count("id"), F.count_distinct("id"), F.min("id"), F.bool_or("processed")).first()
     assert stats[0] == stats[1] == 50_000
-    assert stats[2] >= 3 << 42 and stats[3] is False
+    assert stats[2] == 300 and stats[3] is False
+
+
+def test_surrogate_ids_have_no_bound_on_partitions_or_rows(spark):
+    # Partitions and rows around every place where the numbering changes, and far past any cluster's size.
+    partitions = [0, 1, 2, 3, 1000, 65_535, 65_536, 1_000_000]
+    rows = [0, 1, 1023, 1024, 2047, 2048, 3072, 1_024_000, 67_108_864, 1_024_000_000]
+    pairs = spark.createDataFrame([(p, r) for p in partitions for r in rows], "p long, r long")
+    ids = [x[0] for x in pairs.select(warehouse.numbered_from(7, F.col("p"), F.col("r"))).collect()]
+    assert len(set(ids)) == len(ids) and min(ids) == 7

@@ -44,7 +44,7 @@ def test_fact_partitions_are_pruned_to_the_batch_days(spark):
     from hourcast.sources import warehouse_tables as wt
 
     wh = wt.Warehouse(new_workspace(spark, "pruning"))
-    wt.append_fact(read_table(spark, data_dir("sf0.001"), "fact_hourly"), wh)
+    wt.import_fact(spark, read_table(spark, data_dir("sf0.001"), "fact_hourly"), wh, dt.datetime(2026, 5, 1))
     fact = wt.read_fact(spark, wh)
     span = ops.BatchSpan(dt.datetime(2026, 3, 2), dt.datetime(2026, 4, 20), (dt.date(2026, 3, 2), dt.date(2026, 4, 20)))
     plan = _plan(ops.fact_keys_near(fact, span))
@@ -84,8 +84,8 @@ def test_fact_files_are_sorted_by_city_and_hour(spark):
     from hourcast.sources import warehouse_tables as wt
 
     wh = wt.Warehouse(new_workspace(spark, "sorted-fact"))
-    wt.append_fact(read_table(spark, data_dir("sf0.01"), "fact_hourly"), wh)
-    files = [r[0] for r in wt.read_fact(spark, wh).select(F.input_file_name()).distinct().collect()]
+    wt.import_fact(spark, read_table(spark, data_dir("sf0.01"), "fact_hourly"), wh, dt.datetime(2026, 5, 1))
+    files = [r[0] for r in spark.read.parquet(wh.fact).select(F.input_file_name()).distinct().collect()]
     for f in files:
         t = pq.read_table(f.replace("file://", ""), columns=["city_id", "observation_time"]).to_pandas()
         keys = list(zip(t.city_id, t.observation_time))
