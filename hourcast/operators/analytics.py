@@ -19,6 +19,10 @@ BOX_MEASURES = ("temperature", "humidity", "wind_speed")
 HISTOGRAM_BINS = 30
 
 
+# Repeats of one outlier value that are unfolded from one array.
+_REPEATS_AT_ONCE = 10_000
+
+
 def _present(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
@@ -55,9 +59,12 @@ def summary_stats(flat: DataFrame, measure: str = "precipitation") -> DataFrame:
 
 
 def median_value(flat: DataFrame, measure: str = "precipitation") -> DataFrame:
-    """Exact, interpolated median of one measure (NULL when there are none)."""
-    v = measure_values(flat, measure).select("value")
-    return v.agg(F.percentile("value", 0.5).alias("median"))
+    """Exact, interpolated median of one measure (NULL when there are none).
+
+    Equal values are counted first, so the last task merges distinct values only.
+    """
+    counts = measure_values(flat, measure).groupBy("value").agg(F.count(F.lit(1)).alias("count"))
+    return counts.agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
 
 
 def histogram(flat: DataFrame, measure: str = "precipitation", bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -174,12 +181,19 @@ def box_stats(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> Data
 
 
 def box_outliers(flat: DataFrame, measures: tuple[str, ...] = BOX_MEASURES) -> DataFrame:
-    """Values beyond the whiskers, one row per value (repeats repeat)."""
+    """Values beyond the whiskers, one row per value (repeats repeat).
+
+    A value's repeats are made in chunks, so no array grows with its count.
+    """
     counts = value_counts(flat, measures)
     stats = _box_from_counts(counts).select("city", "measure", "whisker_lo", "whisker_hi")
     x = F.col("value")
     beyond = counts.join(stats, ["city", "measure"]).filter((x < F.col("whisker_lo")) | (x > F.col("whisker_hi")))
-    return beyond.select("city", "measure", F.explode(F.array_repeat("value", F.col("count").cast("int"))).alias("value"))
+    chunk = F.lit(_REPEATS_AT_ONCE)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("count") - 1, chunk.cast("long"))
+    chunks = beyond.select("city", "measure", "value", "count", F.explode(starts).alias("start"))
+    size = F.least(F.col("count") - F.col("start"), chunk).cast("int")
+    return chunks.select("city", "measure", F.explode(F.array_repeat("value", size)).alias("value"))
 
 
 def approx_box_stats(

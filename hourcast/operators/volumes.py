@@ -127,31 +127,19 @@ def fact_with_city(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_hours(fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Rows and an estimate of distinct forecast hours per city.
+def approx_distinct_hours(fact: DataFrame) -> DataFrame:
+    """Rows and distinct forecast hours per city.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) per city avoids shuffling
-    the distinct (city, hour) pairs. Where the estimate is small (below
-    ``exact_below``) the sketch's absolute error still matters, so those
-    cities are recounted exactly; their pairs are few by definition.
+    The count is exact: a city's hours are few next to its rows, so they are
+    combined map-side and one scan is enough at any size.
     """
-    rows = fact.filter(F.col("city_id").isNotNull())
-    est = rows.groupBy("city_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("observation_time", rsd).alias("estimate"),
-    )
-    small_ids = est.filter(F.col("estimate") < exact_below).select("city_id")
-    exact = (
-        rows.join(small_ids, "city_id", "left_semi")
-        .select("city_id", "observation_time")
-        .distinct()
-        .groupBy("city_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
+    per_hour = (
+        fact.filter(F.col("city_id").isNotNull())
+        .groupBy("city_id", "observation_time")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return est.join(exact, "city_id", "left").select(
-        "city_id",
-        "rows",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_hours"),
+    return per_hour.groupBy("city_id").agg(
+        F.sum("n").alias("rows"), F.count("observation_time").alias("approx_hours")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hourcast.operators import analytics
 
@@ -93,3 +94,11 @@ def test_rank_breaks_ties_by_city_with_null_last(spark):
     docs = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",)], "city string")
     got = [(r.city, r.n, r.rank) for r in analytics.rank_cities(docs).orderBy("rank").collect()]
     assert got == [("c", 2, 1), ("a", 1, 2), ("b", 1, 3), (None, 1, 4)]
+
+
+def test_an_outlier_repeated_many_times_keeps_every_repeat(spark):
+    # Made-up rows: many equal outliers above a larger block of equal values.
+    low = spark.range(100_000).select(F.lit("a").alias("city"), F.lit(1.0).alias("temperature"))
+    high = spark.range(24_001).select(F.lit("a").alias("city"), F.lit(50.0).alias("temperature"))
+    found = analytics.box_outliers(low.union(high), ("temperature",))
+    assert found.groupBy("value").count().collect() == [(50.0, 24_001)]
