@@ -6,6 +6,7 @@ name a folder every executor can reach.
 
 Jobs:
 
+* ``ingest``       fetch every listed place and store its forecast as a raw document
 * ``load``         transform every raw document into staging and promote it
 * ``incremental``  load documents at or after the job's high-water mark
 * ``promote``      promote pending staged rows into the fact table
@@ -23,6 +24,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m hourcast", description=__doc__.split("\n\n")[0])
     jobs = parser.add_subparsers(dest="job", required=True)
 
+    ingest = jobs.add_parser("ingest", help="fetch every listed place and store the raw documents")
+    ingest.add_argument("--places", required=True, help="JSON array of city, latitude and longitude")
+    ingest.add_argument("--attempts", required=True, help="folder that keeps all request attempts")
+    ingest.add_argument("--raw", required=True, help="store of raw documents")
+
     load = jobs.add_parser("load", help="transform raw documents into staging and promote them")
     load.add_argument("--warehouse", required=True)
     load.add_argument("--raw", required=True, help="raw documents (Parquet file or folder)")
@@ -50,12 +56,16 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from pyspark.sql import SparkSession
 
-    from hourcast.plans import load, reports
+    from hourcast.plans import jobs, load, reports
+    from hourcast.sources.tables import read_locations
     from hourcast.sources.warehouse_tables import Warehouse
     from hourcast.streaming import flows
 
     spark = SparkSession.builder.appName(f"hourcast-{args.job}").getOrCreate()
-    if args.job == "load":
+    if args.job == "ingest":
+        places, _incomplete = read_locations(spark, args.places)
+        jobs.fetch_and_store(spark, places, args.attempts, args.raw).show(truncate=False)
+    elif args.job == "load":
         load.transform_and_load(spark, Warehouse(args.warehouse), args.raw).show(truncate=False)
     elif args.job == "incremental":
         load.incremental_load(spark, Warehouse(args.warehouse), args.raw, args.job_name).show(truncate=False)

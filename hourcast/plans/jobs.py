@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from hourcast.functions.time import zoneless
 from hourcast.operators import ingest, monitoring
 from hourcast.operators import warehouse as ops
-from hourcast.plans.load import clock
-from hourcast.schemas import METRIC_SAMPLES_SCHEMA
+from hourcast.plans.load import clock, new_run_id
+from hourcast.schemas import FETCH_LOG_SCHEMA, METRIC_SAMPLES_SCHEMA
 from hourcast.session import new_workspace
+from hourcast.sources import fetch
 from hourcast.sources import tables as src
 from hourcast.sources import warehouse_tables as wt
 from hourcast.sources.tables import read_table, table_path
@@ -54,6 +55,27 @@ def run_ingest(attempts: DataFrame, store: str, fail_on_empty_run: bool = False)
     return outcomes
 
 
+def fetch_and_store(spark: SparkSession, places: DataFrame, attempts_path: str, store: str,
+                    transport: fetch.Transport = fetch.http_transport, now: dt.datetime | None = None) -> DataFrame:
+    """Fetch every listed place once, keep all attempts, store the successes and report the run.
+
+    The attempts are written to a folder of their own below ``attempts_path``
+    and everything else is derived from them, so no request is made twice. A
+    run without any success raises :class:`IngestFailed`; without places there
+    is nothing to report.
+    """
+    now = now or clock()
+    run_id = new_run_id("fetch", now)
+    attempts = fetch.fetch_forecasts(places, transport).withColumns({
+        "attempt_id": F.monotonically_increasing_id(),
+        "dag_run_id": F.lit(run_id),
+        "execution_date": F.lit(f"{now:%Y-%m-%d}"),
+    })
+    run_folder = f"{attempts_path}/run={run_id}"
+    attempts.select(*FETCH_LOG_SCHEMA.fieldNames()).write.parquet(run_folder)
+    return run_ingest(spark.read.schema(FETCH_LOG_SCHEMA).parquet(run_folder), store, fail_on_empty_run=True)
+
+
 def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the recorded fetch attempts as the ingest job, reporting every run."""
     store = new_workspace(spark, "ingest") + "/raw"

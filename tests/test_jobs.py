@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import ingest, monitoring, volumes
@@ -253,3 +254,20 @@ def test_raw_documents_from_json_lines(spark, tmp_path):
     frame(spark, [make_doc(_id="a"), make_doc(_id="b", hourly_block=None)]).write.json(folder)
     got = {r._id: (r.n_times, r.n_arrays) for r in src.describe_raw(src.read_raw(spark, folder, fmt="json")).collect()}
     assert got == {"a": (3, 9), "b": (None, None)}
+
+
+def test_live_ingest_keeps_attempts_and_fails_without_any_success(spark):
+    def transport(url):
+        # Made-up responses: one place times out, the other succeeds.
+        if "latitude=10.25&" in url:
+            return None, None, "timed out"
+        return 200, '{"latitude": 1.0, "hourly": {"time": ["2026-03-01T00:00"]}}', None
+
+    ws = new_workspace(spark, "live-ingest")
+    places = spark.createDataFrame([("Here", 10.25, 1.5), ("There", 20.5, 3.0)], "city string, latitude double, longitude double")
+    run = jobs.fetch_and_store(spark, places, f"{ws}/attempts", f"{ws}/raw", transport).first()
+    assert (run.success_count, run.error_count, run.failed) == (1, 1, False)
+    with pytest.raises(jobs.IngestFailed, match="fetch-"):
+        jobs.fetch_and_store(spark, places.where("city = 'Here'"), f"{ws}/attempts", f"{ws}/raw", transport)
+    assert spark.read.parquet(f"{ws}/attempts").count() == 3
+    assert [r.city for r in src.read_raw_store(spark, f"{ws}/raw").collect()] == ["There"]
