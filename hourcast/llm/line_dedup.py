@@ -46,24 +46,25 @@ def _named(value: np.ndarray, length: np.ndarray, kind: int) -> np.ndarray:
     return mix(value + (length * 4 + kind).astype(np.uint64)).view(np.int64)
 
 
-def _long_lines(offsets: np.ndarray, data: np.ndarray):
-    """Lines of ``MIN_WORDS`` words or more: word sums, first and last word, words, text, place, key and bounds in ``data``."""
+def _lines_from(least: int, offsets: np.ndarray, data: np.ndarray):
+    """Lines of ``least`` words or more: word sums, first and last word, words, text, place, key and bounds in ``data``."""
     breaks = np.flatnonzero(data == 10) + 1
     bounds = np.sort(np.concatenate((offsets[:-1], breaks, offsets[-1:])))
     words = hash_words(bounds, data)
     first = np.searchsorted(breaks, offsets, "right") + np.arange(len(offsets))
     first[-1] = len(words.first) - 1
-    kept = np.flatnonzero(np.diff(words.first) >= MIN_WORDS)
+    kept = np.flatnonzero(np.diff(words.first) >= least)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[kept]
     start, stop, sums = words.first[kept], words.first[kept + 1], _Sums(words.hashes)
     return sums, start, stop, stop - start, text, kept - first[text], _named(sums.run(start, stop), stop - start, 0), bounds[kept], bounds[kept + 1]
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every line of ``MIN_WORDS`` words or more, with its hash and those of its halves."""
+    """A row for every line with a word, with its hash, those of its halves, and how many lines of its text are long."""
     for batch in batches:
         for row, offsets, data in text_runs(batch.column("text")):
-            sums, start, stop, n, text, place, key, _, _ = _long_lines(offsets, data)
+            sums, start, stop, n, text, place, key, _, _ = _lines_from(1, offsets, data)
+            n_long = np.bincount(text[n >= MIN_WORDS], minlength=len(offsets))[text]
             half, even = n // 2, n % 2 == 0
             # the halves of a line, and those that a line of one word less would have
             halves = (
@@ -73,8 +74,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row + text)), batch.column("text_key").take(pa.array(row + text)),
-                 pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), *map(pa.array, halves)],
-                ["doc_id", "text_key", "line_no", "n_words", "line_key", "half_1", "half_2", "half_3"],
+                 pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(n_long.astype(np.int32)), pa.array(key), *map(pa.array, halves)],
+                ["doc_id", "text_key", "line_no", "n_words", "n_long", "line_key", "half_1", "half_2", "half_3"],
             )
 
 
@@ -94,7 +95,7 @@ def _marked_lines(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iter
     for batch in batches:
         keys, lines = [], []
         for _, offsets, data in text_runs(batch.column("text")):
-            *_, key, start, stop = _long_lines(offsets, data)
+            *_, key, start, stop = _lines_from(MIN_WORDS, offsets, data)
             bit = key % FILTER_BITS
             for i in np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).tolist():
                 if (own := int(key[i])) not in seen:
@@ -176,12 +177,12 @@ def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
-        for i, removed in enumerate(batch.column("removed").to_pylist()):
+        for i, (removed, nothing_new) in enumerate(zip(batch.column("removed").to_pylist(), batch.column("nothing_new").to_pylist())):
             if removed:
                 gone = set(removed)
                 left = [line for k, line in enumerate(texts[i].split("\n")) if k not in gone]
                 counts[i] = len(gone)
-                texts[i] = "\n".join(left) if any(len(line.encode().split()) >= MIN_WORDS for line in left) else ""
+                texts[i] = "" if nothing_new else "\n".join(left)
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts)], ["row", "text", "n_removed"])
 
 
@@ -190,8 +191,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. Of equal lines, and of lines of
     ``MIN_NEAR`` words or more that are one word apart, only the earliest stays;
-    lines of fewer than ``MIN_WORDS`` words stay unless nothing longer is left
-    of their text, which then is empty. Null and empty texts stay as they are.
+    lines of fewer than ``MIN_WORDS`` words stay. But where lines were cut and
+    only such short ones are left, each of them known from an earlier document,
+    the text becomes empty. Null and empty texts stay as they are.
     Rows repeated as a whole count as one document. A column of ``docs`` named
     ``n_removed`` is replaced.
     """
@@ -200,7 +202,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = rows.select("doc_id", "text", "text_key")
     kind = texts.schema["doc_id"].dataType.simpleString()
     lines = written(texts.mapInArrow(
-        _lines, f"doc_id {kind}, text_key long, line_no int, n_words int, line_key long, half_1 long, half_2 long, half_3 long"
+        _lines, f"doc_id {kind}, text_key long, line_no int, n_words int, n_long int, line_key long, half_1 long, half_2 long, half_3 long"
     ), "line_keys")
     halves = ("n_words", "half_1", "half_2", "half_3")
     firsts = written(
@@ -211,11 +213,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     verdicts = firsts.select("line_key", "first").join(near, "line_key", "left")
     removed = (
         lines.join(verdicts, "line_key")
-        .where("near or not (first <=> struct(doc_id, line_no, text_key))")
-        .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("removed"))
+        .withColumn("short", F.col("n_words") < MIN_WORDS)
+        # long lines that repeat, and short ones that no earlier document has
+        .where("if(short, first.doc_id <=> doc_id and first.text_key = text_key, near or not (first <=> struct(doc_id, line_no, text_key)))")
+        .groupBy("doc_id", "text_key").agg(
+            F.collect_set(F.when(~F.col("short"), F.col("line_no"))).alias("removed"), F.max("n_long").alias("n_long"), F.max("short").alias("new_short")
+        )
+        .where("size(removed) > 0").select("doc_id", "text_key", "removed", F.expr("size(removed) = n_long and not new_short").alias("nothing_new"))
     )
     one, other = rows.alias("one"), removed.alias("other")
-    joined = one.join(other, F.expr("one.doc_id <=> other.doc_id and one.text_key = other.text_key"), "left").select("row", "text", "removed")
+    joined = one.join(other, F.expr("one.doc_id <=> other.doc_id and one.text_key = other.text_key"), "left").select("row", "text", "removed", "nothing_new")
     cut = joined.mapInArrow(_cut, f"row {joined.schema['row'].dataType.simpleString()}, text string, n_removed long")
     kept = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "n_removed"]
     return cut.select(*kept, "n_removed")

@@ -27,11 +27,14 @@ def by_comparison(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         if any(w == words or max(len(w), len(words)) >= MIN_NEAR and min(len(w), len(words)) >= MIN_NEAR - 1 and distance(w, words) <= 1 for _, w in seen):
             gone.add((d, k))
         seen.append(((d, k), words))
-    out = {}
+    out, known = {}, {}
+    for d, _, line in places:
+        known.setdefault(" ".join(line.lower().split()), d)
     for d, text in rows:
         left = [line for k, line in enumerate((text or "").split("\n")) if (d, k) not in gone]
         changed = any(x == d for x, _ in gone)
-        out[d] = text if not changed else "\n".join(left) if any(len(x.split()) >= MIN_WORDS for x in left) else ""
+        new = any(len(x.split()) >= MIN_WORDS or x.split() and known[" ".join(x.lower().split())] == d for x in left)
+        out[d] = text if not changed else "\n".join(left) if new else ""
     return out
 
 
@@ -60,6 +63,13 @@ def test_result_equals_comparison_of_all_lines(spark):
     assert {x.doc_id: x.text for x in got.collect()} == by_comparison(rows)
 
 
+def test_new_short_lines_outlive_a_repeated_one(spark):
+    notice = "this notice stands below every list"
+    rows = [(1, f"apples\n{notice}"), (2, f"pears\n\napples\n{notice}"), (3, f"Pears\n{notice}\napples"), (4, "apples\npears")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.text for x in got} == {1: rows[0][1], 2: "pears\n\napples", 3: "", 4: "apples\npears"}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     line = "one two three four five six"
     rows = [(1, line), (1, line), (None, "another line of more than five words"), (1, "quite another text under the same id")]
