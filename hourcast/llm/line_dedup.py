@@ -1,16 +1,24 @@
-"""Remove lines that repeat, exactly or but for one word, anywhere in the corpus.
-
-Lines are compared by their words, A-Z lower-cased. Near copies are found with a
-deletion-neighbourhood join: a line and every form of it that lacks one word are
-hashed, equal hashes are joined, and the edit distance is verified on the words.
-Lines that share neither half with another line are left out of that search,
-since one edit always leaves half a line whole. The earliest line (by
-``doc_id``, then position) stays.
+"""Remove lines that repeat, exactly or but for a few words, anywhere in the corpus.
+
+Lines are compared by their words, A-Z lower-cased. How many words may differ
+grows with the line. The earliest line (by ``doc_id``, then position) stays.
+
+Where one word may differ, near copies are found with a deletion-neighbourhood
+join: a line and every form of it that lacks one word are hashed, equal hashes
+are joined, and the edit distance is verified on the words. Lines that share
+neither half with another line are left out of that search, since one edit
+always leaves half a line whole.
+
+Where more words may differ, the edits cut a line into segments, one of which
+has at least ``SEGMENT`` words. From every run of so many words the same short
+run is picked wherever it stands, so near copies have a pick in common. Lines
+are compared if they share one of their rarest picks: so many that the allowed
+edits can't have changed them all. Common passages thus pair nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +31,14 @@ from hourcast.llm.storage import written
 
 #: Shorter lines are left alone, as they repeat in good text too.
 MIN_WORDS = 5
-#: From this many words on, lines that differ in one word are copies.
+#: From this many words on, lines that differ in one word are copies; longer ones may differ in more.
 MIN_NEAR = 10
+#: From twice as many words on, one word in so many may differ.
+EDIT_WORDS = 20
+#: The edits allowed in a line of ``2 * EDIT_WORDS`` words or more leave at least so many words in a row unchanged.
+SEGMENT = 13
+#: Words of the short run that is picked from each segment.
+PICK = 5
 #: Bits (16 MB) that tell tasks which lines to look at again; with more lines than bits they only see more of them.
 FILTER_BITS = 1 << 27
 
@@ -125,6 +139,54 @@ def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(pick, line_key, n_segments)``: what is picked from the segments of long lines, and from how many. Each line once in a task."""
+    seen: set[int] = set()
+    for batch in batches:
+        for _, offsets, data in text_runs(batch.column("text")):
+            sums, start, _, n, _, _, key, _, _ = _lines_from(2 * EDIT_WORDS - 2, offsets, data)
+            fresh = np.zeros(len(key), bool)
+            for i, own in enumerate(key.tolist()):
+                if own not in seen:
+                    seen.add(own)
+                    fresh[i] = True
+            if not fresh.any():
+                continue
+            start, key, counts = start[fresh], key[fresh], n[fresh] - SEGMENT + 1
+            at = np.arange(len(sums.sums) - PICK)
+            runs = mix(sums.run(at, at + PICK))
+            least = np.lib.stride_tricks.sliding_window_view(runs, SEGMENT - PICK + 1).min(1)
+            line = np.repeat(np.arange(len(key)), counts)
+            picked = least[np.arange(len(line)) + np.repeat(start - np.cumsum(counts) + counts, counts)]
+            order = np.lexsort((picked, line))
+            line, picked = line[order], picked[order]
+            new = np.ones(len(line), bool)
+            new[1:] = (line[1:] != line[:-1]) | (picked[1:] != picked[:-1])
+            first = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(picked[first].view(np.int64)), pa.array(key[line[first]]), pa.array(np.diff(np.append(first, len(line))).astype(np.int32))],
+                ["pick", "line_key", "n_segments"],
+            )
+
+
+def few_edits_apart(one: str, other: str) -> bool:
+    """Whether one line turns into the other by adding, removing or replacing at most one word in ``EDIT_WORDS`` of the longer."""
+    a, b = (line.encode().lower().split() for line in (one, other))
+    reach: dict[int, int] = {}  # by how far b is ahead of a: the most words of a that the edits so far can match
+    for edits in range(max(len(a), len(b)) // EDIT_WORDS + 1):
+        further = {}
+        for ahead in range(-min(edits, len(a)), min(edits, len(b)) + 1):
+            at = max(reach.get(ahead, -2) + 1, reach.get(ahead - 1, -2), reach.get(ahead + 1, -2) + 1) if edits else 0
+            at = min(at, len(a), len(b) - ahead)
+            while at < len(a) and at + ahead < len(b) and a[at] == b[at + ahead]:
+                at += 1
+            further[ahead] = at
+        if further.get(len(b) - len(a)) == len(a):
+            return True
+        reach = further
+    return False
+
+
 def one_edit_apart(one: str, other: str) -> bool:
     """Whether at most one word must be added, removed or replaced to turn one line into the other."""
     a, b = (line.encode().lower().split() for line in (one, other))
@@ -134,30 +196,74 @@ def one_edit_apart(one: str, other: str) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _check(batches: Iterator[pa.RecordBatch], alike: Callable[[str, str], bool]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = zip(batch.column("line").to_pylist(), batch.column("earlier").to_pylist())
-        yield batch.select(["line_key"]).filter(pa.array([one_edit_apart(*x) for x in lines], pa.bool_()))
+        yield batch.select(["line_key"]).filter(pa.array([alike(*x) for x in lines], pa.bool_()))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, alike: Callable[[str, str], bool]) -> DataFrame:
+    """``line_key`` of the pairs ``(line_key, earlier_key)`` whose lines are alike."""
+    earlier = lines.select(F.col("line_key").alias("earlier_key"), F.col("line").alias("earlier"))
+    both = pairs.join(lines, "line_key").join(earlier, "earlier_key")
+    return both.select("line_key", "line", "earlier").mapInArrow(partial(_check, alike=alike), "line_key long")
+
+
+def _rare_picks(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rarest picks of every long line, as far as other lines have them among their rarest, with the line's first place and length."""
+    of_pick, of_line = Window.partitionBy("pick"), Window.partitionBy("line_key")
+    shared = written(
+        docs.select("text").mapInArrow(_picks, "pick long, line_key long, n_segments int")
+        .withColumns({"least": F.min("line_key").over(of_pick), "greatest": F.max("line_key").over(of_pick)})
+        .where("least <> greatest").select("pick", "line_key", "n_segments").distinct(),
+        "shared_picks",
+    )
+    rare = (
+        shared.withColumn("holders", F.count("*").over(of_pick))
+        .join(firsts.where(f"n_words >= {2 * EDIT_WORDS - 2}").select("line_key", "first", "n_words"), "line_key")
+        # segments whose pick is this one or a more common one; those of the others, unshared ones included, come before
+        .withColumn("left", F.sum("n_segments").over(of_line.orderBy(F.desc("holders"), F.desc("pick"))))
+        # an edit changes at most SEGMENT segments; a line may be the shorter one of a pair
+        .where(f"n_words - {SEGMENT - 1} - left <= {SEGMENT} * floor(n_words / {EDIT_WORDS - 1})")
+    )
+    return written(rare.withColumn("n", F.count("*").over(of_pick)).where("n > 1").select("pick", "line_key", "first", "n_words"), "rare_picks")
+
+
+def _long_copies(picks: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line_key`` of long lines with an earlier line few edits away."""
+    # most copies are like the first line with their pick; only the others are compared with every line that shares one
+    earliest = picks.groupBy("pick").agg(F.min(F.struct("first", "line_key")).alias("match"))
+    nearest = picks.join(earliest, "pick").where("match.first < first").select("line_key", F.col("match.line_key").alias("earlier_key")).distinct()
+    found = written(_verified(nearest, lines, few_edits_apart).distinct(), "long_copies")
+    one, other = picks.join(found, "line_key", "left_anti").alias("one"), picks.alias("other")
+    pairs = one.join(other, F.expr(
+        "one.pick = other.pick and other.first < one.first "
+        f"and abs(one.n_words - other.n_words) <= floor(greatest(one.n_words, other.n_words) / {EDIT_WORDS})"
+    ))
+    pairs = pairs.select(F.col("one.line_key").alias("line_key"), F.col("other.line_key").alias("earlier_key")).distinct()
+    return found.union(_verified(pairs.join(nearest, ["line_key", "earlier_key"], "left_anti"), lines, few_edits_apart)).distinct()
 
 
 def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``line_key`` of lines with an earlier line one edit away. ``firsts``: each distinct line's first place and halves."""
-    long_lines = firsts.where(f"n_words >= {MIN_NEAR - 1}")
+    """``line_key`` of lines with an earlier near copy. ``firsts``: each distinct line's first place and halves."""
+    picks = _rare_picks(docs, firsts)
+    one_edit = firsts.where(f"n_words between {MIN_NEAR - 1} and {2 * EDIT_WORDS - 1}")
     of_half = Window.partitionBy("half")
     shared = (
-        long_lines.select("line_key", F.explode(F.array("half_1", "half_2", "half_3")).alias("half"))
+        one_edit.select("line_key", F.explode(F.array("half_1", "half_2", "half_3")).alias("half"))
         .withColumns({"least": F.min("line_key").over(of_half), "greatest": F.max("line_key").over(of_half)})
         .where("least <> greatest").select("line_key").distinct()
     )
     shared = written(shared, "shared_halves")
-    marked = docs.select("text").mapInArrow(partial(_marked_lines, bitmap=_bitmap(shared)), "line_key long, line string")
-    lines = written(marked.join(shared, "line_key", "left_semi").dropDuplicates(["line_key"]), "lines")
+    wanted = shared.union(picks.select("line_key")).distinct()
+    marked = docs.select("text").mapInArrow(partial(_marked_lines, bitmap=_bitmap(wanted)), "line_key long, line string")
+    lines = written(marked.join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"]), "lines")
     of_form = Window.partitionBy("form")
     forms = (
-        lines.mapInArrow(_forms, "form long, kind byte, line_key long")
+        lines.join(shared, "line_key", "left_semi").mapInArrow(_forms, "form long, kind byte, line_key long")
         .withColumns({"least": F.min("line_key").over(of_form), "greatest": F.max("line_key").over(of_form)})
         .where("least <> greatest").drop("least", "greatest")
-        .join(long_lines.select("line_key", "first", "n_words"), "line_key")
+        .join(one_edit.select("line_key", "first", "n_words"), "line_key")
         .where(f"kind <> 2 or n_words >= {MIN_NEAR}")
     )
     place = F.struct("first", "line_key")
@@ -169,9 +275,7 @@ def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .where("match.first < first").groupBy("line_key").agg(F.min("match").alias("match"))
         .select("line_key", F.col("match.line_key").alias("earlier_key"))
     )
-    earlier = lines.select(F.col("line_key").alias("earlier_key"), F.col("line").alias("earlier"))
-    pairs = matches.join(lines, "line_key").join(earlier, "earlier_key")
-    return pairs.select("line_key", "line", "earlier").mapInArrow(_verified, "line_key long")
+    return _verified(matches, lines, one_edit_apart).union(_long_copies(picks, lines)).distinct()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +294,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with repeated lines cut from ``text``, and how many were: ``n_removed``.
 
     ``docs`` needs ``doc_id`` and ``text``. Of equal lines, and of lines of
-    ``MIN_NEAR`` words or more that are one word apart, only the earliest stays;
+    ``MIN_NEAR`` words or more that are one word apart, or one word in each full
+    ``EDIT_WORDS`` of the longer line, only the earliest stays;
     lines of fewer than ``MIN_WORDS`` words stay. But where lines were cut and
     only such short ones are left, each of them known from an earlier document,
     the text becomes empty. Null and empty texts stay as they are.

@@ -93,5 +93,5 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without lines that repeat an earlier one, exactly or but for one word."""
+    """All documents without lines that repeat an earlier one, exactly or but for a few words."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hourcast.llm.line_dedup import MIN_NEAR, MIN_WORDS, one_edit_apart, remove_repeated_lines
+from hourcast.llm.line_dedup import EDIT_WORDS, MIN_NEAR, MIN_WORDS, few_edits_apart, one_edit_apart, remove_repeated_lines
 
 
 def distance(a: list[str], b: list[str]) -> int:
@@ -24,7 +24,7 @@ def by_comparison(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         words = line.lower().split()
         if len(words) < MIN_WORDS:
             continue
-        if any(w == words or max(len(w), len(words)) >= MIN_NEAR and min(len(w), len(words)) >= MIN_NEAR - 1 and distance(w, words) <= 1 for _, w in seen):
+        if any(w == words or max(len(w), len(words)) >= MIN_NEAR and min(len(w), len(words)) >= MIN_NEAR - 1 and distance(w, words) <= max(1, max(len(w), len(words)) // EDIT_WORDS) for _, w in seen):
             gone.add((d, k))
         seen.append(((d, k), words))
     out, known = {}, {}
@@ -63,6 +63,35 @@ def test_result_equals_comparison_of_all_lines(spark):
     assert {x.doc_id: x.text for x in got.collect()} == by_comparison(rows)
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    r = random.Random(5)
+    word = lambda: f"w{r.randrange(300)}"
+    passage = [word() for _ in range(30)]
+    pool = [[word() for _ in range(n)] for n in (38, 39, 40, 41, 59, 60, 61, 80, 106, 140)]
+    pool += [passage + [word() for _ in range(n)] for n in (12, 30, 70)]
+    rows = []
+    for d in range(110):
+        line = list(r.choice(pool))
+        for _ in range(r.randrange(len(line) // EDIT_WORDS + 2)):
+            at, edit = r.randrange(len(line)), r.random()
+            line[at:at + (edit < 0.7)] = [word()] if edit > 0.3 else []
+        rows.append((d, " ".join(line) + f"\nthe text number {d} ends here"))
+    want = by_comparison(rows)
+    assert {x.doc_id: x.text for x in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+    assert 20 < sum(want[d] == text for d, text in rows) < 90
+
+
+def test_few_edits_equal_the_edit_distance():
+    r = random.Random(6)
+    for _ in range(300):
+        a = [r.choice("abc") for _ in range(r.randint(0, 70))]
+        b = list(a)
+        for _ in range(r.randint(0, 5)):
+            at = r.randint(0, len(b))
+            b[at:at + r.randint(0, 1)] = r.choices("abc", k=r.randint(0, 1))
+        assert few_edits_apart(" ".join(a), " ".join(b)) == (distance(a, b) <= max(len(a), len(b)) // EDIT_WORDS)
+
+
 def test_new_short_lines_outlive_a_repeated_one(spark):
     notice = "this notice stands below every list"
     rows = [(1, f"apples\n{notice}"), (2, f"pears\n\napples\n{notice}"), (3, f"Pears\n{notice}\napples"), (4, "apples\npears")]
