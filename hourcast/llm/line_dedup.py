@@ -26,11 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.hashing import hash_words, mix, powers, text_runs
+from hourcast.llm.hashing import SPACE, hash_words, mix, powers, text_runs
 from hourcast.llm.storage import written
 
-#: Shorter lines are left alone, as they repeat in good text too.
-MIN_WORDS = 5
+#: Lines with fewer words and fewer characters (blanks aside) are left alone, as they repeat in good text too.
+#: The characters are those of about as many words: a script without blanks has a whole paragraph as one word.
+MIN_WORDS, MIN_CHARS = 5, 25
 #: From this many words on, lines that differ in one word are copies; longer ones may differ in more.
 MIN_NEAR = 10
 #: From twice as many words on, one word in so many may differ.
@@ -77,8 +78,10 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every line with a word, with its hash, those of its halves, and how many lines of its text are long."""
     for batch in batches:
         for row, offsets, data in text_runs(batch.column("text")):
-            sums, start, stop, n, text, place, key, _, _ = _lines_from(1, offsets, data)
-            n_long = np.bincount(text[n >= MIN_WORDS], minlength=len(offsets))[text]
+            sums, start, stop, n, text, place, key, begin, end = _lines_from(1, offsets, data)
+            chars = np.concatenate(([0], np.cumsum(~SPACE[data] & (data & 0xC0 != 0x80))))  # the bytes that begin a character
+            short = (n < MIN_WORDS) & (chars[end] - chars[begin] < MIN_CHARS)
+            n_long = np.bincount(text[~short], minlength=len(offsets))[text]
             half, even = n // 2, n % 2 == 0
             # the halves of a line, and those that a line of one word less would have
             halves = (
@@ -88,8 +91,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row + text)), batch.column("text_key").take(pa.array(row + text)),
-                 pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(n_long.astype(np.int32)), pa.array(key), *map(pa.array, halves)],
-                ["doc_id", "text_key", "line_no", "n_words", "n_long", "line_key", "half_1", "half_2", "half_3"],
+                 pa.array(place.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(n_long.astype(np.int32)), pa.array(short), pa.array(key), *map(pa.array, halves)],
+                ["doc_id", "text_key", "line_no", "n_words", "n_long", "short", "line_key", "half_1", "half_2", "half_3"],
             )
 
 
@@ -109,7 +112,7 @@ def _marked_lines(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iter
     for batch in batches:
         keys, lines = [], []
         for _, offsets, data in text_runs(batch.column("text")):
-            *_, key, start, stop = _lines_from(MIN_WORDS, offsets, data)
+            *_, key, start, stop = _lines_from(MIN_NEAR - 1, offsets, data)
             bit = key % FILTER_BITS
             for i in np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).tolist():
                 if (own := int(key[i])) not in seen:
@@ -296,9 +299,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``. Of equal lines, and of lines of
     ``MIN_NEAR`` words or more that are one word apart, or one word in each full
     ``EDIT_WORDS`` of the longer line, only the earliest stays;
-    lines of fewer than ``MIN_WORDS`` words stay. But where lines were cut and
-    only such short ones are left, each of them known from an earlier document,
-    the text becomes empty. Null and empty texts stay as they are.
+    lines of fewer than ``MIN_WORDS`` words and ``MIN_CHARS`` characters stay. But
+    where lines were cut and only such short ones are left, each of them known
+    from an earlier document, the text becomes empty. Null and empty texts stay as they are.
     Rows repeated as a whole count as one document. A column of ``docs`` named
     ``n_removed`` is replaced.
     """
@@ -307,7 +310,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = rows.select("doc_id", "text", "text_key")
     kind = texts.schema["doc_id"].dataType.simpleString()
     lines = written(texts.mapInArrow(
-        _lines, f"doc_id {kind}, text_key long, line_no int, n_words int, n_long int, line_key long, half_1 long, half_2 long, half_3 long"
+        _lines, f"doc_id {kind}, text_key long, line_no int, n_words int, n_long int, short boolean, line_key long, half_1 long, half_2 long, half_3 long"
     ), "line_keys")
     halves = ("n_words", "half_1", "half_2", "half_3")
     firsts = written(
@@ -318,7 +321,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     verdicts = firsts.select("line_key", "first").join(near, "line_key", "left")
     removed = (
         lines.join(verdicts, "line_key")
-        .withColumn("short", F.col("n_words") < MIN_WORDS)
         # long lines that repeat, and short ones that no earlier document has
         .where("if(short, first.doc_id <=> doc_id and first.text_key = text_key, near or not (first <=> struct(doc_id, line_no, text_key)))")
         .groupBy("doc_id", "text_key").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hourcast.llm.line_dedup import EDIT_WORDS, MIN_NEAR, MIN_WORDS, few_edits_apart, one_edit_apart, remove_repeated_lines
+from hourcast.llm.line_dedup import EDIT_WORDS, MIN_CHARS, MIN_NEAR, MIN_WORDS, few_edits_apart, one_edit_apart, remove_repeated_lines
 
 
 def distance(a: list[str], b: list[str]) -> int:
@@ -16,13 +16,17 @@ def distance(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
+def short(words: list[str]) -> bool:
+    return len(words) < MIN_WORDS and sum(map(len, words)) < MIN_CHARS
+
+
 def by_comparison(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
     seen: list[tuple[tuple[int, int], list[str]]] = []
     places = sorted((d, k, line) for d, text in rows for k, line in enumerate((text or "").split("\n")))
     gone = set()
     for d, k, line in places:
         words = line.lower().split()
-        if len(words) < MIN_WORDS:
+        if short(words):
             continue
         if any(w == words or max(len(w), len(words)) >= MIN_NEAR and min(len(w), len(words)) >= MIN_NEAR - 1 and distance(w, words) <= max(1, max(len(w), len(words)) // EDIT_WORDS) for _, w in seen):
             gone.add((d, k))
@@ -33,7 +37,7 @@ def by_comparison(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
     for d, text in rows:
         left = [line for k, line in enumerate((text or "").split("\n")) if (d, k) not in gone]
         changed = any(x == d for x, _ in gone)
-        new = any(len(x.split()) >= MIN_WORDS or x.split() and known[" ".join(x.lower().split())] == d for x in left)
+        new = any(not short(x.split()) or x.split() and known[" ".join(x.lower().split())] == d for x in left)
         out[d] = text if not changed else "\n".join(left) if new else ""
     return out
 
@@ -99,6 +103,13 @@ def test_new_short_lines_outlive_a_repeated_one(spark):
     assert {x.doc_id: x.text for x in got} == {1: rows[0][1], 2: "pears\n\napples", 3: "", 4: "apples\npears"}
 
 
+def test_repeated_paragraphs_without_blanks_go(spark):
+    paragraph = "今日は朝から雨が降り、午後には風も強くなる見込みです。"
+    rows = [(1, paragraph), (2, f"{paragraph}\n明日は晴れます。"), (3, "明日は晴れます。"), (4, "é" * 24 + " \nx"), (5, "é" * 24)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.text for x in got} == dict(rows) | {2: "明日は晴れます。"}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     line = "one two three four five six"
     rows = [(1, line), (1, line), (None, "another line of more than five words"), (1, "quite another text under the same id")]
