@@ -8,7 +8,7 @@ import re
 
 import corpus_pipeline
 from hourcast.llm.decontamination import find_benchmark_text
-from hourcast.llm.html_text import extract_main_text, made_up_page, main_texts, trained_labeller
+from hourcast.llm.html_text import blocks, extract_main_text, made_up_page, main_texts, trained_labeller
 from hourcast.llm.language_id import identify_languages
 from hourcast.llm.quality_rules import judge_documents
 from hourcast.llm.sharding import shard_documents
@@ -86,6 +86,11 @@ def test_main_text_of_held_out_pages(spark):
     assert [(x.text, x.n_chars) for x in rows] == [("A & B\n\nOne two three\n\nFour", 25 + 1), ("", 0), ("", 0)]
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = "<p>One<svg class='a>b' width=5 />two</p><svg/><p>Three<svg><path d='x'/><text>no</text></svg></p><svg a='/'>no</svg><p>Four"
+    assert [b.text for b in blocks(page)] == ["Onetwo", "Three", "Four"]
+
+
 def test_urls_by_rule_and_by_likeness(spark):
     urls = ["https://News.Example.org/es/1?x#y", "http://example.org/en/17", "http://a.org/", "http://xorg/", "ftp://shop.com/de/", "https://www.best-casino.example.net/en/3",
             "https://city-museum.example.net/en/3", "https://a.org", None, "no scheme", "http://a.com/fr/x?u=http://b/"]
