@@ -196,7 +196,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: st
     as is every text if nothing is labelled. Repeated rows are judged alike.
     """
     usable = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    counts = usable.groupBy("lang").count()
+    # copies are drawn together, so only different texts count
+    counts = usable.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     draw = F.expr(f"pmod(xxhash64(text), 1000000) * count < {SAMPLE} * 1000000L")
     texts: dict[str, list[str]] = {}
     for lang, text in sorted(usable.join(F.broadcast(counts), "lang").where(draw).select("lang", "text").distinct().collect()):

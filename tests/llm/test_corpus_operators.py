@@ -76,6 +76,14 @@ def test_held_out_languages_are_recognised(spark):
     assert {x.lang_pred for x in identify_languages(table, table.limit(0), path).collect()} == {"und"}
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    german, french = "der hund und die katze sind nicht im haus", "le chien et le chat sont dans la maison"
+    table = spark.createDataFrame([(i, "de", german) for i in range(20_000)] + [(20_000, "fr", french)], "doc_id long, lang string, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = identify_languages(table.where("doc_id >= 19999"), table, path).collect()
+    assert {x.doc_id: x.lang_pred for x in got} == {19_999: "de", 20_000: "fr"}
+
+
 def test_main_text_of_held_out_pages(spark):
     r = random.Random(77)
     pages = [made_up_page(r) for _ in range(200)]
