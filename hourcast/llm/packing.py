@@ -149,7 +149,7 @@ def pack_pieces(pieces: DataFrame, n_docs: int, capacity: int = 4096) -> DataFra
     done, stage = None, 0
     while True:
         groups = 1 + n_docs // GROUP
-        dealt = pieces.repartition(groups, "doc_id", "piece", "length") if groups > 1 else pieces.coalesce(1)
+        dealt = pieces.repartition(groups, "doc_id", "piece", "length") if groups > 1 else pieces.repartition(1).sortWithinPartitions("doc_id", "piece", "length")
         packed = dealt.mapInArrow(partial(_pack, capacity=capacity, stage=stage, last=groups == 1), columns)
         if groups > 1:
             packed = written(packed, "packed")

@@ -6,10 +6,14 @@ import os
 import random
 import re
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from hourcast.llm.decontamination import find_benchmark_text
 from hourcast.llm.html_text import blocks, extract_main_text, made_up_page, main_texts, trained_labeller
 from hourcast.llm.language_id import identify_languages
+from hourcast.llm.packing import pack_pieces
 from hourcast.llm.quality_rules import judge_documents
 from hourcast.llm.sharding import shard_documents
 from hourcast.llm.url_filter import example_urls, judge_urls, train
@@ -84,6 +88,13 @@ def test_languages_with_many_copies_are_learned(spark):
     assert {x.doc_id: x.lang_pred for x in got} == {19_999: "de", 20_000: "fr"}
 
 
+def test_texts_are_read_by_many_tasks_and_packed_by_one(spark):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    pieces = spark.range(100).repartition(4).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(10).cast("long").alias("length"), task("id").alias("task"))
+    rows = pack_pieces(pieces, 100, capacity=100).collect()
+    assert len({x.task for x in rows}) == 4 and len({x.sequence_id for x in rows}) == 10
+
+
 def test_main_text_of_held_out_pages(spark):
     r = random.Random(77)
     pages = [made_up_page(r) for _ in range(200)]
