@@ -16,6 +16,7 @@ from hourcast.llm.packing import pack_pieces, token_pieces
 from hourcast.llm.quality_rules import judge_documents
 from hourcast.llm.sharding import shard_documents
 from hourcast.llm.token_files import read_token_files, write_token_files
+from hourcast.llm.token_pairs import align_tokenizers
 from hourcast.llm.url_filter import example_urls, judge_urls, train
 from hourcast.session import new_workspace
 
@@ -95,3 +96,10 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without lines that repeat an earlier one, exactly or but for a few words."""
     return remove_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def token_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping tokens of two tokenizers in every document, with corpus counts and a checksum of the groups."""
+    found = align_tokenizers(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return found.drop("groups").withColumn("groups_sha256", digest)
