@@ -18,6 +18,7 @@ from hourcast.llm.sharding import shard_documents
 from hourcast.llm.token_files import read_token_files, write_token_files
 from hourcast.llm.token_pairs import align_tokenizers
 from hourcast.llm.url_filter import example_urls, judge_urls, train
+from hourcast.llm.vector_links import link_vectors
 from hourcast.session import new_workspace
 
 
@@ -103,3 +104,8 @@ def token_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = align_tokenizers(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     return found.drop("groups").withColumn("groups_sha256", digest)
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine similarity of 0.98 or more."""
+    return link_vectors(_table(spark, tables_dir, "embeddings"))
