@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.session import new_workspace
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SIZES = (3, 4, 5)
 BUCKETS = 1 << 14
@@ -30,14 +32,13 @@ keygen torrent cheats ads adserver banner popup popunder tracker track click cli
 ORDINARY = """
 news daily paper journal times post world city town council library museum theatre school university college science physics
 history art music garden kitchen recipes bread travel maps weather forecast sports cycling football winter summer river
-mountain forest farm market books novels letters archive forum thread topic article story stories other there then these
-thing things thought think here where when after never under over author reader writer editor gather weather father mother
-brother heather leather another either neither rather nation station motion action notion tension mention able table noble
-cable stable enable handle hand land sand stand island england ireland health hospital doctor patient clinic nurse open data
+mountain forest market books novels letters archive forum article stories health hospital doctor patient clinic open data
 software code guide manual install release project notes blog photo camera film cinema radio video studio design house home
 family children people community church village bridge street park walk train flight hotel bakery coffee tea wine water
-energy solar electric engine motor car bus bank insurance law court police fire army navy museum gallery painter poet
+energy solar electric engine motor car bus bank insurance law court police fire army navy gallery painter poet
 """.split()
+#: Unwanted pages are taken to be this much rarer than ordinary ones, so that unfamiliar addresses are allowed.
+ORDINARY_WEIGHT = 4.0
 
 
 def lower_ascii(text: Column) -> Column:
@@ -76,23 +77,44 @@ def example_urls(spark: SparkSession) -> DataFrame:
 
     Both kinds have the same forms of address, so only their words tell them apart.
     """
+    forms = (
+        "https://{site}.example.{end}/{language}/{n}", "http://www.{word}-{other}.example.{end}/", "https://{word}{other}.example.{end}/{language}/{n}/",
+        "https://m.{other}.example.{end}/{word}/{n}.html", "https://blog{n}.example.{end}/{language}/{word}-{other}", "http://{word}{n}.{end}/index.php",
+    )
     rows = []
     for label, words in ((1.0, UNWANTED), (0.0, ORDINARY)):
         for i, word in enumerate(words):
-            other = words[(7 * i + 3) % len(words)]
-            for k, host in enumerate((word, f"{word}-{other}", f"{word}{other}")):
-                prefix = ("", "www.", "blog.", "m.")[(i + k) % 4]
-                end = ("com", "net", "org")[(i + 2 * k) % 3]
-                language = ("en", "de", "fr", "es")[(i // 3 + k) % 4]
-                rows.append(f"('https://{prefix}{host}.example.{end}/{language}/{(i * 37 + k * 101) % 1000}', {label}D)")
+            for k, form in enumerate(forms):
+                url = form.format(
+                    site=("", "www.", "blog.", "m.")[(i + k) % 4] + word, word=word, other=words[(7 * i + 3 * k + 3) % len(words)],
+                    end=("com", "net", "org")[(i + 2 * k) % 3], language=("en", "de", "fr", "es")[(i // 3 + k) % 4], n=(i * 37 + k * 101) % 1000,
+                )
+                rows.append(f"('{url}', {label}D)")
     return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(url, label)")
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the regression to a small table of ``url`` and ``label`` (1 for unwanted, 0 for ordinary)."""
+    """Fit the regression to a small table of ``url`` and ``label`` (1 for unwanted, 0 for ordinary).
+
+    The model is written and read back, which leaves its training summary
+    behind: that holds the session, and no task could be sent the model once
+    the session has observed any metrics.
+    """
     host, path = host_and_path(F.col("url"))
-    features = _features(labelled.select("label", host.alias("host"), path.alias("path")))
-    return LogisticRegression(featuresCol="_features", labelCol="label", regParam=0.01, maxIter=50).fit(features)
+    weight = F.when(F.col("label") == 0, ORDINARY_WEIGHT).otherwise(1.0)
+    features = _features(labelled.select("label", weight.alias("weight"), host.alias("host"), path.alias("path")))
+    model = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50).fit(features)
+    folder = new_workspace(labelled.sparkSession, "url-model")
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
+def held_out_errors(labelled: DataFrame) -> dict[float, float]:
+    """Share of wrong verdicts by label on a fifth of the urls, after training on the others."""
+    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    judged = judge_urls(labelled.where(held_out).withColumn("page_id", F.col("label")), train(labelled.where(~held_out)), rules={})
+    wrong = F.avg(((F.col("verdict") == "block") != (F.col("page_id") == 1)).cast("double"))
+    return dict(judged.groupBy("page_id").agg(wrong).collect())
 
 
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: dict[str, str] = RULES) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -16,7 +17,7 @@ from hourcast.llm.language_id import identify_languages
 from hourcast.llm.packing import pack_pieces
 from hourcast.llm.quality_rules import judge_documents
 from hourcast.llm.sharding import shard_documents
-from hourcast.llm.url_filter import example_urls, judge_urls, train
+from hourcast.llm.url_filter import example_urls, held_out_errors, judge_urls, train
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -119,6 +120,19 @@ def test_urls_by_rule_and_by_likeness(spark):
     assert (got[0].host, got[0].path, got[8].host, got[9].path) == ("news.example.org", "/es/1", "", "")
 
 
+def test_urls_are_judged_after_metrics_were_observed(spark):
+    seen = Observation("rows")
+    assert spark.range(5).observe(seen, F.count("*").alias("n")).count() == 5 and seen.get["n"] == 5
+    pages = spark.createDataFrame([(1, "https://www.best-casino.example.net/"), (1, None)], "page_id long, url string")
+    assert sorted(x.verdict for x in judge_urls(pages, train(example_urls(spark))).collect()) == ["allow", "block"]
+    assert judge_urls(pages.limit(0), train(example_urls(spark))).count() == 0
+
+
+def test_few_held_out_urls_are_judged_wrongly(spark):
+    wrong = held_out_errors(example_urls(spark))
+    assert wrong[0.0] < 0.06 and wrong[1.0] < 0.4
+
+
 def test_shards_are_numbered_and_grow_into_the_new_one(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 7), 1) for i in range(5000)] + [(None, None, 1), (3, "again", 1)], "doc_id long, text string, shard int")
     rows, more = shard_documents(docs, 10).collect(), {x.doc_id: x.shard for x in shard_documents(docs, 11).collect()}
