@@ -233,16 +233,20 @@ def fact_keys_near(fact: DataFrame, span: BatchSpan) -> DataFrame:
     partition filter, so a batch holding a late backfill reads those days
     and not every day in between.
     """
-    keys = fact.select(*FACT_KEY)
+    return fact_rows_near(fact, span).select(*FACT_KEY)
+
+
+def fact_rows_near(fact: DataFrame, span: BatchSpan) -> DataFrame:
+    """Fact rows in the range and on the days of a batch."""
     if span.lo is None:
-        return keys.limit(0)
+        return fact.limit(0)
     in_range = F.col("ingestion_time").between(zoneless(span.lo), zoneless(span.hi))
     if "ingestion_date" in fact.columns:
         if span.days:
             in_range = in_range & F.col("ingestion_date").isin(*span.days)
         else:
             in_range = in_range & F.col("ingestion_date").between(F.lit(span.lo.date()), F.lit(span.hi.date()))
-    return fact.filter(in_range).select(*FACT_KEY)
+    return fact.filter(in_range)
 
 
 def insert_if_absent(resolved: DataFrame, fact: DataFrame, span: BatchSpan | None = None) -> DataFrame:
@@ -257,6 +261,22 @@ def insert_if_absent(resolved: DataFrame, fact: DataFrame, span: BatchSpan | Non
     return candidates.join(existing, list(FACT_KEY), "left_anti")
 
 
+def insert_or_improve(resolved: DataFrame, fact: DataFrame, replaceable: Column, span: BatchSpan | None = None) -> DataFrame:
+    """:func:`insert_if_absent` for a load that comes in parts, whose order must not matter.
+
+    Where a key is held by a ``replaceable`` row of ``fact`` (one of an earlier
+    part), the row that :func:`one_row_per_key` would choose of the two wins.
+    ``fact`` needs ``promotion_id``; that of the row that gives way is returned
+    as ``replaced_id``, null for a new key.
+    """
+    order = _winner_order(LOADED_MEASURES)
+    near = fact_rows_near(fact, span if span is not None else batch_span(resolved))
+    held = near.select(*FACT_KEY, F.col("promotion_id").alias("replaced_id"), replaceable.alias("replaceable"), order.alias("held"))
+    joined = one_row_per_key(resolved).join(held, list(FACT_KEY), "left")
+    wins = F.col("replaced_id").isNull() | (F.col("replaceable") & (order < F.col("held")))
+    return joined.filter(wins).drop("replaceable", "held")
+
+
 def promotion_breakdown(staging: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Account for every pending row: unmatched, existing, repeated or inserted.
 

@@ -50,7 +50,7 @@ def insert_new_rows(spark: SparkSession, wh: Warehouse, resolved: DataFrame, pro
     """
     new_rows = ops.insert_if_absent(resolved, wt.read_fact(spark, wh), span)
     rows = new_rows.select(*FACT_KEY, *LOADED_MEASURES, "source_doc_id", zoneless(now).alias("created_at"))
-    return wt.append_fact(rows, wh, promotion_id, wt.next_id(wt.read_promotions(spark, wh)))
+    return wt.append_fact(rows, wh, promotion_id, wt.next_id(wt.read_promotions(spark, wh)))[:2]
 
 
 @dataclass(frozen=True)

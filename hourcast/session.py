@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def count_files(spark: SparkSession, path: str, ending: str) -> int:
+    """How many files directly below ``path`` have names with this ending."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(status.getPath().getName().endswith(ending) for status in fs.listStatus(hadoop_path))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm
