@@ -10,18 +10,32 @@ from hourcast.schemas import PAYLOAD_SCHEMA, REQUESTED_VARIABLES
 # Time zone every forecast is requested in.
 FORECAST_TIMEZONE = "Europe/Paris"
 
+# Spark's reader would take text in single quotes for JSON.
+_STRICT = {"allowSingleQuotes": "false"}
+
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def is_json(body: Column) -> Column:
     """Whether the whole body is one JSON value. Repeated keys are allowed, text after the value isn't."""
-    in_array = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", _STRICT)
     return F.coalesce(F.size(in_array) == 2, F.lit(False))
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as a variant, or NULL when it is not JSON (truncated text included) or repeats a key."""
-    return F.when(is_json(body), F.try_parse_json(body))
+    """The body as a variant, or NULL when it is not JSON (truncated text included).
+
+    A variant can't hold an object that repeats a key. Such a body is read with
+    the payload schema first, where the last value of a key counts.
+    """
+    without_repeats = F.try_parse_json(F.to_json(decode_payload(body)))
+    return F.when(is_json(body), F.coalesce(F.try_parse_json(body), without_repeats))
+
+
+def hourly_keys(body: Column) -> Column:
+    """The distinct keys of the body's ``hourly`` object in ascending order."""
+    hourly = F.from_json(body, "hourly map<string,string>", _STRICT)["hourly"]
+    return F.array_sort(F.array_distinct(F.map_keys(hourly)))
 
 
 def decode_payload(body: Column) -> Column:
@@ -30,7 +44,7 @@ def decode_payload(body: Column) -> Column:
     Fields outside the schema are dropped and missing ones are NULL, so the
     stored documents keep one shape whatever the API adds.
     """
-    return F.from_json(body, PAYLOAD_SCHEMA)
+    return F.from_json(body, PAYLOAD_SCHEMA, _STRICT)
 
 
 def fetch_failure(status: Column, decoded: Column) -> Column:

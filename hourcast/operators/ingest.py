@@ -10,13 +10,14 @@ the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import epoch_seconds
 from hourcast.functions.fetch import (
     decode_payload,
     fetch_failure,
+    hourly_keys,
     is_json,
     parsed_body,
     request_url,
@@ -73,7 +74,7 @@ def profile_payloads(attempts: DataFrame) -> DataFrame:
     c = attempts.withColumn("v", parsed_body(F.col("body")))
     objects = c.filter((F.col("http_status") == 200) & F.schema_of_variant(F.col("v")).startswith("OBJECT"))
     hourly_is_object = F.schema_of_variant(F.variant_get(F.col("v"), "$.hourly", "variant")).startswith("OBJECT")
-    keys = F.array_sort(F.json_object_keys(F.get_json_object(F.col("body"), "$.hourly")))
+    keys = hourly_keys(F.col("body"))
     return objects.select(
         "attempt_id",
         variant_number(F.col("v"), "$.latitude").alias("latitude"),
@@ -136,19 +137,19 @@ def wrap_documents(attempts: DataFrame) -> DataFrame:
 
     The place and requested coordinates come from the request, the payload
     is the body decoded against the declared payload schema, and the
-    ingestion time is one clock reading per run: the run's last request
-    (a window over the few attempts of one run).
+    ingestion time is one clock reading per run: the run's last successful
+    request, found from the runs' times alone, so no body is shuffled.
     """
     ok = classify_attempts(attempts).filter(F.col("ok"))
-    per_run = Window.partitionBy("dag_run_id")
-    return ok.select(
+    clocks = ok.groupBy("dag_run_id").agg(F.max("requested_at").alias("run_clock"))
+    return ok.join(clocks, "dag_run_id").select(
         "attempt_id",
         document_id(F.col("attempt_id"), F.col("requested_at")).alias("_id"),
         "city",
         "latitude",
         "longitude",
         F.col("requested_at").alias("timestamp"),
-        F.max("requested_at").over(per_run).alias("ingestion_timestamp"),
+        F.col("run_clock").alias("ingestion_timestamp"),
         "execution_date",
         "dag_run_id",
         decode_payload(F.col("body")).alias("data"),

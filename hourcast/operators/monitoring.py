@@ -274,18 +274,21 @@ def hold_last_value(samples: DataFrame) -> DataFrame:
     return out.filter(F.col("value").isNotNull())
 
 
-def metric_snapshot(
-    raw: DataFrame, staging: DataFrame, fact: DataFrame, dim: DataFrame, sample_time: dt.datetime
-) -> DataFrame:
-    """One monitoring snapshot: the six volume gauges as labelled samples."""
-    t = zoneless(sample_time)
+def _gauge(df: DataFrame, metric: str, label: Column | None = None) -> DataFrame:
+    """Counts ``n`` as values of a metric's series."""
+    lab = F.lit(None).cast("string") if label is None else label
+    return df.select(F.lit(metric).alias("metric"), lab.alias("label"), F.col("n").cast("double").alias("value"))
+
 
-    def gauge(df: DataFrame, metric: str, label: Column | None = None) -> DataFrame:
-        lab = F.lit(None).cast("string") if label is None else label
-        return df.select(t.alias("sample_time"), F.lit(metric).alias("metric"), lab.alias("label"), F.col("n").cast("double").alias("value"))
+def raw_gauges(raw: DataFrame) -> DataFrame:
+    """Stored documents, in total and by city text: ``(metric, label, value)``."""
+    total = raw.agg(F.count(F.lit(1)).alias("n"))
+    by_city = raw.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    return _gauge(total, RAW_TOTAL).unionByName(_gauge(by_city, RAW_BY_CITY, F.col("city")))
 
-    raw_total = raw.agg(F.count(F.lit(1)).alias("n"))
-    raw_city = raw.groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+
+def warehouse_gauges(staging: DataFrame, fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact rows, in total and by city, and staged rows, in total and unprocessed: ``(metric, label, value)``."""
     fact_total = fact.agg(F.count(F.lit(1)).alias("n"))
     fact_city = (
         fact.filter(F.col("city_id").isNotNull())
@@ -297,12 +300,45 @@ def metric_snapshot(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("processed") == F.lit(False)).alias("pending")
     )
     return (
-        gauge(raw_total, RAW_TOTAL)
-        .unionByName(gauge(raw_city, RAW_BY_CITY, F.col("city")))
-        .unionByName(gauge(fact_total, PROCESSED_TOTAL))
-        .unionByName(gauge(fact_city, PROCESSED_BY_CITY, F.col("city_name")))
-        .unionByName(gauge(staged, STAGING_TOTAL))
-        .unionByName(gauge(staged.select(F.col("pending").alias("n")), STAGING_UNPROCESSED))
+        _gauge(fact_total, PROCESSED_TOTAL)
+        .unionByName(_gauge(fact_city, PROCESSED_BY_CITY, F.col("city_name")))
+        .unionByName(_gauge(staged, STAGING_TOTAL))
+        .unionByName(_gauge(staged.select(F.col("pending").alias("n")), STAGING_UNPROCESSED))
+    )
+
+
+def metric_snapshot(
+    raw: DataFrame, staging: DataFrame, fact: DataFrame, dim: DataFrame, sample_time: dt.datetime
+) -> DataFrame:
+    """One monitoring snapshot: the six volume gauges as labelled samples."""
+    gauges = raw_gauges(raw).unionByName(warehouse_gauges(staging, fact, dim))
+    return gauges.select(zoneless(sample_time).alias("sample_time"), *SERIES, "value")
+
+
+def series_state(samples: DataFrame) -> DataFrame:
+    """The latest non-NULL value of every series: ``(metric, label, value)``."""
+    return samples.filter(F.col("value").isNotNull()).groupBy(*SERIES).agg(_latest().alias("l")).select(*SERIES, F.col("l.v").alias("value"))
+
+
+def next_state(state: DataFrame, measured: DataFrame | None, cycle_time: dt.datetime, failed: list[str]) -> DataFrame:
+    """Every series after one monitoring cycle.
+
+    ``measured`` holds the gauges of the sources that answered, or is None if
+    none did. Each failed source adds one to its error count. All other series
+    keep the value they had.
+    """
+    spark = state.sparkSession
+    schema = "metric string, label string, value double, rank int"
+    is_failed = (F.col("metric") == COLLECTION_ERRORS) & F.coalesce(F.col("label").isin(failed), F.lit(False))
+    # Of a series' rows, the one of the highest rank counts: first errors below held values below measured ones.
+    rows = state.select(*SERIES, F.when(is_failed, F.col("value") + 1).otherwise(F.col("value")).alias("value"), F.lit(1).alias("rank"))
+    rows = rows.unionByName(spark.createDataFrame([(COLLECTION_ERRORS, source, 1.0, 0) for source in failed], schema))
+    if measured is not None:
+        seconds = (cycle_time - dt.datetime(1970, 1, 1)).total_seconds()
+        rows = rows.unionByName(measured.select(*SERIES, "value", F.lit(2).alias("rank")))
+        rows = rows.unionByName(spark.createDataFrame([(LAST_COLLECTION, None, seconds, 2)], schema))
+    return rows.groupBy(*SERIES).agg(F.max(F.struct("rank", "value")).alias("v")).select(
+        zoneless(cycle_time).alias("sample_time"), *SERIES, F.col("v.value").alias("value")
     )
 
 

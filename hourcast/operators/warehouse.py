@@ -357,6 +357,20 @@ def repair_city_names(raw: DataFrame, dim: DataFrame) -> DataFrame:
     return repaired.join(ids, "repaired", "left").select("city", "repaired", "city_id")
 
 
+def recovered_city(names: DataFrame, dim: DataFrame) -> DataFrame:
+    """The dimension city that each misspelt ``city_name`` stands for: ``city_name`` and ``city_id``, NULL if none.
+
+    Names are compared after repair of their encoding, in Unicode NFC form,
+    trimmed and in lower case; of several cities the lowest id is taken.
+    """
+    cities = dim.groupBy(normalize_city(F.col("city_name")).alias("plain")).agg(F.min("city_id").alias("city_id"))
+    return (
+        names.select("city_name").distinct()
+        .withColumn("plain", normalize_city(repair_mojibake(F.col("city_name"))))
+        .join(cities, "plain", "left").select("city_name", "city_id")
+    )
+
+
 def city_name_variants(raw: DataFrame) -> DataFrame:
     """Distinct city texts grouped by normalised form (NFC, trimmed, lower case).
 

@@ -8,6 +8,9 @@ returns its result read back from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from hourcast.functions.time import zoneless
 from hourcast.operators import ingest, monitoring
 from hourcast.operators import warehouse as ops
 from hourcast.plans.load import clock, new_run_id
-from hourcast.schemas import FETCH_LOG_SCHEMA, METRIC_SAMPLES_SCHEMA
+from hourcast.schemas import COLLECTOR_RUNS_SCHEMA, FETCH_LOG_SCHEMA, METRIC_SAMPLES_SCHEMA
 from hourcast.session import new_workspace
 from hourcast.sources import fetch
 from hourcast.sources import tables as src
@@ -82,10 +85,11 @@ def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest(read_table(spark, tables_dir, "fetch_log"), store)
 
 
-def collect_metric_snapshot(spark: SparkSession, tables_dir: str, sample_time: dt.datetime | None = None) -> DataFrame:
-    """Append one snapshot of the volume gauges to a samples table and return it."""
+def collect_metric_snapshot(spark: SparkSession, tables_dir: str, sample_time: dt.datetime | None = None,
+                            samples: str | None = None) -> DataFrame:
+    """Append one snapshot of the volume gauges to the ``samples`` table (default: a new one) and return it."""
     t = sample_time or clock()
-    samples = new_workspace(spark, "metrics") + "/metric_samples"
+    samples = samples or new_workspace(spark, "metrics") + "/metric_samples"
     snapshot = monitoring.metric_snapshot(
         read_table(spark, tables_dir, "raw_forecasts"),
         read_table(spark, tables_dir, "staging_hourly"),
@@ -98,6 +102,69 @@ def collect_metric_snapshot(spark: SparkSession, tables_dir: str, sample_time: d
     return stored.filter(F.col("sample_time") == zoneless(t))
 
 
+# The stores that a monitoring cycle measures.
+RAW_STORE, WAREHOUSE_STORE = "mongodb", "postgresql"
+
+
+def run_monitoring_cycle(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], state: DataFrame,
+                         cycle_time: dt.datetime, history: str) -> DataFrame:
+    """Measure all sources once and append the cycle to the lasting history.
+
+    Each source gives its gauges ``(metric, label, value)`` or raises; one that
+    fails never stops the others. ``state`` holds every series as the last cycle
+    left it, so a cycle's work doesn't grow with the history. The samples go to
+    ``<history>/metric_samples``, one attempt for each source with its error to
+    ``<history>/collector_runs``. Returns the cycle's samples, which are the next
+    one's state.
+    """
+    run = new_workspace(spark, "monitoring-cycle")
+    attempts, measured = [], None
+    for source, measure in sources.items():
+        started, error = time.perf_counter(), None
+        try:
+            measure().coalesce(1).write.parquet(f"{run}/{source}")
+            gauges = spark.read.parquet(f"{run}/{source}")
+            measured = gauges if measured is None else measured.unionByName(gauges)
+        except Exception as e:  # whatever the source's client raises
+            error = f"{type(e).__name__}: {e}"[:1000]
+        attempts.append((cycle_time, source, error is None, error, (time.perf_counter() - started) * 1000.0))
+    failed = [source for _, source, ok, _, _ in attempts if not ok]
+    samples = monitoring.next_state(state, measured, cycle_time, failed)
+    samples.coalesce(1).write.parquet(f"{run}/samples")
+    samples = spark.read.schema(METRIC_SAMPLES_SCHEMA).parquet(f"{run}/samples")
+    samples.coalesce(1).write.mode("append").parquet(f"{history}/metric_samples")
+    spark.createDataFrame(attempts, COLLECTOR_RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{history}/collector_runs")
+    return samples
+
+
+def monitoring_cycle(spark: SparkSession, tables_dir: str, failures: tuple[tuple[str, ...], ...] = ((), (WAREHOUSE_STORE,)),
+                     step: dt.timedelta = dt.timedelta(seconds=15), history: str | None = None) -> DataFrame:
+    """Monitoring cycles that go on from the stored samples, one for each entry of ``failures``, and their samples.
+
+    An entry names the sources that can't be reached in that cycle.
+    """
+    history = history or new_workspace(spark, "monitoring")
+    stored = read_table(spark, tables_dir, "metric_samples")
+    state, at = monitoring.series_state(stored), monitoring.latest_sample_time(stored) or clock()
+    measures = {
+        RAW_STORE: lambda: monitoring.raw_gauges(read_table(spark, tables_dir, "raw_forecasts")),
+        WAREHOUSE_STORE: lambda: monitoring.warehouse_gauges(
+            *[read_table(spark, tables_dir, t) for t in ("staging_hourly", "fact_hourly", "city_dim")]
+        ),
+    }
+
+    def unreachable() -> DataFrame:
+        raise ConnectionError("the source can't be reached")
+
+    cycles = []
+    for failing in failures:
+        at += step
+        sources = {name: unreachable if name in failing else measure for name, measure in measures.items()}
+        state = run_monitoring_cycle(spark, sources, state, at, history)
+        cycles.append(state)
+    return reduce(DataFrame.unionByName, cycles)
+
+
 def seed_city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the listed places whose names are new, write the dimension, read it back."""
     path = new_workspace(spark, "dimension") + "/city_dim"

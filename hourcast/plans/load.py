@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import zoneless
+from hourcast.operators import audit
 from hourcast.operators import warehouse as ops
 from hourcast.operators.flatten import transform_documents
 from hourcast.schemas import FACT_KEY, LOADED_MEASURES
@@ -188,3 +189,46 @@ def incremental_load(spark: SparkSession, wh: Warehouse, raw_path: str, job_name
         "job_name string, previous_mark timestamp_ntz, new_mark timestamp_ntz, "
         "documents_selected bigint, rows_inserted bigint",
     )
+
+
+def account_for_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load raw documents straight into the fact table and account for each of their rows.
+
+    Rows that don't load are kept with their reason under ``wh.lost_rows``, the
+    counts of every document under ``wh.load_accounts``; both are written before
+    the load commits. Returns these counts (see :func:`audit.account_for_rows`).
+    """
+    now = now or clock()
+    promotion_id = new_run_id("accounted", now)
+    docs, dim, fact = read_raw(spark, raw_path), wt.read_dimension(spark, wh.dim), wt.read_fact(spark, wh)
+    rows = audit.flattened_with_reason(docs, dim)
+    # A document's stored copies yield the same rows.
+    lost = rows.filter(F.col("reason").isNotNull()).dropDuplicates(["source_doc_id", "position"])
+    lost.write.parquet(f"{wh.lost_rows}/load={promotion_id}")
+    accounts = f"{wh.load_accounts}/load={promotion_id}"
+    audit.account_for_rows(docs, rows, fact).write.parquet(accounts)
+    inserted, last_id = insert_new_rows(spark, wh, rows.filter(F.col("reason").isNull()), promotion_id, now)
+    wt.record_promotion(spark, wh, promotion_id, [], now, last_id, inserted)
+    return spark.read.parquet(accounts)
+
+
+def recover_lost_rows(spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
+    """Load staged rows that no promotion could match because their city's name was misspelt or mis-encoded.
+
+    Reports, for every city that has such rows, how many there are and how many
+    were inserted; rows whose name stands for no city form one more row with a
+    NULL city. A second run finds the keys present and recovers nothing.
+    """
+    now = now or clock()
+    promotion_id = new_run_id("recovery", now)
+    dim = wt.read_dimension(spark, wh.dim).select("city_id", "city_name")
+    lost = ops.unmatched_rows(wt.read_staging(spark, wh), dim)
+    named = lost.join(ops.recovered_city(lost, dim), "city_name", "left")
+    totals = named.groupBy("city_id").agg(F.count(F.lit(1)).alias("lost_rows"))
+    inserted, last_id = insert_new_rows(spark, wh, named.filter(F.col("city_id").isNotNull()), promotion_id, now)
+    wt.record_promotion(spark, wh, promotion_id, [], now, last_id, inserted)
+    own = wt.read_fact_with_loads(spark, wh).filter(F.col("promotion_id") == promotion_id)
+    recovered = own.groupBy("city_id").agg(F.count(F.lit(1)).alias("recovered_rows"))
+    return totals.join(recovered, "city_id", "left").join(dim, "city_id", "left").select(
+        "city_id", "city_name", "lost_rows", F.coalesce("recovered_rows", F.lit(0).cast("bigint")).alias("recovered_rows")
+    )

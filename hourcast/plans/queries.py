@@ -294,7 +294,7 @@ def flatten_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A forecast hour is valid only as exactly yyyy-MM-ddTHH:mm naming a real time.
-_PARSE_HOUR = (
+PARSE_HOUR_SQL = (
     "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}') "
     "THEN try_strptime({x}, '%Y-%m-%dT%H:%M') END"
 )
@@ -305,7 +305,7 @@ SELECT city_name, observation_time, ingestion_time, temperature_2m, precipitatio
        CAST(trunc(relative_humidity_2m) AS INTEGER) AS relative_humidity_2m,
        pressure_msl, CAST(trunc(cloud_cover) AS INTEGER) AS cloud_cover, source_doc_id
 FROM (
-  SELECT r.city AS city_name, {_PARSE_HOUR.format(x='f.time')} AS observation_time,
+  SELECT r.city AS city_name, {PARSE_HOUR_SQL.format(x='f.time')} AS observation_time,
          r.ingestion_timestamp AS ingestion_time, f.*
   FROM ({FLATTEN_HOURLY_SQL}) f
   JOIN (SELECT DISTINCT _id, city, ingestion_timestamp FROM raw_forecasts) r ON r._id = f.source_doc_id
@@ -319,7 +319,7 @@ def transform_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PARSE_TIME_STRINGS_SQL = f"""
-SELECT time_text, {_PARSE_HOUR.format(x='time_text')} AS parsed
+SELECT time_text, {PARSE_HOUR_SQL.format(x='time_text')} AS parsed
 FROM (SELECT DISTINCT unnest(data.hourly.time) AS time_text FROM raw_forecasts)
 WHERE time_text IS NOT NULL
 """
@@ -337,7 +337,7 @@ def dropped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The analysis frame: one row per time entry, variables read at that position.
 ANALYSIS_FRAME_SQL = f"""
-SELECT city, "timestamp" AS doc_timestamp, {_PARSE_HOUR.format(x='h.time[i + 1]')} AS "timestamp",
+SELECT city, "timestamp" AS doc_timestamp, {PARSE_HOUR_SQL.format(x='h.time[i + 1]')} AS "timestamp",
        h.temperature_2m[i + 1] AS temperature, h.precipitation[i + 1] AS precipitation,
        h.relative_humidity_2m[i + 1] AS humidity, h.wind_speed_10m[i + 1] AS wind_speed
 FROM (SELECT city, "timestamp", data.hourly AS h, unnest(range(len(data.hourly.time))) AS i FROM raw_forecasts)

@@ -192,6 +192,15 @@ COLLECTOR_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+LOAD_LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("source_doc_ids", T.ArrayType(T.StringType())),
+    ]
+)
+
 # Declared schema of every stored table, by table name.
 TABLE_SCHEMAS = {
     "raw_forecasts": RAW_SCHEMA,
@@ -203,4 +212,5 @@ TABLE_SCHEMAS = {
     "fetch_log": FETCH_LOG_SCHEMA,
     "metric_samples": METRIC_SAMPLES_SCHEMA,
     "collector_runs": COLLECTOR_RUNS_SCHEMA,
+    "load_ledger": LOAD_LEDGER_SCHEMA,
 }

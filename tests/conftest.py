@@ -18,6 +18,7 @@ TABLES = (
     "fetch_log",
     "metric_samples",
     "collector_runs",
+    "load_ledger",
 )
 
 
