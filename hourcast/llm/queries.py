@@ -103,7 +103,7 @@ def token_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping tokens of two tokenizers in every document, with corpus counts and a checksum of the groups."""
     found = align_tokenizers(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    return found.drop("groups").withColumn("groups_sha256", digest)
+    return found.withColumn("groups_sha256", digest).drop("groups")
 
 
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
