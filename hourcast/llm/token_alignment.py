@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 #: Characters of all segments kept per worker; beyond that it starts anew.
-MOST_KEPT = 12_000_000
+MOST_KEPT = 5_000_000
 #: New segments are tokenised in runs of about this many characters.
 RUN_CHARS = 500_000
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
