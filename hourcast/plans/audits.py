@@ -155,3 +155,14 @@ two AS (
 SELECT last.t + INTERVAL 15 SECOND AS sample_time, one.* FROM one, last
 UNION ALL SELECT last.t + INTERVAL 30 SECOND, two.* FROM two, last
 """
+
+# The outcome of a request for every listed place, answered by its latest recorded attempt.
+LIVE_INGEST_SQL = """
+WITH a AS (
+  SELECT *, http_status < 400 AND body IS NOT NULL AND json_valid(body) AS good FROM fetch_log
+  QUALIFY row_number() OVER (PARTITION BY city, latitude, longitude ORDER BY attempt_id DESC) = 1)
+SELECT l.city, l.latitude, l.longitude, coalesce(a.good, FALSE) AS ok,
+       CASE WHEN a.http_status IS NULL THEN 'network' WHEN a.http_status >= 400 THEN 'http' WHEN NOT a.good THEN 'decode' END AS failure,
+       CASE WHEN a.good AND json_type(body, '$.hourly.time') = 'ARRAY' THEN CAST(json_array_length(body, '$.hourly.time') AS INT) END AS n_hours
+FROM locations l LEFT JOIN a ON a.city = l.city AND a.latitude = l.latitude AND a.longitude = l.longitude
+"""

@@ -79,6 +79,46 @@ def fetch_and_store(spark: SparkSession, places: DataFrame, attempts_path: str,
     return run_ingest(spark.read.schema(FETCH_LOG_SCHEMA).parquet(run_folder), store, fail_on_empty_run=True)
 
 
+def replayed_attempts(places: DataFrame, log: DataFrame) -> DataFrame:
+    """Answer a request for every listed place with the latest recorded one for the same name and coordinates.
+
+    A place that was never asked for gets no answer, as in a network failure.
+    """
+    request = ["city", "latitude", "longitude"]
+    answers = log.groupBy(*request).agg(F.max(F.struct("attempt_id", "requested_at", "http_status", "body", "error", "elapsed_ms")).alias("a"))
+    return places.join(answers, request, "left").select(
+        *request, F.coalesce("a.requested_at", zoneless(clock())).alias("requested_at"), "a.http_status", "a.body",
+        F.when(F.col("a.attempt_id").isNull(), "no recorded answer").otherwise(F.col("a.error")).alias("error"), "a.elapsed_ms",
+    )
+
+
+def ingest_places(attempts: DataFrame, folder: str, run_id: str, run_date: str) -> DataFrame:
+    """Keep one live run: all attempts, a raw document for every success, and the run's report.
+
+    ``attempts`` (see :func:`fetch.fetch_forecasts`) are written first and
+    everything else is derived from them, so no request is made twice. They go to
+    ``<folder>/attempts``, the documents to ``<folder>/raw`` and the report, which
+    tells a run without any success as failed, to ``<folder>/runs``. Returns the
+    outcome of every listed place, even if all have failed.
+    """
+    spark = attempts.sparkSession
+    path = f"{folder}/attempts/run={run_id}"
+    attempts.withColumns({
+        "attempt_id": F.monotonically_increasing_id(), "dag_run_id": F.lit(run_id), "execution_date": F.lit(run_date),
+    }).select(*FETCH_LOG_SCHEMA.fieldNames()).write.parquet(path)
+    kept = spark.read.schema(FETCH_LOG_SCHEMA).parquet(path)
+    run_ingest(kept, f"{folder}/raw").coalesce(1).write.mode("append").parquet(f"{folder}/runs")
+    outcomes = ingest.fetch_outcomes(kept).drop("city")
+    return kept.select("attempt_id", "city", "latitude", "longitude").join(outcomes, "attempt_id").drop("attempt_id")
+
+
+def live_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """One ingest of all listed places, answered from the recorded attempts; the outcome of every place."""
+    now = clock()
+    attempts = replayed_attempts(read_table(spark, tables_dir, "locations"), read_table(spark, tables_dir, "fetch_log"))
+    return ingest_places(attempts, folder or new_workspace(spark, "live-ingest"), new_run_id("live", now), f"{now:%Y-%m-%d}")
+
+
 def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the recorded fetch attempts as the ingest job, reporting every run."""
     store = new_workspace(spark, "ingest") + "/raw"

@@ -23,6 +23,7 @@ CASES = [
     (audits.rain_spells, audits.RAIN_SPELLS_SQL),
     (audits.forecast_error_by_lead, audits.FORECAST_ERROR_BY_LEAD_SQL),
     (jobs.monitoring_cycle, audits.MONITORING_CYCLE_SQL),
+    (jobs.live_ingest, audits.LIVE_INGEST_SQL),
 ]
 
 
@@ -128,3 +129,13 @@ def test_single_quotes_are_no_json_and_repeated_keys_are(spark):
     assert [(r.latitude, r.variables, r.n_timestamps) for r in profile] == [(2.0, ["time"], 2)]
     assert [(r.position, r.time) for r in ingest.first_hours(log).orderBy("position").collect()] == [(0, "2026-03-01T00:00"), (1, "2026-03-01T01:00")]
     assert [len(r.data.hourly.time) for r in ingest.wrap_documents(log).collect()] == [2]
+
+
+def test_a_live_run_without_answers_is_kept_as_failed(spark):
+    folder = new_workspace(spark, "live")
+    places = spark.createDataFrame([("Albi", 43.9, 2.1), ("Albi", 43.9, 2.1)], "city string, latitude double, longitude double")
+    attempts = jobs.replayed_attempts(places, spark.createDataFrame([], FETCH_LOG_SCHEMA))
+    got = jobs.ingest_places(attempts, folder, "run", "2026-03-01").collect()
+    assert [(r.city, r.ok, r.failure, r.n_hours) for r in got] == [("Albi", False, "network", None)] * 2
+    assert [(r.failed, r.total_cities) for r in spark.read.parquet(f"{folder}/runs").collect()] == [(True, 2)]
+    assert spark.read.parquet(f"{folder}/attempts").count() == 2
