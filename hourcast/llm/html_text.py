@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -25,21 +26,26 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 48, 16, 16
 #: Blocks that are labelled at once: pages are read together until they have so many.
 BATCH_BLOCKS = 20_000
 
+# Quoted or plain attributes; a tag that isn't closed before the next one starts is text, so no part is read twice.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"  # closed at once: nothing inside to skip
-    r"|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^<>]*+>"
+    rf"|<svg\b{_ATTRIBUTES}(?<=/)>"  # closed at once: nothing inside to skip
+    rf"|<(script|style|noscript|template|svg|title|textarea|select|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)({_ATTRIBUTES})>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that end where one of the same kind begins, up to the element that holds them all.
+_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_HOLDS = frozenset("ul ol menu dl table select".split())
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, the tags and class names around it, and its share of linked text."""
+    """Text between two block-level tags, the different tags and class names around it, and its share of linked text."""
 
     text: str
     path: tuple[str, ...]
@@ -48,24 +54,29 @@ class Block(NamedTuple):
 
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space as single spaces."""
-    page, out, parts, stack, at, linked = page or "", [], [], [], 0, 0
+    page, out, parts, at, linked = page or "", [], [], 0, 0
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements, each with all names around its text
+    opened: Counter[str] = Counter()
 
     def add(text: str) -> None:
         nonlocal linked
         if text:
             parts.append(text)
-            if any(name == "a" for name, _ in stack):
+            if opened["a"]:
                 linked += len(text)
 
     def close() -> None:
         nonlocal linked
         raw = "".join(parts)
         if text := " ".join(html.unescape(raw).split()):
-            path = tuple(word for name, words in stack if name not in _INLINE for word in (name, *words))
-            out.append(Block(text, path, linked / len(raw)))
+            out.append(Block(text, stack[-1][1] if stack else (), linked / len(raw)))
         parts.clear()
         linked = 0
 
+    def pop(start: int) -> None:
+        opened.subtract(name for name, _ in stack[start:])
+        del stack[start:]
+
     for tag in _TAG.finditer(page):
         add(page[at:tag.start()])
         at = tag.end()
@@ -78,18 +89,29 @@ def blocks(page: str | None) -> list[Block]:
         if name not in _INLINE:
             close()
         if tag[2]:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if opened[name] else ():
                 if stack[i][0] == name:
-                    del stack[i:]
+                    pop(i)
                     break
                 if name in _INLINE and stack[i][0] not in _INLINE:
                     break
         elif name not in _VOID:
+            around = stack[-1][1] if stack else ()
             if name not in _INLINE:  # a paragraph ends where the next block starts
                 while stack and (stack[-1][0] in _INLINE or stack[-1][0] == "p"):
-                    stack.pop()
-            words = [w for found in _NAMES.findall(tag[4]) for w in _NAME.findall("".join(found).lower())] if tag[4] else []
-            stack.append((name, words))
+                    pop(len(stack) - 1)
+                closes = _CLOSES.get(name, ())
+                while any(opened[x] for x in closes):
+                    last = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in closes or stack[i][0] in _HOLDS)
+                    if stack[last][0] in _HOLDS:
+                        break
+                    pop(last)
+                words = [w for found in _NAMES.findall(tag[4]) for w in _NAME.findall("".join(found).lower())] if tag[4] else []
+                around = stack[-1][1] if stack else ()
+                if new := [w for w in (name, *words) if w not in around]:
+                    around = (*around, *dict.fromkeys(new))
+            stack.append((name, around))
+            opened[name] += 1
     add(page[at:])
     close()
     return out
@@ -131,7 +153,7 @@ class Labeller:
         self.weights = [r.normal(0, 0.15, (self.size + HIDDEN, 4 * HIDDEN)) for _ in range(2)] + [r.normal(0, 0.15, 2 * HIDDEN + 1)]
 
     @staticmethod
-    def _run(x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(x: np.ndarray, mask: np.ndarray, w: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
         h = c = np.zeros((x.shape[1], HIDDEN))
         out, steps = np.zeros((*x.shape[:2], HIDDEN)), []
         for t in range(len(x)):
@@ -141,7 +163,8 @@ class Labeller:
             g, m = np.tanh(gates[:, 3 * HIDDEN:]), mask[t][:, None]
             new = f * c + i * g
             tanh = np.tanh(new)
-            steps.append((joined, i, f, o, g, c, tanh, m))
+            if keep:  # only training goes back through them
+                steps.append((joined, i, f, o, g, c, tanh, m))
             c, h = m * new + (1 - m) * c, m * o * tanh + (1 - m) * h
             out[t] = h
         return out, steps
@@ -159,10 +182,10 @@ class Labeller:
             d_c = (1 - m) * d_c + d_new * f
         return d_w
 
-    def forward(self, x: np.ndarray, mask: np.ndarray):
+    def forward(self, x: np.ndarray, mask: np.ndarray, keep: bool = False):
         """Probability of being main text for ``x``: block by page by feature, padded where ``mask`` is 0."""
-        ahead, steps = self._run(x, mask, self.weights[0])
-        behind, back_steps = self._run(x[::-1], mask[::-1], self.weights[1])
+        ahead, steps = self._run(x, mask, self.weights[0], keep)
+        behind, back_steps = self._run(x[::-1], mask[::-1], self.weights[1], keep)
         both = np.concatenate((ahead, behind[::-1], np.ones((*x.shape[:2], 1))), 2)
         return 1 / (1 + np.exp(-both @ self.weights[2])), both, steps, back_steps
 
@@ -172,7 +195,7 @@ class Labeller:
         groups = [_padded(pages[i:i + 64]) for i in range(0, len(pages), 64)]
         for _ in range(rounds):
             for x, mask, y in groups:
-                p, both, steps, back_steps = self.forward(x, mask)
+                p, both, steps, back_steps = self.forward(x, mask, keep=True)
                 d = (p - y) * mask / mask.sum()
                 d_both = d[..., None] * self.weights[2]
                 grads = [

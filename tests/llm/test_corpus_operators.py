@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 from pyspark import TaskContext
 from pyspark.sql import Observation
@@ -111,6 +112,21 @@ def test_text_after_a_self_closed_drawing_stays():
     assert [b.text for b in blocks(page)] == ["Onetwo", "Three", "Four"]
 
 
+def test_malformed_pages_take_time_in_proportion():
+    for part in ("<li>item", "<div x=", "<div>deep", "<td>cell</x>", "<a '", "<!", "<svg "):
+        page = part * (1_000_000 // len(part))
+        start = time.perf_counter()
+        blocks(page)
+        assert time.perf_counter() - start < 20, part
+
+
+def test_items_end_where_the_next_begins():
+    page = "<ul class=menu><li class=one>A<ul><li>B<li>C</ul><li>D</ul><table><tr class=top><td>E<td>F<tr><td>G</table><p>H"
+    assert [(b.text, "one" in b.path, "top" in b.path) for b in blocks(page)] == [
+        ("A", True, False), ("B", True, False), ("C", True, False), ("D", False, False),
+        ("E", False, True), ("F", False, True), ("G", False, False), ("H", False, False)]
+
+
 def test_urls_by_rule_and_by_likeness(spark):
     urls = ["https://News.Example.org/es/1?x#y", "http://example.org/en/17", "http://a.org/", "http://xorg/", "ftp://shop.com/de/", "https://www.best-casino.example.net/en/3",
             "https://city-museum.example.net/en/3", "https://a.org", None, "no scheme", "http://a.com/fr/x?u=http://b/"]
