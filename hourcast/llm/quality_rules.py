@@ -4,8 +4,8 @@ Every document is measured against plain rules. How often a host's documents
 fail each rule says how far the host can be trusted: its failure rate is
 shrunk towards the rate of all hosts with a beta prior fitted to the hosts
 themselves, so a host with few documents isn't judged on chance. Where a
-host's shrunk rate is high, its documents are held to a stricter form of that
-rule; documents that fail nothing are kept whatever their host.
+host's shrunk rate is well above that of all hosts, its documents are held to a
+stricter form of that rule; those that pass it are kept whatever their host.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return narrow.mapInArrow(_measure, f"{kinds}, " + ", ".join(f"{m} long" for m in (*MEASURES, "n_lines")))
 
 
-def _shrunk_rates(measured: DataFrame) -> DataFrame:
-    """For each host, its shrunk failure rate of every rule (columns named after the rules)."""
+def _distrusted(measured: DataFrame, distrust: float) -> DataFrame:
+    """For each host, whether its shrunk failure rate of every rule is over ``distrust`` times that of all documents."""
     hosts = measured.where("n_words > 0").groupBy("source").agg(
         F.count("*").alias("n"), *(F.count_if(F.expr(common)).alias(rule) for rule, (common, _) in RULES.items())
     )
@@ -98,26 +98,25 @@ def _shrunk_rates(measured: DataFrame) -> DataFrame:
     def shrunk(rule: str) -> Column:
         mean, spread = priors[rule]
         weight = max(1.0, mean * (1 - mean) / max(spread, 1e-6) - 1)
-        return ((F.col(rule) + mean * weight) / (F.col("n") + weight)).alias(rule)
+        rate = (F.col(rule) + mean * weight) / (F.col("n") + weight)
+        return (rate > distrust * mean).alias(f"distrusts_{rule}")
 
-    return hosts.select("source", *map(shrunk, RULES))
+    return hosts.select(F.col("source").alias("host"), *map(shrunk, RULES))
 
 
-def judge_documents(docs: DataFrame, distrust: float = 0.3) -> DataFrame:
+def judge_documents(docs: DataFrame, distrust: float = 2.0) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
     ``docs`` needs ``doc_id``, ``source`` (the host) and ``text``; other columns
     are ignored. ``base_failed``: fewer than 50 words, or more than half of them
     in repeated 3-word windows. Otherwise a document is rejected if it fails a
     rule's common form, or its stricter form where the host's shrunk failure
-    rate of that rule exceeds ``distrust``. A null or blank text has no words
+    rate of that rule exceeds ``distrust`` times the rate of all documents. A null or blank text has no words
     and fails; documents without a source are one host; repeated rows are
     judged alike; an empty table gives an empty result.
     """
     measured = written(measure_texts(docs), "measures")
-    hosts = _shrunk_rates(measured).select(
-        F.col("source").alias("host"), *(F.expr(f"{rule} > {distrust}").alias(f"distrusts_{rule}") for rule in RULES)
-    )
+    hosts = _distrusted(measured, distrust)
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     failed = " or ".join(f"({common}) or (coalesce(distrusts_{rule}, false) and ({strict}))" for rule, (common, strict) in RULES.items())
     return measured.join(hosts, measured.source.eqNullSafe(hosts.host), "left").select(

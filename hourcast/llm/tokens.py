@@ -33,7 +33,6 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.line_break = self._encode("\n").tobytes()
         # a mark between words that is one id and changes nothing around it: a line break, or a sign if blanks have no ids
         marks = ["\n"] if self.line_break else [f" {sign} " for sign in "¶§©®°±"]

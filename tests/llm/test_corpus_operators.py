@@ -17,7 +17,7 @@ from hourcast.llm.html_text import blocks, extract_main_text, made_up_page, main
 from hourcast.llm.language_id import identify_languages
 from hourcast.llm.packing import pack_pieces
 from hourcast.llm.quality_rules import judge_documents
-from hourcast.llm.sharding import shard_documents
+from hourcast.llm.sharding import choose_shard, even_tree, grown, shard_documents
 from hourcast.llm.url_filter import example_urls, held_out_errors, judge_urls, train
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -151,7 +151,7 @@ def test_few_held_out_urls_are_judged_wrongly(spark):
 
 def test_shards_are_numbered_and_grow_into_the_new_one(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 7), 1) for i in range(5000)] + [(None, None, 1), (3, "again", 1)], "doc_id long, text string, shard int")
-    rows, more = shard_documents(docs, 10).collect(), {x.doc_id: x.shard for x in shard_documents(docs, 11).collect()}
+    rows, more = shard_documents(docs, 10).collect(), {x.doc_id: x.shard for x in shard_documents(docs, tree=grown(even_tree(10))).collect()}
     slots = {}
     for x in rows:
         slots.setdefault(x.shard, []).append(x.slot)
@@ -160,6 +160,25 @@ def test_shards_are_numbered_and_grow_into_the_new_one(spark):
     assert min(map(len, slots.values())) > 350
 
 
+def test_keys_stay_in_a_subtree_whose_weight_is_the_same(spark):
+    before = [[{0: 1.0, 1: 1.0}, {2: 2.0}], [{3: 1.0}, {4: 3.0}]]
+    after = [[{0: 0.5, 1: 1.5}, {2: 2.0}], [{3: 3.0}, {4: 1.0}]]  # moved within a rack, and within a region
+    keys = spark.range(20_000).select(choose_shard(F.col("id"), before).alias("old"), choose_shard(F.col("id"), after).alias("new"))
+    moves = {(r.old, r.new): r["count"] for r in keys.groupBy("old", "new").count().collect()}
+    assert {m for m in moves if m[0] != m[1]} == {(0, 1), (4, 3)}
+    sizes = [sum(n for (old, _), n in moves.items() if old == s) for s in range(5)]
+    assert all(abs(n - 20_000 * w / 8) < 400 for n, w in zip(sizes, (1, 1, 2, 1, 3)))
+
+
+def test_a_host_that_fails_often_is_held_to_the_stricter_rule(spark):
+    r = random.Random(8)
+    text = lambda n_symbols: " ".join([*("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(100 - n_symbols)), *"#" * n_symbols])
+    # made up: both hosts have documents with some symbols, but most of one host's are full of them
+    rows = [(i, host, text(15 if i % 10 == 0 else most)) for host, most in (("good", 0), ("bad", 60), ("other", 0), ("more", 0)) for i in range(200)]
+    kept = judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).where("n_symbols = 15").groupBy("source").agg(F.avg(F.col("kept").cast("int")))
+    assert dict(kept.collect()) == {"good": 1.0, "bad": 0.0, "other": 1.0, "more": 1.0}
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet"))
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -28,7 +28,6 @@ def path(name: str) -> str:
 
 def plain(name: str, texts) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
