@@ -1,11 +1,15 @@
-"""Analyses of the fact table's overlapping forecasts: spells of rain, and how errors grow with lead time."""
+"""Analyses of the fact table's overlapping forecasts: their versions, spells of rain, errors by lead time and their correction."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.functions.fetch import FORECAST_TIMEZONE
+from hourcast.functions.time import zoneless
+from hourcast.schemas import LOADED_MEASURES
 
 HOUR = "interval '1' hour"
 COMPARED_MEASURES = ("temperature_2m", "precipitation", "wind_speed_10m", "pressure_msl")
@@ -74,3 +78,69 @@ def forecast_error_by_lead(fact: DataFrame, measures: tuple[str, ...] = COMPARED
     ])
     long = wide.select("lead_days", F.explode(F.array(*measures)).alias("e")).filter("e.pairs > 0")
     return long.select("e.measure", "lead_days", "e.pairs", "e.bias", "e.mean_abs_error", "e.rmse")
+
+
+def forecast_versions(fact: DataFrame) -> DataFrame:
+    """The distinct forecasts of each city and hour in turn, each with the time from which, and until which, it held.
+
+    Fetches in a row that agree in all measures are one version; a forecast that
+    comes back after another one is a new version. Everything happens in one
+    shuffle and one sort by city and hour, a group being the fetches of one hour.
+    """
+    key = ["city_id", "observation_time"]
+    of_hour = Window.partitionBy(*key)
+    in_turn = of_hour.orderBy("ingestion_time", "id")
+    values = F.struct(*LOADED_MEASURES)
+    fetches = fact.filter(F.col("city_id").isNotNull()).select(
+        *key, "ingestion_time", *LOADED_MEASURES, F.row_number().over(in_turn).alias("place"),
+        values.eqNullSafe(F.lag(values).over(in_turn)).alias("unchanged"), F.count(F.lit(1)).over(of_hour).alias("fetches"),
+    )
+    by_place = of_hour.orderBy("place")
+    end = F.coalesce(F.lead("place").over(by_place), F.col("fetches") + 1)
+    return fetches.filter(~F.col("unchanged")).select(
+        *key, F.col("ingestion_time").alias("valid_from"), F.lead("ingestion_time").over(by_place).alias("valid_to"),
+        (end - F.col("place")).cast("bigint").alias("n_fetches"), *LOADED_MEASURES,
+    )
+
+
+#: Days of fetches before the cutoff that a correction learns from: long enough for every hour of the day, short enough for one season.
+LEARNED_DAYS = 14
+#: Fetches of a city at an hour of the day that make it a usual temperature.
+MIN_FETCHES = 5
+#: Forecasts this many degrees from the usual temperature are taken for faults of the service.
+MAX_DEVIATION = 15.0
+#: Weight of the assumption that forecasts are right, in squared degrees; it fades as pairs of forecast and truth come in.
+PRIOR_WEIGHT = 20.0
+
+
+def correct_temperatures(fact: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+    """``id`` and ``corrected_temperature`` of all forecasts fetched from ``cutoff`` on (by default the last 7 days).
+
+    Forecasts scatter the more, the further they look ahead. So each is moved
+    towards what is usual in its city at that hour of the day, by as much as
+    would have been best for earlier forecasts with its lead time. Both are
+    learned from rows fetched before the cutoff only. A city unknown by then
+    keeps its forecasts.
+    """
+    if cutoff is None:
+        latest = fact.agg(F.max("ingestion_time")).first()[0]
+        cutoff = (latest or dt.datetime(1970, 1, 1)) - dt.timedelta(days=7)
+    fetched = F.col("ingestion_time")
+    rows = fact.filter(F.col("city_id").isNotNull() & F.col("temperature_2m").isNotNull()).select(
+        "id", "city_id", "observation_time", "ingestion_time", F.col("temperature_2m").cast("double").alias("forecast"),
+        F.hour("observation_time").alias("hour"), lead_days(F.col("observation_time"), fetched).alias("lead"),
+    )
+    past = rows.filter((fetched < zoneless(cutoff)) & (fetched >= zoneless(cutoff - dt.timedelta(days=LEARNED_DAYS))))
+    usual = past.groupBy("city_id", "hour").agg(F.median("forecast").alias("usual"), F.count(F.lit(1)).alias("n"))
+    usual = usual.filter(F.col("n") >= MIN_FETCHES).drop("n")
+
+    last = past.groupBy("city_id", "observation_time").agg(F.max(F.struct("ingestion_time", "lead", "forecast")).alias("truth"))
+    pairs = past.join(last.filter("truth.lead <= 0"), ["city_id", "observation_time"]).filter("ingestion_time < truth.ingestion_time")
+    off, truly_off = F.col("forecast") - F.col("usual"), F.col("truth.forecast") - F.col("usual")
+    likely = (F.abs(off) <= MAX_DEVIATION) & (F.abs(truly_off) <= MAX_DEVIATION)
+    trust = pairs.join(usual, ["city_id", "hour"]).filter(likely).groupBy("lead").agg(
+        ((F.sum(off * truly_off) + PRIOR_WEIGHT) / (F.sum(off * off) + PRIOR_WEIGHT)).alias("trust")
+    )
+    new = rows.filter(fetched >= zoneless(cutoff)).join(usual, ["city_id", "hour"], "left").join(trust, "lead", "left")
+    moved = F.col("usual") + F.when(F.abs(off) <= MAX_DEVIATION, off * F.coalesce("trust", F.lit(1.0))).otherwise(0.0)
+    return new.select("id", F.coalesce(moved, "forecast").alias("corrected_temperature"))

@@ -10,6 +10,10 @@ the JVM.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,3 +196,61 @@ def fetch_latency(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].alias("p95_ms"),
         "max_ms",
     )
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# Paths that a task adds up before it hands them on.
+_HELD_PATHS = 100_000
+
+
+def value_types(body: str) -> set[tuple[str, str]]:
+    """Path and type of every value in a JSON text; all elements of an array share a path."""
+    found, todo = set(), [("$", [json.loads(body, parse_int=float)])]
+    while todo:
+        path, values = todo.pop()
+        types = set(map(type, values))
+        found.update((path, _JSON_TYPES[t]) for t in types)
+        if dict in types or list in types:
+            for value in values:
+                if type(value) is dict:
+                    todo += [(f"{path}.{key}", [x]) for key, x in value.items()]
+                elif type(value) is list:
+                    todo.append((f"{path}[]", value))
+    return found
+
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def handed_on() -> pa.RecordBatch:
+        # half a surrogate pair, which JSON can name, is no text
+        paths = [path.encode("utf-8", "replace").decode() for path, _ in held]
+        counts, first, last = zip(*held.values()) if held else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array([t for _, t in held], pa.string()), pa.array(counts, pa.int64()),
+             pa.array(first, pa.timestamp("us")), pa.array(last, pa.timestamp("us"))],
+            ["path", "type", "n", "first_seen", "last_seen"],
+        )
+
+    held: dict[tuple[str, str], tuple] = {}
+    for batch in batches:
+        for body, at in zip(batch.column("body").to_pylist(), batch.column("requested_at").to_pylist()):
+            for key in value_types(body):
+                n, first, last = held.get(key, (0, at, at))
+                held[key] = n + 1, min(first, at), max(last, at)
+            if len(held) > _HELD_PATHS:
+                yield handed_on()
+                held = {}
+    yield handed_on()
+
+
+def payload_fields(attempts: DataFrame) -> DataFrame:
+    """Every path and type of value in the successful responses: how many have it, first and last seen.
+
+    Bodies may hold any fields at any depth, which no declared schema can list, so
+    each is walked in Python; a task hands on one row for each path and type.
+    """
+    failure = fetch_failure(F.col("http_status"), is_json(F.col("body")))
+    bodies = attempts.filter(failure.isNull()).select("body", "requested_at")
+    seen = bodies.mapInArrow(_sightings, "path string, type string, n long, first_seen timestamp_ntz, last_seen timestamp_ntz")
+    return seen.groupBy("path", "type").agg(
+        F.sum("n").alias("n_responses"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.operators import audit, forecasts
+from hourcast.operators import audit, forecasts, ingest
 from hourcast.plans.queries import FLATTEN_HOURLY_SQL, LOADED_FACT_SQL, PARSE_HOUR_SQL
 from hourcast.sources.tables import read_table
 
@@ -97,6 +97,16 @@ def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_error_by_lead(read_table(spark, tables_dir, "fact_hourly"))
 
 
+def correct_temperature_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature forecasts of the last 7 days, corrected by what earlier ones teach."""
+    return forecasts.correct_temperatures(read_table(spark, tables_dir, "fact_hourly"))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and type ever seen in a response, with its first and last sighting."""
+    return ingest.payload_fields(read_table(spark, tables_dir, "fetch_log"))
+
+
 # What becomes of every document's rows in a load into the given fact table.
 ACCOUNT_FOR_LOAD_SQL = f"""
 WITH docs AS (SELECT DISTINCT ON (_id) _id, city FROM raw_forecasts),
@@ -166,3 +176,52 @@ SELECT l.city, l.latitude, l.longitude, coalesce(a.good, FALSE) AS ok,
        CASE WHEN a.good AND json_type(body, '$.hourly.time') = 'ARRAY' THEN CAST(json_array_length(body, '$.hourly.time') AS INT) END AS n_hours
 FROM locations l LEFT JOIN a ON a.city = l.city AND a.latitude = l.latitude AND a.longitude = l.longitude
 """
+
+# The same for the documents that no committed batch of the ledger lists.
+RESUME_LOAD_SQL = f"""
+WITH listed AS (SELECT committed_at IS NOT NULL AS done, unnest(source_doc_ids) AS id FROM load_ledger),
+raw_forecasts AS (SELECT * FROM main.raw_forecasts r WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.done AND l.id = r._id))
+SELECT a._id, EXISTS (SELECT 1 FROM listed l WHERE l.id = a._id) AS retried, n_rows, inserted, existing + repeated AS skipped,
+       untimed + rejected + unmatched AS lost
+FROM ({ACCOUNT_FOR_LOAD_SQL}) a
+"""
+
+PURGE_STAGING_SQL = """
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY city_name, observation_time, ingestion_time, temperature_2m, precipitation, wind_speed_10m, wind_direction_10m,
+                               relative_humidity_2m, pressure_msl, cloud_cover, source_doc_id, processed ORDER BY id) AS place,
+         EXISTS (SELECT 1 FROM city_dim d JOIN fact_hourly f USING (city_id)
+                 WHERE d.city_name = s.city_name AND f.observation_time = s.observation_time AND f.ingestion_time = s.ingestion_time) AS stored
+  FROM staging_hourly s),
+c AS (SELECT city_name, CASE WHEN NOT coalesce(processed, FALSE) THEN 'waiting' WHEN stored THEN 'promoted' WHEN place > 1 THEN 'repeated' ELSE 'lost' END AS class FROM s)
+SELECT city_name, count(*) AS n_rows, count(*) FILTER (class = 'waiting') AS waiting, count(*) FILTER (class = 'promoted') AS promoted,
+       count(*) FILTER (class = 'repeated') AS repeated, count(*) FILTER (class = 'lost') AS lost
+FROM c GROUP BY city_name
+"""
+
+COMPACT_FORECAST_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, (temperature_2m, precipitation, wind_speed_10m, wind_direction_10m, relative_humidity_2m, pressure_msl, cloud_cover) AS m
+  FROM fact_hourly WHERE city_id IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER w > 1 AND m IS NOT DISTINCT FROM lag(m) OVER w AS unchanged
+  FROM v WINDOW w AS (PARTITION BY city_id, observation_time ORDER BY ingestion_time, id)),
+g AS (
+  SELECT *, count(*) FILTER (NOT unchanged) OVER (PARTITION BY city_id, observation_time ORDER BY ingestion_time, id) AS version FROM n)
+SELECT city_id, observation_time, min(ingestion_time) AS valid_from,
+       lead(min(ingestion_time)) OVER (PARTITION BY city_id, observation_time ORDER BY version) AS valid_to, count(*) AS n_fetches,
+       any_value(temperature_2m) AS temperature_2m, any_value(precipitation) AS precipitation, any_value(wind_speed_10m) AS wind_speed_10m,
+       any_value(wind_direction_10m) AS wind_direction_10m, any_value(relative_humidity_2m) AS relative_humidity_2m,
+       any_value(pressure_msl) AS pressure_msl, any_value(cloud_cover) AS cloud_cover
+FROM g GROUP BY city_id, observation_time, version
+"""
+
+BACKFILL_SOIL_MEASURES_SQL = """
+WITH d AS (SELECT DISTINCT ON (_id) _id, data.hourly AS h FROM raw_forecasts),
+f AS (
+  SELECT f.id, d.h, list_position(d.h.time, strftime(f.observation_time, '%Y-%m-%dT%H:%M')) AS place
+  FROM fact_hourly f LEFT JOIN d ON d._id = f.source_doc_id)
+SELECT id, CASE WHEN place > 0 THEN h.soil_temperature_0_to_7cm[place] END AS soil_temperature_0_to_7cm,
+       CASE WHEN place > 0 THEN h.soil_moisture_0_to_7cm[place] END AS soil_moisture_0_to_7cm
+FROM f
+"""

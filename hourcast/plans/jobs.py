@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import zoneless
-from hourcast.operators import ingest, monitoring
+from hourcast.operators import forecasts, ingest, monitoring, upkeep
 from hourcast.operators import warehouse as ops
 from hourcast.plans.load import clock, new_run_id
 from hourcast.schemas import COLLECTOR_RUNS_SCHEMA, FETCH_LOG_SCHEMA, METRIC_SAMPLES_SCHEMA
@@ -281,3 +281,23 @@ def read_rollup(spark: SparkSession, wh: wt.Warehouse) -> DataFrame:
     )
     return latest.select("window_start", "metric", "label", "r.samples", "r.values", "r.min_value", "r.max_value",
                          "r.last_value")
+
+
+def store_by_day(rows: DataFrame, time_column: str, target: str) -> DataFrame:
+    """Write rows into one partition a day of ``time_column``, sorted by city and hour; returns them as stored."""
+    dated = rows.withColumn("stored_day", F.to_date(time_column)).hint("rebalance", "stored_day")
+    dated.sortWithinPartitions("stored_day", "city_id", "observation_time").write.partitionBy("stored_day").parquet(target)
+    return rows.sparkSession.read.schema(dated.schema).parquet(target).drop("stored_day")
+
+
+def compact_forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact table's forecasts as versions, each with the time from which it held."""
+    versions = forecasts.forecast_versions(read_table(spark, tables_dir, "fact_hourly"))
+    return store_by_day(versions, "observation_time", new_workspace(spark, "forecast-versions"))
+
+
+def backfill_soil_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact table with soil temperature and moisture added; returns these by row id."""
+    fact, docs = (read_table(spark, tables_dir, t) for t in ("fact_hourly", "raw_forecasts"))
+    stored = store_by_day(upkeep.with_soil_measures(fact, docs), "ingestion_time", new_workspace(spark, "fact-with-soil"))
+    return stored.select("id", *upkeep.SOIL_MEASURES)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.time import zoneless
-from hourcast.operators import audit
+from hourcast.operators import audit, upkeep
 from hourcast.operators import warehouse as ops
 from hourcast.operators.flatten import transform_documents
 from hourcast.schemas import FACT_KEY, LOADED_MEASURES
 from hourcast.sources import warehouse_tables as wt
 from hourcast.sources.tables import read_raw
 from hourcast.sources.warehouse_tables import Warehouse
-from hourcast.session import broadcast_if_small
+from hourcast.session import broadcast_if_small, new_workspace
 
 TRANSFORM_JOB = "forecast_transform"
 
@@ -200,7 +200,15 @@ def account_for_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.
     """
     now = now or clock()
     promotion_id = new_run_id("accounted", now)
-    docs, dim, fact = read_raw(spark, raw_path), wt.read_dimension(spark, wh.dim), wt.read_fact(spark, wh)
+    accounts, inserted, last_id = _load_with_accounts(spark, wh, read_raw(spark, raw_path), promotion_id, now)
+    wt.record_promotion(spark, wh, promotion_id, [], now, last_id, inserted)
+    return accounts
+
+
+def _load_with_accounts(spark: SparkSession, wh: Warehouse, docs: DataFrame, promotion_id: str,
+                        now: dt.datetime) -> tuple[DataFrame, int, int | None]:
+    """Write what the load ``promotion_id`` inserts, loses and counts; returns the counts by document, rows inserted and their greatest id."""
+    dim, fact = wt.read_dimension(spark, wh.dim), wt.read_fact(spark, wh)
     rows = audit.flattened_with_reason(docs, dim)
     # A document's stored copies yield the same rows.
     lost = rows.filter(F.col("reason").isNotNull()).dropDuplicates(["source_doc_id", "position"])
@@ -208,8 +216,54 @@ def account_for_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.
     accounts = f"{wh.load_accounts}/load={promotion_id}"
     audit.account_for_rows(docs, rows, fact).write.parquet(accounts)
     inserted, last_id = insert_new_rows(spark, wh, rows.filter(F.col("reason").isNull()), promotion_id, now)
+    return spark.read.parquet(accounts), inserted, last_id
+
+
+def resume_load(spark: SparkSession, wh: Warehouse, raw_path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Load the documents that no committed load has taken up, and account for their rows.
+
+    The ledger of documents alone decides what is open. The open ids are fixed
+    first, so documents that arrive meanwhile are left to the next run. One entry
+    written last commits the fact rows and the documents together.
+    Returns one row per document: whether a dead load had ``retried`` it before,
+    and its rows ``inserted``, ``skipped`` (known or repeated) and ``lost``.
+    """
+    now = now or clock()
+    promotion_id = new_run_id("resumed", now)
+    docs, known = read_raw(spark, raw_path), wt.read_documents(spark, wh).withColumnRenamed("source_doc_id", "_id")
+    open_ids = docs.select("_id").distinct().join(known, "_id", "left").filter("committed is null or not committed")
+    path = new_workspace(spark, "open-documents")
+    open_ids.select("_id", F.col("committed").isNotNull().alias("retried")).write.parquet(path)
+    taken = spark.read.parquet(path)
+    accounts, inserted, last_id = _load_with_accounts(spark, wh, docs.join(taken, "_id", "left_semi"), promotion_id, now)
+    wt.record_documents(taken.select(F.col("_id").alias("source_doc_id")), wh, promotion_id)
     wt.record_promotion(spark, wh, promotion_id, [], now, last_id, inserted)
-    return spark.read.parquet(accounts)
+    return accounts.join(taken, "_id").select(
+        "_id", "retried", "n_rows", "inserted", (F.col("existing") + F.col("repeated")).alias("skipped"),
+        (F.col("untimed") + F.col("rejected") + F.col("unmatched")).alias("lost"),
+    )
+
+
+def purge_staging(spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:
+    """Drop staged rows that reached the fact table and repeats; rows that wait or were lost stay.
+
+    The rows that stay are written as a new load batch. One ledger entry then puts
+    it in place of the batches that were there at the start: until then staging is
+    as before, and what is staged meanwhile is in no replaced batch.
+    Returns the counts of each city name (see :func:`upkeep.purge_report`).
+    """
+    now = now or clock()
+    batches = sorted(r[0] for r in wt.staged_batches(spark, wh).distinct().collect())
+    load_batch = new_run_id("purged", now)
+    staging = wt.read_staging(spark, wh).filter(F.col("load_batch").isin(*batches))
+    path = new_workspace(spark, "staged-fates")
+    upkeep.staged_fates(staging, wt.read_dimension(spark, wh.dim), wt.read_fact(spark, wh)).write.parquet(path)
+    fates = spark.read.parquet(path)
+    kept = fates.filter(F.col("fate").isin(upkeep.WAITING, upkeep.LOST))
+    wt.append_staging(kept.hint("rebalance"), wh, load_batch)
+    size = kept.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last_id")).first()
+    wt.record_load_run(spark, wh, load_batch, size["last_id"], now, size["n"], 0, batches)
+    return upkeep.purge_report(fates)
 
 
 def recover_lost_rows(spark: SparkSession, wh: Warehouse, now: dt.datetime | None = None) -> DataFrame:

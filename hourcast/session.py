@@ -45,11 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def count_files(spark: SparkSession, path: str, ending: str) -> int:
-    """How many files directly below ``path`` have names with this ending."""
+def count_files(spark: SparkSession, path: str, ending: str, below: int | None = None) -> int:
+    """How many files directly below ``path``, of fewer bytes than ``below`` if given, have names with this ending."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sum(status.getPath().getName().endswith(ending) for status in fs.listStatus(hadoop_path))
+    files = [status for status in fs.listStatus(hadoop_path) if status.getPath().getName().endswith(ending)]
+    return sum(below is None or status.getLen() < below for status in files)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
