@@ -219,9 +219,9 @@ def approx_box_stats(
     )
 
 
-def distinct_cities(flat: DataFrame) -> DataFrame:
-    """Distinct city values of the analysis frame, NULL included once."""
-    return flat.select("city").distinct()
+def distinct_cities(docs: DataFrame) -> DataFrame:
+    """Distinct city values of the analysis frame, NULL included once: those of documents with at least one hour."""
+    return docs.filter(F.size("data.hourly.time") > 0).select("city").distinct()
 
 
 def city_totals(docs: DataFrame) -> DataFrame:

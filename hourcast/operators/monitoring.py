@@ -225,14 +225,14 @@ def hold_last_value(samples: DataFrame) -> DataFrame:
     """Every series at every sample time, holding its last known value.
 
     The grid is each distinct sample_time crossed with each series from the
-    series' first non-NULL value on (that grid is the result). It is built
-    per day, by an equi-join of each series' active days with that day's
-    sample times. Values are filled forward inside each (series, day); the
+    series' first non-NULL value on (that grid is the result). Each active day
+    of a series gets that day's sample times as one list and unfolds them where
+    it is, so the join itself has a row per series and day. Values are filled forward inside each (series, day); the
     value an earlier day ended with comes from a per-day summary, whose
     window holds one row per day of a series.
     """
     points = _series_points(samples).withColumn("day", F.to_date("sample_time"))
-    times = samples.select("sample_time").distinct().withColumn("day", F.to_date("sample_time"))
+    times = samples.groupBy(F.to_date("sample_time").alias("day")).agg(F.collect_set("sample_time").alias("times"))
     first = points.filter(F.col("value").isNotNull()).groupBy(*SERIES).agg(F.min("sample_time").alias("first_time"))
     last_day = times.agg(F.max("day").alias("last_day"))
     series_days = first.crossJoin(F.broadcast(last_day)).select(
@@ -240,7 +240,7 @@ def hold_last_value(samples: DataFrame) -> DataFrame:
         "first_time",
         F.explode(F.sequence(F.to_date("first_time"), F.col("last_day"))).alias("day"),
     )
-    grid = series_days.join(times, "day").filter(F.col("sample_time") >= F.col("first_time"))
+    grid = series_days.join(times, "day").withColumn("sample_time", F.explode("times")).filter(F.col("sample_time") >= F.col("first_time"))
     joined = (
         grid.alias("g")
         .join(points.alias("p"), _same_series_and("g", "p", "sample_time"), "left")

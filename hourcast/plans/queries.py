@@ -356,7 +356,7 @@ DISTINCT_CITIES_SQL = f"SELECT DISTINCT city FROM ({ANALYSIS_FRAME_SQL})"
 
 def distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places present in the analysis frame."""
-    return analytics.distinct_cities(_frame(spark, tables_dir))
+    return analytics.distinct_cities(_raw(spark, tables_dir))
 
 
 PREVIEW_SQL = f"""
