@@ -10,8 +10,8 @@ from hourcast.schemas import PAYLOAD_SCHEMA, REQUESTED_VARIABLES
 # Time zone every forecast is requested in.
 FORECAST_TIMEZONE = "Europe/Paris"
 
-# Spark's reader would take text in single quotes for JSON.
-_STRICT = {"allowSingleQuotes": "false"}
+# Spark's reader would take text in single quotes, and bare words like INF or NaN, for JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 

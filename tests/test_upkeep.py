@@ -110,6 +110,7 @@ def test_every_field_of_a_response_is_seen(spark):
     bodies = [
         (200, '{"a": [1, {"b": null}, [true]], "a b": "x", "c": 1, "c": {}}', 0), (200, ' { "c" : { } } ', 2), (500, '{"e": 1}', 0),
         (200, "{'f': 1}", 0), (200, "[]", 1), (200, '{"half\\ud800": 1e999}', 1), (None, None, 0),
+        (200, '{"g": INF}', 0), (200, '{"g": NaN}', 0),
     ]
     rows = [{"attempt_id": i, "http_status": s, "body": b, "requested_at": INGESTED + dt.timedelta(days=d)} for i, (s, b, d) in enumerate(bodies)]
     got = {(r.path, r.type): (r.n_responses, (r.first_seen - INGESTED).days, (r.last_seen - INGESTED).days)
