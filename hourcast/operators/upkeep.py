@@ -45,15 +45,18 @@ def purge_report(fates: DataFrame) -> DataFrame:
 def with_soil_measures(fact: DataFrame, docs: DataFrame) -> DataFrame:
     """All fact rows and columns, with soil temperature and moisture as each row's source document holds them.
 
-    Each document is unfolded by its own hours, so the join takes a row per hour
-    instead of whole arrays; an hour listed twice counts where it stands first.
+    Each document's arrays travel once, whole, to its fact rows, which look their
+    hour up in them; an hour listed twice counts where it stands first. Stored
+    copies of a document are equal, so any of them will do.
     Columns of these names in ``fact`` are replaced, so doing it twice changes nothing.
     """
     hourly = F.col("data.hourly")
-    hours = docs.select("_id", *[hourly[m].alias(m) for m in SOIL_MEASURES], F.posexplode(hourly["time"]).alias("position", "time"))
-    values = F.struct("position", *[F.get(m, F.col("position")).alias(m) for m in SOIL_MEASURES])
-    known = hours.groupBy(F.col("_id").alias("source_doc_id"), "time").agg(F.min(values).alias("soil"))
+    arrays = docs.select(F.col("_id").alias("source_doc_id"), hourly["time"].alias("_times"), *[hourly[m].alias(m) for m in SOIL_MEASURES])
+    # dealt out first, so that no task sorts the arrays of a whole scan to find the copies
+    known = arrays.repartition("source_doc_id").dropDuplicates(["source_doc_id"])
     kept = fact.drop(*SOIL_MEASURES)
-    written_time = F.date_format("observation_time", "yyyy-MM-dd'T'HH:mm")
-    joined = kept.withColumn("time", written_time).join(known, ["source_doc_id", "time"], "left")
-    return joined.select(*kept.columns, *[F.col(f"soil.{m}").alias(m) for m in SOIL_MEASURES])
+    hour = F.date_format("observation_time", "yyyy-MM-dd'T'HH:mm")
+    position = F.nullif(F.array_position("_times", hour), F.lit(0)) - 1
+    return kept.join(known, "source_doc_id", "left").select(
+        *kept.columns, *[F.get(m, position.cast("int")).alias(m) for m in SOIL_MEASURES]
+    )

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from hourcast.operators import upkeep
 from hourcast.operators import warehouse as ops
 from hourcast.plans import queries as q
 from hourcast.sources.tables import read_table
@@ -97,3 +98,9 @@ def test_box_statistics_reuse_the_value_counts(spark):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final and "ReusedExchange" in final
+
+
+def test_soil_measures_unfold_no_document(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(upkeep.with_soil_measures(read_table(spark, folder, "fact_hourly"), read_table(spark, folder, "raw_forecasts")))
+    assert "Generate" not in plan and "source_doc_id" in plan
