@@ -104,3 +104,8 @@ def test_soil_measures_unfold_no_document(spark):
     folder = data_dir("sf0.001")
     plan = _plan(upkeep.with_soil_measures(read_table(spark, folder, "fact_hourly"), read_table(spark, folder, "raw_forecasts")))
     assert "Generate" not in plan and "source_doc_id" in plan
+
+
+def test_constraint_keys_are_dealt_out_before_they_are_counted(spark):
+    plan = _plan(q.check_constraints(spark, data_dir("sf0.001")))
+    assert re.search(r"Arguments: hashpartitioning\(city_name.*, observation_time.*, ingestion_time.*REPARTITION_BY_COL", plan)
