@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import upkeep
 from hourcast.operators import warehouse as ops
+from hourcast.plans import load
 from hourcast.plans import queries as q
+from hourcast.session import new_workspace
+from hourcast.sources import warehouse_tables as wt
 from hourcast.sources.tables import read_table
 
 from .conftest import data_dir
@@ -41,9 +44,6 @@ def test_fact_scan_is_limited_to_the_batch_range(spark):
 
 
 def test_fact_partitions_are_pruned_to_the_batch_days(spark):
-    from hourcast.session import new_workspace
-    from hourcast.sources import warehouse_tables as wt
-
     wh = wt.Warehouse(new_workspace(spark, "pruning"))
     wt.import_fact(spark, read_table(spark, data_dir("sf0.001"), "fact_hourly"), wh, dt.datetime(2026, 5, 1))
     fact = wt.read_fact(spark, wh)
@@ -81,9 +81,6 @@ def test_hot_place_is_counted_map_side(spark):
 def test_fact_files_are_sorted_by_city_and_hour(spark):
     import pyarrow.parquet as pq
 
-    from hourcast.session import new_workspace
-    from hourcast.sources import warehouse_tables as wt
-
     wh = wt.Warehouse(new_workspace(spark, "sorted-fact"))
     wt.import_fact(spark, read_table(spark, data_dir("sf0.01"), "fact_hourly"), wh, dt.datetime(2026, 5, 1))
     files = [r[0] for r in spark.read.parquet(wh.fact).select(F.input_file_name()).distinct().collect()]
@@ -109,3 +106,11 @@ def test_soil_measures_unfold_no_document(spark):
 def test_constraint_keys_are_dealt_out_before_they_are_counted(spark):
     plan = _plan(q.check_constraints(spark, data_dir("sf0.001")))
     assert re.search(r"Arguments: hashpartitioning\(city_name.*, observation_time.*, ingestion_time.*REPARTITION_BY_COL", plan)
+
+
+def test_staged_rows_are_not_shuffled(spark, monkeypatch):
+    wh, plans = wt.Warehouse(new_workspace(spark, "staging")), []
+    append = wt.append_staging
+    monkeypatch.setattr(wt, "append_staging", lambda rows, *args: plans.append(_plan(rows)) or append(rows, *args))
+    load.stage_documents(spark, wh, read_table(spark, data_dir("sf0.001"), "raw_forecasts"), dt.datetime(2026, 5, 1))
+    assert "REBALANCE" not in plans[0] and wt.read_staging(spark, wh).count() > 0
