@@ -12,12 +12,17 @@ always leaves half a line whole.
 Where more words may differ, the edits cut a line into segments, one of which
 has at least ``SEGMENT`` words. From every run of so many words the same short
 run is picked wherever it stands, so near copies have a pick in common. Lines
-are compared if they share one of their rarest picks: so many that the allowed
-edits can't have changed them all. Common passages thus pair nothing.
+are grouped if they share one of their rarest picks: so many that the allowed
+edits can't have changed them all. A group may still be large, as all lines with
+a common passage are in it. So its lines are compared with the earliest one only,
+then grouped anew by words that they have and the earliest one lacks: near copies
+have one of those in common, unless both have hardly any. Only what is still
+together after ``ROUNDS`` such steps is compared pair by pair.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -40,6 +45,8 @@ EDIT_WORDS = 20
 SEGMENT = 13
 #: Words of the short run that is picked from each segment.
 PICK = 5
+#: How often groups of long lines are split by what sets their lines apart from the earliest one.
+ROUNDS = 2
 #: Bits (16 MB) that tell tasks which lines to look at again; with more lines than bits they only see more of them.
 FILTER_BITS = 1 << 27
 
@@ -205,6 +212,30 @@ def _check(batches: Iterator[pa.RecordBatch], alike: Callable[[str, str], bool])
         yield batch.select(["line_key"]).filter(pa.array([alike(*x) for x in lines], pa.bool_()))
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each line is few edits away from the earlier one, and the marks by which it is grouped anew.
+
+    Of its words that the earlier line lacks (or has less often), the longest are
+    its marks: one more than there may be edits, so that near copies share one.
+    A line with fewer such words has an empty mark too.
+    """
+    last, theirs = None, Counter()
+    for batch in batches:
+        alike, marks = [], []
+        for line, earlier in zip(batch.column("line").to_pylist(), batch.column("earlier").to_pylist()):
+            if earlier != last:
+                last, theirs = earlier, Counter(earlier.encode().lower().split())
+            words = line.encode().lower().split()
+            edits = len(words) // (EDIT_WORDS - 1)  # it may be the shorter one of a pair
+            own = [(-len(word), word, k) for word, n in (Counter(words) - theirs).items() for k in range(theirs[word], theirs[word] + n)]
+            marks.append([b"%b %d" % (word, k) for _, word, k in sorted(own)[:edits + 1]] + [b""] * (len(own) <= edits))
+            alike.append(len(own) <= edits and few_edits_apart(line, earlier))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("line_key", "earlier_key", "first", "n_words")), pa.array(alike, pa.bool_()), pa.array(marks, pa.list_(pa.binary()))],
+            ["line_key", "earlier_key", "first", "n_words", "alike", "marks"],
+        )
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, alike: Callable[[str, str], bool]) -> DataFrame:
     """``line_key`` of the pairs ``(line_key, earlier_key)`` whose lines are alike."""
     earlier = lines.select(F.col("line_key").alias("earlier_key"), F.col("line").alias("earlier"))
@@ -234,17 +265,37 @@ def _rare_picks(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _long_copies(picks: DataFrame, lines: DataFrame) -> DataFrame:
     """``line_key`` of long lines with an earlier line few edits away."""
-    # most copies are like the first line with their pick; only the others are compared with every line that shares one
-    earliest = picks.groupBy("pick").agg(F.min(F.struct("first", "line_key")).alias("match"))
-    nearest = picks.join(earliest, "pick").where("match.first < first").select("line_key", F.col("match.line_key").alias("earlier_key")).distinct()
-    found = written(_verified(nearest, lines, few_edits_apart).distinct(), "long_copies")
-    one, other = picks.join(found, "line_key", "left_anti").alias("one"), picks.alias("other")
+    groups, found = picks.withColumnRenamed("pick", "group"), None
+    place = picks.schema["first"].dataType.simpleString()
+    earlier = lines.select(F.col("line_key").alias("earlier_key"), F.col("line").alias("earlier"))
+    for _ in range(ROUNDS):
+        earliest = groups.groupBy("group").agg(F.min(F.struct("first", "line_key")).alias("match"))
+        nearest = groups.join(earliest, "group").where("match.first < first").select("line_key", F.col("match.line_key").alias("earlier_key"), "first", "n_words")
+        compared = written(
+            nearest.dropDuplicates(["line_key", "earlier_key"]).join(lines, "line_key").join(earlier, "earlier_key")
+            .select("line_key", "earlier_key", "first", "n_words", "line", "earlier")
+            .mapInArrow(_compare, f"line_key long, earlier_key long, first {place}, n_words int, alike boolean, marks array<binary>"),
+            "compared_lines",
+        )
+        alike = compared.where("alike").select("line_key")
+        found = (alike if found is None else found.union(alike)).distinct()
+        of_group = Window.partitionBy("group")
+        groups = written(
+            compared.join(found.withColumn("known", F.lit(True)), "line_key", "left")
+            .select(F.explode("marks").alias("mark"), "line_key", "earlier_key", "first", "n_words", "known")
+            .select(F.xxhash64("earlier_key", "mark").alias("group"), "line_key", "first", "n_words", "known")
+            # groups of one line, or of known copies only, have nothing more to tell
+            .withColumns({"n": F.count("*").over(of_group), "n_known": F.count("known").over(of_group)})
+            .where("n > 1 and n_known < n").select("group", "line_key", "first", "n_words"),
+            "line_groups",
+        )
+    one, other = groups.join(found, "line_key", "left_anti").alias("one"), groups.alias("other")
     pairs = one.join(other, F.expr(
-        "one.pick = other.pick and other.first < one.first "
+        "one.group = other.group and other.first < one.first "
         f"and abs(one.n_words - other.n_words) <= floor(greatest(one.n_words, other.n_words) / {EDIT_WORDS})"
     ))
     pairs = pairs.select(F.col("one.line_key").alias("line_key"), F.col("other.line_key").alias("earlier_key")).distinct()
-    return found.union(_verified(pairs.join(nearest, ["line_key", "earlier_key"], "left_anti"), lines, few_edits_apart)).distinct()
+    return found.union(_verified(pairs, lines, few_edits_apart)).distinct()
 
 
 def _near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:

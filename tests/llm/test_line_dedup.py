@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from hourcast.llm import line_dedup
 from hourcast.llm.line_dedup import EDIT_WORDS, MIN_CHARS, MIN_NEAR, MIN_WORDS, few_edits_apart, one_edit_apart, remove_repeated_lines
 
 
@@ -85,6 +86,20 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert 20 < sum(want[d] == text for d, text in rows) < 90
 
 
+def test_lines_around_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    r = random.Random(7)
+    words = lambda n: [f"w{r.randrange(10_000)}" for _ in range(n)]
+    passage = words(60)
+    lines = [words(10) + passage for _ in range(120)]
+    lines.append(lines[60][:4] + ["changed"] + lines[60][5:])  # made up: a near copy of a line that isn't the first
+    verified, pairs = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda found, *rest: pairs.append(found.count()) or verified(found, *rest))
+    rows = [(d, " ".join(line)) for d, line in enumerate(lines)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.text for x in got} == dict(rows) | {120: ""}
+    assert sum(pairs) < 2 * len(lines)
+
+
 def test_few_edits_equal_the_edit_distance():
     r = random.Random(6)
     for _ in range(300):
