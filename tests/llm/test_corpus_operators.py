@@ -18,6 +18,7 @@ from hourcast.llm.language_id import identify_languages
 from hourcast.llm.packing import pack_pieces
 from hourcast.llm.quality_rules import judge_documents
 from hourcast.llm.sharding import choose_shard, even_tree, grown, shard_documents
+from hourcast.llm.storage import written
 from hourcast.llm.url_filter import example_urls, held_out_errors, judge_urls, train
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -185,4 +186,4 @@ def test_pipeline_stages_keep_the_columns(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, docs, folder)
         assert left.columns == docs.columns and 0 < left.count() <= docs.count()
-        docs = left.limit(300)
+        docs = written(left.limit(300), "some_documents")  # a limit may take other rows each time it runs
