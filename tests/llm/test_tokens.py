@@ -19,6 +19,7 @@ FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 TEXTS = [
     "Plain words, and some more: don't they're 1234.", "", None, " leading", "trailing ", "two  blanks", "a\nb \n c\n\nd", "\n", " ",
     "tab\there there x", "<|endoftext|> is text", "¶ § a¶b © ®", "\0 zero \0", "ÉTÉ Straße 漢字 🙂🙂 é", "x " * 3000, "a.b 3.14, x,, y.. _. ². ok.", "word\nword\n word",
+    "İ. Xİ, क़.", "a\xa0\n b", "tab\t b\xa0c", "a   b\n\n\nc  ", "h\u0331 H\u0331",
 ]
 
 
@@ -41,6 +42,18 @@ def test_ids_equal_those_of_the_whole_text(name):
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == plain(name, texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_in_use_are_encoded_once(name, monkeypatch):
+    monkeypatch.setattr("hourcast.llm.tokens.MAX_WORDS", 50)
+    encoder, given, plain_encode = TextEncoder(path(name)), [], TextEncoder._encode
+    monkeypatch.setattr(TextEncoder, "_encode", lambda self, text: given.append(text) or plain_encode(self, text))
+    common = "some common words\n\nare here, common words."
+    for i in range(40):
+        texts = [common, " ".join(f"{common} rare{chr(97 + i % 26)}{chr(97 + k)}{'x' * (i // 26)}" for k in range(5))]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == plain(name, texts)
+    assert sum(text.count("common") for text in given) <= 2  # with and without a blank before it
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     r = random.Random(2)
     docs = [(i, " ".join(r.choices(["ab", "cde", "f"], k=r.randint(0, 90)))) for i in range(300)] + [(900, None), (901, ""), (5, "ab"), (None, "x")]
