@@ -20,9 +20,11 @@ from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 #: Words kept per worker; beyond that only those of the latest texts stay.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 1_000_000
 #: Texts are encoded in runs of about this many characters.
-RUN_CHARS = 12_000_000
+RUN_CHARS = 6_000_000
+#: New words that the tokenizer gets as one text; its tokens take far more memory than their ids.
+TOGETHER = 20_000
 _WHITE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: Blanks whose ids depend on more than the next word, the tokenizer's markers, and the sign put between words.
 _UNUSUAL = rf"{_WHITE}{{3}}|{_WHITE}{{2}}\z|<\||\x00"
@@ -62,10 +64,13 @@ class TextEncoder:
         sign = self.mark.strip() or "\n"
         ids = {word: self._encode(word) for word in words if sign in word or word.split() != [word.lstrip(" ")]}
         together = [word for word in words if word not in ids]
-        joined = self._encode(self.mark.join([*together, ""]))
-        stops = (4 * np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(self._encode(self.mark), "<u4"))).tolist()
-        starts = [0, *(stop + 4 for stop in stops)][:-1]
-        ids |= zip(together, (joined[start:stop] for start, stop in zip(starts, stops)), strict=True)
+        mark = np.frombuffer(self._encode(self.mark), "<u4")
+        for at in range(0, len(together), TOGETHER):
+            some = together[at:at + TOGETHER]
+            joined = self._encode(self.mark.join([*some, ""]))
+            stops = (4 * np.flatnonzero(np.frombuffer(joined, "<u4") == mark)).tolist()
+            starts = [0, *(stop + 4 for stop in stops)][:-1]
+            ids |= zip(some, (joined[start:stop] for start, stop in zip(starts, stops)), strict=True)
         return [ids[word] for word in words]
 
     def _look_up(self, words: pa.Array) -> pa.Array:

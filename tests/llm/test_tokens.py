@@ -54,6 +54,15 @@ def test_words_in_use_are_encoded_once(name, monkeypatch):
     assert sum(text.count("common") for text in given) <= 2  # with and without a blank before it
 
 
+def test_new_words_are_encoded_in_bounded_lots(monkeypatch):
+    monkeypatch.setattr("hourcast.llm.tokens.TOGETHER", 7)
+    encoder, given, plain_encode = TextEncoder(path(FILES[0])), [], TextEncoder._encode
+    monkeypatch.setattr(TextEncoder, "_encode", lambda self, text: given.append(text) or plain_encode(self, text))
+    text = " ".join(f"word{chr(97 + i)}{chr(97 + k)}" for i in range(10) for k in range(10))
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([text])] == plain(FILES[0], [text])
+    assert max(len(x.split()) for x in given) == 7
+
+
 def test_pieces_fill_sequences_without_gaps(spark):
     r = random.Random(2)
     docs = [(i, " ".join(r.choices(["ab", "cde", "f"], k=r.randint(0, 90)))) for i in range(300)] + [(900, None), (901, ""), (5, "ab"), (None, "x")]
