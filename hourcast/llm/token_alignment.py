@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
-#: Characters of all segments kept per worker; beyond that it starts anew.
-MOST_KEPT = 5_000_000
+#: Characters of all segments kept per worker; beyond that only the most used half stays.
+MOST_KEPT = 10_000_000
 #: New segments are tokenised in runs of about this many characters.
 RUN_CHARS = 500_000
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
-_SEVERAL_BLANKS = re.compile(r"\s[ \n]|\0")
+_SEVERAL_BLANKS = re.compile(r"\s[ \n]")
 _BLANK = "▁"  # how the piece tokenizer writes a blank
 
 
@@ -35,6 +37,13 @@ def _characters_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def ragged(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all elements of the given rows, and the number of each row's."""
+    sizes = first[rows + 1] - first[rows]
+    starts = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(first[rows] - starts, sizes), sizes
+
+
 class Alignment(NamedTuple):
     """Aligned segments; ``pairs[first[i]:first[i + 1]]`` are the overlaps of segment ``i``."""
 
@@ -62,7 +71,13 @@ class Aligner:
         self.written = [f"{i}{stop}" for stop in ",|;" for i in range(n)]
         self.written_length = np.array([*map(len, self.written)])
         self.n = n
-        self.forget()
+        self.begun = 0  # how often segments were numbered anew
+        self.places: dict[str, int] = {}
+        self.kept = 0
+        self.uses = np.zeros(0, np.int64)  # runs of texts that held each segment, earlier ones counting less
+        self.groups: list[str | None] = []
+        self.broken: set[int] = set()  # segments whose tokens don't give their bytes back
+        self.tables = Alignment(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.int64), np.zeros(1, np.int64), [])
 
     def _piece_bytes(self, i: int) -> bytes:
         if self.b.is_byte(i):
@@ -71,14 +86,20 @@ class Aligner:
             return b""
         return self.b.id_to_piece(i).replace(_BLANK, " ").encode()
 
-    def forget(self) -> None:
-        """Drop all segments."""
-        self.begun = getattr(self, "begun", 0) + 1
-        self.places: dict[str, int] = {}
-        self.kept = 0
-        self.groups: list[str | None] = []
-        self.broken: set[int] = set()  # segments whose tokens don't give their bytes back
-        self.tables = Alignment(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.int64), np.zeros(1, np.int64), [])
+    def _forget(self) -> None:
+        """Drop the less used segments, so that half of the room is free."""
+        order = np.argsort(-self.uses, kind="stable")
+        chars = np.fromiter(map(len, self.places), np.int64, len(self.places))
+        stay = np.sort(order[np.cumsum(chars[order]) <= MOST_KEPT // 2])
+        at, sizes = ragged(self.tables.first, stay)
+        counts = (x[stay] for x in self.tables[:3])
+        self.tables = Alignment(*counts, self.tables.pairs[at], np.concatenate(([0], np.cumsum(sizes))), [])
+        segments, groups = [*self.places], self.groups
+        self.places = {segments[i]: k for k, i in enumerate(stay.tolist())}
+        self.groups = [groups[i] for i in stay.tolist()]
+        self.broken = {k for k, g in enumerate(self.groups) if g is None}
+        self.kept, self.uses = int(chars[stay].sum()), self.uses[stay] // 2
+        self.begun += 1
 
     def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One number for a pair of ids."""
@@ -143,6 +164,7 @@ class Aligner:
         self.groups += groups
         self.places.update(zip(segments, range(len(self.places), len(self.places) + len(segments))))
         self.kept += sum(map(len, segments))
+        self.uses = np.concatenate((self.uses, np.zeros(len(segments), np.int64)))
 
     def segments(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all segments of the texts in ``tables`` and ``groups``, and each text's first.
@@ -151,23 +173,31 @@ class Aligner:
         Numbers hold until the next call.
         """
         if self.kept > MOST_KEPT:
-            self.forget()
-        cut = [_cut(f" {text}") if text else [] for text in texts]
-        new = set(chain.from_iterable(cut)).difference(self.places)
-        if new:
-            self._learn(sorted(new))
-        places = [[*map(self.places.__getitem__, segments)] for segments in cut]
+            self._forget()
+        mark = next(c for c in map(chr, range(0xD800)) if c not in " \n" and not any(c in text for text in texts if text))
+        split = pc.split_pattern(pa.array([_cut(text, mark) if text else None for text in texts], pa.string()), mark)
+        coded = split.flatten().dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        places = np.fromiter(map(self.places.get, different, repeat(-1)), np.int64, len(different))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            self._learn(sorted(different[i] for i in new))
+            places[new] = [self.places[different[i]] for i in new]
+        self.uses[places] += 1
+        found, first = places[coded.indices.to_numpy()], split.offsets.to_numpy().astype(np.int64)
         if self.broken:
-            places = [p if self.broken.isdisjoint(p) else [] for p in places]
-        first = np.concatenate(([0], np.cumsum([*map(len, places)], dtype=np.int64)))
-        return np.fromiter(chain.from_iterable(places), np.int64, first[-1]), first
-
-
-def _cut(text: str) -> list[str]:
-    """Cut a text wherever a blank or line break follows another character."""
-    if _SEVERAL_BLANKS.search(text):
-        return _CUT.split(text)
-    return f" {text[1:].replace(' ', '\0 ').replace('\n', '\0\n')}".split("\0")
+            broken = np.isin(places, [*self.broken])[coded.indices.to_numpy()]
+            sizes = np.diff(first)
+            whole = np.diff(np.concatenate(([0], np.cumsum(broken)))[first]) == 0
+            found, first = found[np.repeat(whole, sizes)], np.concatenate(([0], np.cumsum(sizes * whole)))
+        return found, first
+
+
+def _cut(text: str, mark: str) -> str:
+    """The text after a blank, with a mark wherever a blank or line break follows another character."""
+    if _SEVERAL_BLANKS.search(f" {text}"):
+        return mark.join(_CUT.split(f" {text}"))
+    return f" {text.replace(' ', f'{mark} ').replace('\n', f'{mark}\n')}"
 
 
 def _joined(parts: list[Alignment]) -> Alignment:

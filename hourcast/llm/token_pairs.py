@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.perfect_hash import PerfectHash
 from hourcast.llm.storage import written
-from hourcast.llm.token_alignment import Aligner, aligner
+from hourcast.llm.token_alignment import Aligner, aligner, ragged
 from hourcast.llm.tokens import distribute
 
 #: Pairs whose counts are held in memory together: 16 bytes each, in every worker. More are taken in turn.
 MOST_PAIRS = 4_000_000
 #: Texts are aligned in runs of about this many characters.
-RUN_CHARS = 1_000_000
+RUN_CHARS = 2_000_000
+#: Segments whose pairs are looked up together.
+AT_ONCE = 100_000
 #: Counts of a vector that travel in one row.
 CHUNK = 1 << 16
 #: Vectors that one task of the tree sums.
@@ -47,11 +49,10 @@ def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-def _ragged(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all elements of the given rows, and the number of each row's."""
-    sizes = first[rows + 1] - first[rows]
-    starts = np.cumsum(sizes) - sizes
-    return np.arange(sizes.sum()) + np.repeat(first[rows] - starts, sizes), sizes
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Different values in ascending order; sorting many is faster than hashing them."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) > 0]
 
 
 def _added(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +68,10 @@ def _document_counts(batches: Iterator[pa.RecordBatch], files: tuple[str, str, s
         for run in _runs(batch):
             segments, first = align.segments(run.column("text").to_pylist())
             docs = np.repeat(np.arange(run.num_rows), np.diff(first))
-            docs, segments = np.divmod(np.unique(docs * len(align.places) + segments), max(len(align.places), 1))
-            at, sizes = _ragged(align.tables.first, segments)
+            docs, segments = np.divmod(_distinct(docs * len(align.places) + segments), max(len(align.places), 1))
+            at, sizes = ragged(align.tables.first, segments)
             most = align.pair(align.n, 0)
-            once = np.unique(np.repeat(docs, sizes) * most + align.tables.pairs[at]) % most
+            once = _distinct(np.repeat(docs, sizes) * most + align.tables.pairs[at]) % most
             values, n = np.unique(once, return_counts=True)
             pairs.append(values)
             counts.append(n)
@@ -163,19 +164,19 @@ class _Counts:
         tables = self.align.tables
         if self.begun != self.align.begun:  # the aligner has dropped its segments
             self.begun, self.best, self.sums = self.align.begun, self.best[:0], self.sums[:0]
-        start = tables.first[len(self.best)]
-        pairs = tables.pairs[start:]
-        a = pairs // self.align.pair(1, 0)
-        own = (a >= self.ids[0]) & (a < self.ids[1])
-        counts = np.zeros(len(pairs) + 1, np.int64)
-        if len(self.keys):
-            at = _own_numbers(self.number, self.keys, pairs[own])
-            # pairs that were never counted are those of documents without tokens, which leave them out here, too
-            counts[:-1][own] = np.where(at < 0, 0, self.counts[at])
-        best = np.zeros(len(pairs) + 1, np.int64)
-        best[:-1] = own & (counts[:-1] == self.highest[a])
-        at = tables.first[len(self.best):-1] - start
-        if len(at):
+        while (done := len(self.best)) < len(tables.n_a):
+            first = tables.first[done:done + AT_ONCE + 1]
+            pairs = tables.pairs[first[0]:first[-1]]
+            a = pairs // self.align.pair(1, 0)
+            own = (a >= self.ids[0]) & (a < self.ids[1])
+            counts = np.zeros(len(pairs) + 1, np.int64)
+            if len(self.keys):
+                at = _own_numbers(self.number, self.keys, pairs[own])
+                # pairs that were never counted are those of documents without tokens, which leave them out here, too
+                counts[:-1][own] = np.where(at < 0, 0, self.counts[at])
+            best = np.zeros(len(pairs) + 1, np.int64)
+            best[:-1] = own & (counts[:-1] == self.highest[a])
+            at = first[:-1] - first[0]
             self.best, self.sums = (np.concatenate((x, np.add.reduceat(y, at))) for x, y in ((self.best, best), (self.sums, counts)))
         return self.best, self.sums
 

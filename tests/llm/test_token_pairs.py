@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from hourcast.llm import token_pairs
+from hourcast.llm import token_alignment, token_pairs
 from hourcast.llm.perfect_hash import PerfectHash
 from hourcast.llm.token_pairs import align_tokenizers
 
@@ -82,6 +82,18 @@ def test_no_documents_and_no_tokens(spark):
     assert {tuple(r)[1:] for r in align_tokenizers(docs, *FILES).collect()} == {(0, 0, 0, 0, 0, 0, "")}
 
 
+def test_segments_in_use_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "MOST_KEPT", 200)
+    align, learned, learn = token_alignment.Aligner(*FILES), [], token_alignment.Aligner._learn
+    monkeypatch.setattr(token_alignment.Aligner, "_learn", lambda self, segments: learned.extend(segments) or learn(self, segments))
+    for i in range(60):  # made-up words, most of them seen once
+        segments, first = align.segments(["some common words", f"rare{i}a rare{i}b rare{i}c"])
+        assert first.tolist() == [0, 3, 6]
+        plain = align.a.encode(" some common words", add_special_tokens=False)
+        assert align.tables.n_a[segments[:3]].sum() == len(plain.ids)
+    assert learned.count(" common") == 1
+
+
 def test_perfect_hash_has_no_gaps():
     keys = np.unique(np.random.default_rng(5).integers(0, 1 << 62, 50_000).astype(np.uint64))
     number = PerfectHash(keys)
