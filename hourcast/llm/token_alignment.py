@@ -4,14 +4,14 @@ Both tokenizers cut the same bytes. Token ends that they share split a text into
 groups; within a group, neighbouring ends of either enclose the overlap of one
 pair of tokens. Neither tokenizer has tokens that reach across the start of a
 run of blanks, so texts are cut there, and each different segment is tokenised
-and aligned only once per worker.
+and aligned only once per worker. Segments are kept in Arrow arrays, as a Python
+string for each would take several times the room.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -45,14 +45,21 @@ def ragged(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Alignment(NamedTuple):
-    """Aligned segments; ``pairs[first[i]:first[i + 1]]`` are the overlaps of segment ``i``."""
+    """Aligned segments; ``pairs[first[i]:first[i + 1]]`` are the overlaps of segment ``i``.
+
+    ``groups`` has its ids with a sign after each, or null if its tokens don't give its bytes back.
+    """
 
     n_a: np.ndarray
     n_b: np.ndarray
     n_groups: np.ndarray
     pairs: np.ndarray
     first: np.ndarray
-    groups: list[str]
+    groups: pa.LargeStringArray
+
+
+def _groups(texts: list[str | None]) -> pa.LargeStringArray:
+    return pa.array(texts, pa.large_string())
 
 
 class Aligner:
@@ -72,12 +79,10 @@ class Aligner:
         self.written_length = np.array([*map(len, self.written)])
         self.n = n
         self.begun = 0  # how often segments were numbered anew
-        self.places: dict[str, int] = {}
+        self.words = pa.array([], pa.string())  # the segments themselves
         self.kept = 0
         self.uses = np.zeros(0, np.int64)  # runs of texts that held each segment, earlier ones counting less
-        self.groups: list[str | None] = []
-        self.broken: set[int] = set()  # segments whose tokens don't give their bytes back
-        self.tables = Alignment(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.int64), np.zeros(1, np.int64), [])
+        self.tables = Alignment(*(np.zeros(0, np.int32) for _ in range(3)), np.zeros(0, np.int64), np.zeros(1, np.int64), _groups([]))
 
     def _piece_bytes(self, i: int) -> bytes:
         if self.b.is_byte(i):
@@ -89,15 +94,12 @@ class Aligner:
     def _forget(self) -> None:
         """Drop the less used segments, so that half of the room is free."""
         order = np.argsort(-self.uses, kind="stable")
-        chars = np.fromiter(map(len, self.places), np.int64, len(self.places))
-        stay = np.sort(order[np.cumsum(chars[order]) <= MOST_KEPT // 2])
+        chars = pc.utf8_length(self.words).to_numpy()
+        stay = np.sort(order[np.cumsum(chars[order], dtype=np.int64) <= MOST_KEPT // 2])
         at, sizes = ragged(self.tables.first, stay)
         counts = (x[stay] for x in self.tables[:3])
-        self.tables = Alignment(*counts, self.tables.pairs[at], np.concatenate(([0], np.cumsum(sizes))), [])
-        segments, groups = [*self.places], self.groups
-        self.places = {segments[i]: k for k, i in enumerate(stay.tolist())}
-        self.groups = [groups[i] for i in stay.tolist()]
-        self.broken = {k for k, g in enumerate(self.groups) if g is None}
+        self.tables = Alignment(*counts, self.tables.pairs[at], np.concatenate(([0], np.cumsum(sizes))), self.tables.groups.take(pa.array(stay)))
+        self.words = self.words.take(pa.array(stay))
         self.kept, self.uses = int(chars[stay].sum()), self.uses[stay] // 2
         self.begun += 1
 
@@ -123,8 +125,8 @@ class Aligner:
         ids = self._ids("".join(segments))
         if ids is None:
             if len(segments) == 1:
-                zero = np.zeros(1, np.int64)
-                return Alignment(zero, zero, zero, zero[:0], np.zeros(2, np.int64), [None])
+                zero = np.zeros(1, np.int32)
+                return Alignment(zero, zero, zero, np.zeros(0, np.int64), np.zeros(2, np.int64), _groups([None]))
             middle = len(segments) // 2
             return _joined([self._align(segments[:middle]), self._align(segments[middle:])])
         stops = np.cumsum([len(s.encode()) for s in segments])
@@ -140,11 +142,12 @@ class Aligner:
         last_a, last_b = shared[group_a] == ends_a, shared[group_b] == ends_b
         codes = np.concatenate((ids[0] + self.n * last_a, ids[1] + 2 * self.n * last_b))[order]
         chars = np.concatenate(([0], np.cumsum(self.written_length[codes])))
-        text = "".join(map(self.written.__getitem__, codes.tolist()))
+        text = "".join(map(self.written.__getitem__, codes.tolist())).encode()
         upto_a, upto_b, upto = (np.searchsorted(x, stops, "right") for x in (ends_a, ends_b, ends))
-        cuts = [0, *chars[upto_a + upto_b].tolist()]
-        counts = [np.diff(x, prepend=0) for x in (upto_a, upto_b, np.searchsorted(shared, stops, "right"))]
-        return Alignment(*counts, pairs, np.concatenate(([0], upto)), [text[x:y - 1] for x, y in zip(cuts, cuts[1:])])
+        cuts = np.concatenate(([0], chars[upto_a + upto_b]))
+        counts = [np.diff(x, prepend=0).astype(np.int32) for x in (upto_a, upto_b, np.searchsorted(shared, stops, "right"))]
+        groups = pa.LargeStringArray.from_buffers(len(segments), pa.py_buffer(cuts), pa.py_buffer(text))
+        return Alignment(*counts, pairs, np.concatenate(([0], upto)), groups)
 
     def _learn(self, segments: list[str]) -> None:
         """Keep the alignments of new segments."""
@@ -158,16 +161,13 @@ class Aligner:
                 run, chars = [], 0
         if run:
             found.append(self._align(run))
-        self.tables = _joined(found)._replace(groups=[])
-        groups = [g for x in found[1:] for g in x.groups]
-        self.broken.update(len(self.groups) + i for i, g in enumerate(groups) if g is None)
-        self.groups += groups
-        self.places.update(zip(segments, range(len(self.places), len(self.places) + len(segments))))
+        self.tables = _joined(found)
+        self.words = pa.concat_arrays([self.words, pa.array(segments, pa.string())])
         self.kept += sum(map(len, segments))
         self.uses = np.concatenate((self.uses, np.zeros(len(segments), np.int64)))
 
     def segments(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all segments of the texts in ``tables`` and ``groups``, and each text's first.
+        """Numbers of all segments of the texts in ``tables``, and each text's first.
 
         A text that is null, empty or not given back by its tokens has none.
         Numbers hold until the next call.
@@ -177,21 +177,29 @@ class Aligner:
         mark = next(c for c in map(chr, range(0xD800)) if c not in " \n" and not any(c in text for text in texts if text))
         split = pc.split_pattern(pa.array([_cut(text, mark) if text else None for text in texts], pa.string()), mark)
         coded = split.flatten().dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        places = np.fromiter(map(self.places.get, different, repeat(-1)), np.int64, len(different))
+        places = pc.index_in(coded.dictionary, value_set=self.words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         if len(new):
-            self._learn(sorted(different[i] for i in new))
-            places[new] = [self.places[different[i]] for i in new]
+            new = new[pc.array_sort_indices(coded.dictionary.take(pa.array(new))).to_numpy()]
+            places[new] = len(self.words) + np.arange(len(new))
+            self._learn(coded.dictionary.take(pa.array(new)).to_pylist())
         self.uses[places] += 1
-        found, first = places[coded.indices.to_numpy()], split.offsets.to_numpy().astype(np.int64)
-        if self.broken:
-            broken = np.isin(places, [*self.broken])[coded.indices.to_numpy()]
+        found, first = places[coded.indices.to_numpy()].astype(np.int64), split.offsets.to_numpy().astype(np.int64)
+        if self.tables.groups.null_count:
+            broken = self.tables.groups.is_null().to_numpy(zero_copy_only=False)[found]
             sizes = np.diff(first)
             whole = np.diff(np.concatenate(([0], np.cumsum(broken)))[first]) == 0
             found, first = found[np.repeat(whole, sizes)], np.concatenate(([0], np.cumsum(sizes * whole)))
         return found, first
 
+    def groups(self, segments: np.ndarray, first: np.ndarray) -> pa.StringArray:
+        """The ids of whole texts, group by group, from what ``segments`` returned for them."""
+        parts = self.tables.groups.take(pa.array(segments))
+        stops = np.concatenate(([0], np.cumsum(pc.binary_length(parts).to_numpy())))
+        # the parts lie one after the other already, so only the bounds change
+        joined = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(stops[first]), parts.buffers()[2] or pa.py_buffer(b""))
+        return pc.ascii_rtrim(joined, ";").cast(pa.string())
+
 
 def _cut(text: str, mark: str) -> str:
     """The text after a blank, with a mark wherever a blank or line break follows another character."""
@@ -201,10 +209,10 @@ def _cut(text: str, mark: str) -> str:
 
 
 def _joined(parts: list[Alignment]) -> Alignment:
-    """Alignments of consecutive runs of segments as one; group texts are joined unless they are kept apart."""
+    """Alignments of consecutive runs of segments as one."""
     counts = [np.concatenate([p[i] for p in parts]) for i in range(4)]
     sizes = np.concatenate([np.diff(p.first) for p in parts])
-    return Alignment(*counts, np.concatenate(([0], np.cumsum(sizes))), [g for p in parts for g in p.groups])
+    return Alignment(*counts, np.concatenate(([0], np.cumsum(sizes))), pa.concat_arrays([p.groups for p in parts]))
 
 
 @lru_cache(maxsize=1)

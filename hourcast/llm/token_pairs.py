@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ MOST_VECTORS = 1000
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Split a batch so that each part holds a bounded number of characters, or one text."""
-    chars = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
+    chars = np.cumsum(pc.utf8_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = chars[start - 1] if start else 0
@@ -68,7 +69,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch], files: tuple[str, str, s
         for run in _runs(batch):
             segments, first = align.segments(run.column("text").to_pylist())
             docs = np.repeat(np.arange(run.num_rows), np.diff(first))
-            docs, segments = np.divmod(_distinct(docs * len(align.places) + segments), max(len(align.places), 1))
+            docs, segments = np.divmod(_distinct(docs * len(align.words) + segments), max(len(align.words), 1))
             at, sizes = ragged(align.tables.first, segments)
             most = align.pair(align.n, 0)
             once = _distinct(np.repeat(docs, sizes) * most + align.tables.pairs[at]) % most
@@ -197,9 +198,7 @@ def _look_up(batches: Iterator[pa.RecordBatch], files: tuple[str, str, str], tab
             found = {"doc_id": run.column("doc_id"), "n_best": pa.array(best), "count_sum": pa.array(sums)}
             if last:
                 n_a, n_b, n_groups = total(tables.n_a), total(tables.n_b), total(tables.n_groups)
-                texts = [*map(align.groups.__getitem__, segments.tolist())]
-                groups = [";".join(texts[x:y]) for x, y in zip(first.tolist(), first[1:].tolist())]
-                found |= {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "n_links": pa.array(n_a + n_b - n_groups), "groups": pa.array(groups, pa.string())}
+                found |= {"n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "n_links": pa.array(n_a + n_b - n_groups), "groups": align.groups(segments, first)}
             else:
                 found["text"] = run.column("text")
             yield pa.RecordBatch.from_pydict(found)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -101,3 +103,15 @@ def test_perfect_hash_has_no_gaps():
     assert number(keys[:0]).tolist() == [] and PerfectHash(keys[:0])(keys[:3]).tolist() == [-1] * 3
     with pytest.raises(ValueError):
         PerfectHash(keys[[0, 0]])
+
+
+def test_kept_segments_take_little_room():
+    align = token_alignment.Aligner(*FILES)
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        align.segments([" ".join(f"w{i}x" for i in range(at, at + 1000)) for at in range(0, 50_000, 1000)])
+        room = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert len(align.uses) == 50_000 and room / 50_000 < 300
