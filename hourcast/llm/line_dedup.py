@@ -68,6 +68,15 @@ def _named(value: np.ndarray, length: np.ndarray, kind: int) -> np.ndarray:
     return mix(value + (length * 4 + kind).astype(np.uint64)).view(np.int64)
 
 
+def _characters(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Characters other than blanks between the given bounds."""
+    at, sizes = np.arange((end - begin).sum()), end - begin
+    data = data[at + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)]
+    counts = np.concatenate(([0], np.cumsum(~SPACE[data] & (data & 0xC0 != 0x80))))  # the bytes that begin a character
+    stops = np.cumsum(sizes)
+    return counts[stops] - counts[stops - sizes]
+
+
 def _lines_from(least: int, offsets: np.ndarray, data: np.ndarray):
     """Lines of ``least`` words or more: word sums, first and last word, words, text, place, key and bounds in ``data``."""
     breaks = np.flatnonzero(data == 10) + 1
@@ -86,8 +95,8 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, offsets, data in text_runs(batch.column("text")):
             sums, start, stop, n, text, place, key, begin, end = _lines_from(1, offsets, data)
-            chars = np.concatenate(([0], np.cumsum(~SPACE[data] & (data & 0xC0 != 0x80))))  # the bytes that begin a character
-            short = (n < MIN_WORDS) & (chars[end] - chars[begin] < MIN_CHARS)
+            short = n < MIN_WORDS
+            short[short] = _characters(data, begin[short], end[short]) < MIN_CHARS
             n_long = np.bincount(text[~short], minlength=len(offsets))[text]
             half, even = n // 2, n % 2 == 0
             # the halves of a line, and those that a line of one word less would have
@@ -149,6 +158,24 @@ def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _runs_counted(line: np.ndarray, picked: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbours with the same line and pick as one, with their summed ``n``."""
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (picked[1:] != picked[:-1])
+    first = np.flatnonzero(new)
+    return line[first], picked[first], np.add.reduceat(n, first, dtype=np.int32)
+
+
 def _picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(pick, line_key, n_segments)``: what is picked from the segments of long lines, and from how many. Each line once in a task."""
     seen: set[int] = set()
@@ -165,16 +192,15 @@ def _picks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, key, counts = start[fresh], key[fresh], n[fresh] - SEGMENT + 1
             at = np.arange(len(sums.sums) - PICK)
             runs = mix(sums.run(at, at + PICK))
-            least = np.lib.stride_tricks.sliding_window_view(runs, SEGMENT - PICK + 1).min(1)
+            least = _least(runs, SEGMENT - PICK + 1)
             line = np.repeat(np.arange(len(key)), counts)
             picked = least[np.arange(len(line)) + np.repeat(start - np.cumsum(counts) + counts, counts)]
+            # neighbouring segments mostly have the same pick: what is left to sort is a fraction
+            line, picked, n_segments = _runs_counted(line, picked, np.ones(len(line), np.int32))
             order = np.lexsort((picked, line))
-            line, picked = line[order], picked[order]
-            new = np.ones(len(line), bool)
-            new[1:] = (line[1:] != line[:-1]) | (picked[1:] != picked[:-1])
-            first = np.flatnonzero(new)
+            line, picked, n_segments = _runs_counted(line[order], picked[order], n_segments[order])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(picked[first].view(np.int64)), pa.array(key[line[first]]), pa.array(np.diff(np.append(first, len(line))).astype(np.int32))],
+                [pa.array(picked.view(np.int64)), pa.array(key[line]), pa.array(n_segments)],
                 ["pick", "line_key", "n_segments"],
             )
 

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 
 from hourcast.llm import line_dedup
 from hourcast.llm.line_dedup import EDIT_WORDS, MIN_CHARS, MIN_NEAR, MIN_WORDS, few_edits_apart, one_edit_apart, remove_repeated_lines
@@ -136,3 +140,22 @@ def test_repeated_rows_and_missing_ids(spark):
 def test_edit_distance_of_one():
     assert one_edit_apart("a b c", "A b c") and one_edit_apart("a b c", "a x c") and one_edit_apart("a b c", "a c")
     assert one_edit_apart("b c", "a b c") and not one_edit_apart("a b c", "c b a") and not one_edit_apart("a b", "a b c d")
+
+
+def test_picks_are_gathered_before_they_are_sorted(monkeypatch):
+    lines = [" ".join(f"w{i * i % 997}" for i in range(at, at + 400)) for at in (0, 150, 5000)]
+    n_sorted, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: n_sorted.append(len(keys[0])) or lexsort(keys))
+    found = pa.Table.from_batches(line_dedup._picks(iter([pa.RecordBatch.from_pydict({"text": ["\n".join(lines)]})]))).to_pylist()
+    segments = Counter()
+    for row in found:
+        segments[row["line_key"]] += row["n_segments"]
+    assert [*segments.values()] == [400 - line_dedup.SEGMENT + 1] * 3
+    assert len({(row["line_key"], row["pick"]) for row in found}) == len(found)
+    assert sum(n_sorted) < sum(segments.values()) / 2
+
+
+def test_least_of_values_in_a_row():
+    values = np.random.default_rng(3).integers(0, 1000, 200)
+    for width in (1, 2, 7, 9, 16):
+        assert line_dedup._least(values, width).tolist() == [values[i:i + width].min() for i in range(201 - width)]
